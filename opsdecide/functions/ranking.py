@@ -1,12 +1,13 @@
-"""Exact ranks over large groups without a single-task window.
-
-A window ordered over a whole table (or over a group as large as a third of
-it) runs in one task.  ``global_rank`` instead cuts each group into buckets of
-the total order, ranks inside each bucket with an ordinary window, and adds
-the sizes of the earlier buckets, which are a small table joined back by
-broadcast.  Bucket boundaries come from a bounded sample of sort keys; they
-only affect balance, never the result.  The ordering must be total (end it
-with a unique id) for ranks to be reproducible.
+"""Exact ranks, running totals and quantiles over large groups.
+
+A window ordered over a whole group runs in one task, and the groups here
+(one per model, seed or column) can hold a third of a table.  The helpers
+below cut each group into buckets of the total order, compute within each
+bucket with an ordinary window, and add the totals of the earlier buckets,
+which form a small table joined back by broadcast.  Bucket boundaries come
+from a bounded sample of sort keys collected once; they affect balance only,
+never results.  Inputs no larger than ``SMALL_INPUT_ROWS`` skip the buckets,
+since one task per group is then cheaper than the extra jobs.
 """
 
 from __future__ import annotations
@@ -16,14 +17,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsdecide.functions.joins import join_keys
+
 SAMPLE_PER_BUCKET = 40
+SMALL_INPUT_ROWS = 200_000
 
 
 def _order_key(order: Sequence[tuple[str, bool]]) -> Column:
-    """Struct whose natural ascending order is the requested order.
+    """Struct whose ascending order is the requested order.
 
     ``order`` lists (column, ascending).  Descending columns must be numeric;
-    they are negated so that a single ascending struct comparison works.
+    they are negated so that one ascending struct comparison serves.
     """
     fields = []
     for i, (name, asc) in enumerate(order):
@@ -32,70 +36,106 @@ def _order_key(order: Sequence[tuple[str, bool]]) -> Column:
     return F.struct(*fields)
 
 
-def global_rank(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]],
-                rank_col: str = "rank", buckets: int | None = None, seed: int = 17) -> DataFrame:
-    """Add ``rank_col`` = 1-based position of each row within its group.
+def _buckets(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+
 
-    ``group`` should have few distinct values (models, seeds, scenarios); for
-    many small groups an ordinary ``Window.partitionBy`` is the right tool.
-    Runs three small jobs (group sizes, a bounded key sample) before the
-    ranked plan itself.
+def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]],
+                   values: Sequence[str] = (), rank_col: str = "rank", cum_prefix: str = "cum_",
+                   buckets: int | None = None, small_input_rows: int = SMALL_INPUT_ROWS,
+                   seed: int = 17) -> DataFrame:
+    """Add a 1-based ``rank_col`` and inclusive running sums ``cum_<v>`` per group.
+
+    Ranks follow ``order``; end it with a unique column so that they are
+    reproducible.  Rows with equal keys keep a consistent, if arbitrary, order.
     """
-    spark = df.sparkSession
     group = list(group)
-    if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     keyed = df.withColumn("_okey", _order_key(order))
-    sizes = keyed.groupBy(*group).count().collect()
-    total = sum(r["count"] for r in sizes)
-    if total == 0 or buckets == 1:
-        w = Window.partitionBy(*group).orderBy("_okey") if group else Window.orderBy("_okey")
-        return keyed.withColumn(rank_col, F.row_number().over(w)).drop("_okey")
-
-    target = buckets * SAMPLE_PER_BUCKET
-    fraction = min(1.0, target / total)
-    sample = keyed.select(*group, "_okey").sample(False, fraction, seed)
-    sw = Window.partitionBy(*group).orderBy("_okey")
-    per_group = max(1, SAMPLE_PER_BUCKET)
-    # Every SAMPLE_PER_BUCKET-th sampled key (per group) becomes a boundary.
-    bounds = (sample.withColumn("_i", F.row_number().over(sw))
-              .filter(F.col("_i") % per_group == 0)
+    total = keyed.count() if small_input_rows else None
+    gw = Window.partitionBy(*group) if group else Window.partitionBy()
+
+    def plain(frame: DataFrame) -> DataFrame:
+        w = gw.orderBy("_okey")
+        run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = frame.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
+        for v in values:
+            out = out.withColumn(cum_prefix + v, F.sum(v).over(run))
+        return out.drop("_okey")
+
+    if total is not None and total <= small_input_rows:
+        return plain(keyed)
+
+    nb = buckets or _buckets(df)
+    fraction = min(1.0, nb * SAMPLE_PER_BUCKET / max(1, total or nb * SAMPLE_PER_BUCKET))
+    sw = Window.partitionBy(*group).orderBy("_okey") if group else Window.orderBy("_okey")
+    sampled = keyed.select(*group, "_okey").sample(False, fraction, seed)
+    bounds = (sampled.withColumn("_i", F.row_number().over(sw))
+              .filter(F.col("_i") % SAMPLE_PER_BUCKET == 0)
               .groupBy(*group).agg(F.sort_array(F.collect_list("_okey")).alias("_bounds")))
     bound_rows = bounds.collect()
     if not bound_rows:
-        w = Window.partitionBy(*group).orderBy("_okey") if group else Window.orderBy("_okey")
-        return keyed.withColumn(rank_col, F.row_number().over(w)).drop("_okey")
-    bounds_df = spark.createDataFrame(bound_rows, bounds.schema)
-
-    if group:
-        with_bounds = keyed.join(F.broadcast(bounds_df), on=group, how="left")
-    else:
-        with_bounds = keyed.crossJoin(F.broadcast(bounds_df))
-    with_bucket = with_bounds.withColumn(
-        "_bucket",
-        F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_okey"))), F.lit(0)),
+        return plain(keyed)
+    bounds_df = df.sparkSession.createDataFrame(bound_rows, bounds.schema)
+    joined = join_keys(keyed, F.broadcast(bounds_df), group, "left")
+    bucketed = joined.withColumn(
+        "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b <= F.col("_okey"))), F.lit(0))
     ).drop("_bounds")
 
-    counts = with_bucket.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    ow = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy("_bucket")
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(ow.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).drop("_n")
+    sums = [F.count(F.lit(1)).alias("_n")] + [F.sum(v).alias("_s_" + v) for v in values]
+    per_bucket = bucketed.groupBy(*group, "_bucket").agg(*sums)
+    before = gw.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *group, "_bucket",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        *[F.coalesce(F.sum("_s_" + v).over(before), F.lit(0)).alias("_off_" + v) for v in values])
     iw = Window.partitionBy(*group, "_bucket").orderBy("_okey")
-    ranked = (with_bucket.join(F.broadcast(offsets), on=[*group, "_bucket"], how="inner")
-              .withColumn(rank_col, (F.col("_offset") + F.row_number().over(iw)).cast("bigint"))
-              .drop("_okey", "_bucket", "_offset"))
-    return ranked
+    run = iw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = join_keys(bucketed, F.broadcast(offsets), [*group, "_bucket"], "inner")
+    out = out.withColumn(rank_col, (F.col("_off_n") + F.row_number().over(iw)).cast("bigint"))
+    for v in values:
+        out = out.withColumn(cum_prefix + v, F.col("_off_" + v) + F.sum(v).over(run))
+    return out.drop("_okey", "_bucket", "_off_n", *["_off_" + v for v in values])
+
 
+def global_rank(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]],
+                rank_col: str = "rank", **kw) -> DataFrame:
+    """1-based position of each row within its group in ``order``."""
+    return running_totals(df, group, order, (), rank_col=rank_col, **kw)
+
+
+def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, qs: Sequence[float],
+                    **kw) -> DataFrame:
+    """Quantiles with linear interpolation between order statistics (NULLs ignored).
 
-def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int | Column,
+    Returns (group..., q, quantile).  Position h = (n - 1)·q on the ascending
+    values; the quantile is v[floor h] + (h - floor h)·(v[ceil h] - v[floor h]).
+    Only the order statistics at the needed positions are gathered.
+    """
+    group = list(group)
+    vals = df.select(*group, F.col(value).cast("double").alias("_v")).filter(
+        F.col("_v").isNotNull() & ~F.isnan("_v"))
+    ranked = global_rank(vals, group, [("_v", True)], rank_col="_r", **kw)
+    sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    q_arr = F.array(*[F.lit(float(q)) for q in qs])
+    pos = (sizes.select(*group, "_n", F.explode(q_arr).alias("q"))
+           .withColumn("_h", (F.col("_n") - 1) * F.col("q"))
+           .withColumn("_lo", F.floor("_h").cast("bigint") + 1)
+           .withColumn("_hi", F.ceil("_h").cast("bigint") + 1))
+    needed = pos.select(*group, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r")).distinct()
+    stats = join_keys(ranked, F.broadcast(needed), [*group, "_r"], "left_semi").select(*group, "_r", "_v")
+    lo = stats.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo")
+    hi = stats.withColumnRenamed("_r", "_hi").withColumnRenamed("_v", "_vhi")
+    return (join_keys(join_keys(pos, lo, [*group, "_lo"]), hi, [*group, "_hi"])
+            .select(*group, "q", (F.col("_vlo") + (F.col("_h") - F.floor("_h")) * (F.col("_vhi") - F.col("_vlo")))
+                    .alias("quantile")))
+
+
+def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
           rank_col: str = "rank") -> DataFrame:
-    """Rows ranked 1..k within each group.
+    """Rows ranked 1..k within each group, for a literal ``k``.
 
-    For a literal ``k`` Spark turns ``row_number() <= k`` into a per-partition
-    group limit before the shuffle, so a group's rows are never gathered in
-    one task beyond the k survivors.
+    Spark turns ``row_number() <= k`` into a group limit applied before the
+    shuffle, so only k rows per group and partition travel.
     """
-    w = Window.partitionBy(*group).orderBy(*order)
-    cond = F.col(rank_col) <= (F.lit(k) if isinstance(k, int) else k)
-    return df.withColumn(rank_col, F.row_number().over(w)).filter(cond)
+    w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
