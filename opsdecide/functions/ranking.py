@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +51,9 @@ def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[tuple[st
     reproducible.  Rows with equal keys keep a consistent, if arbitrary, order.
     """
     group = list(group)
-    keyed = df.withColumn("_okey", _order_key(order))
+    # The input is read by up to three jobs (size, sample, result); keep it
+    # rather than recompute its lineage each time.
+    keyed = df.withColumn("_okey", _order_key(order)).persist(StorageLevel.MEMORY_AND_DISK)
     total = keyed.count() if small_input_rows else None
     gw = Window.partitionBy(*group) if group else Window.partitionBy()
 
