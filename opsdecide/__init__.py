@@ -15,3 +15,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run inside Python workers (pandas UDFs,
+# applyInPandas callbacks) are shipped by value, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
