@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,16 +45,16 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
 
     Jobs that must cut lineage or keep state write below
     ``spark.checkpoint.dir``, which a cluster points at shared storage.  The
-    setting is read from the session; a session without it is a
-    misconfiguration for these jobs and raises.
+    setting is read from the session.  A local-mode session without it gets
+    a folder of its own (its disk is the only storage there); on a cluster a
+    missing setting is a misconfiguration and raises.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    path = os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
-    return path
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="opsdecide-"))
+    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
