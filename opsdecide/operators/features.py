@@ -29,7 +29,8 @@ def calendar_features(appts: DataFrame) -> DataFrame:
     )
 
 
-def _prior_counts(rows: DataFrame, entity: str, flag: Column, prefix: str) -> DataFrame:
+def _prior_counts(rows: DataFrame, entity: str, flag: Column, prefix: str, weight: Column | None = None
+                  ) -> DataFrame:
     """Strictly earlier visit and no-show counts per row of the same entity.
 
     Order is (appointment_date, appointment_start, appointment_id).  Slots
@@ -37,10 +38,11 @@ def _prior_counts(rows: DataFrame, entity: str, flag: Column, prefix: str) -> Da
     window over the slot table, whose size per entity is bounded by the
     number of distinct start times, and ties inside a slot are ordered by id.
     """
+    w = F.lit(1) if weight is None else weight
     keyed = rows.filter(F.col(entity).isNotNull()).select(
-        "appointment_id", entity, "appointment_date", "appointment_start", flag.alias("_f"))
+        "appointment_id", entity, "appointment_date", "appointment_start", w.alias("_c"), (flag * w).alias("_f"))
     slots = keyed.groupBy(entity, "appointment_date", "appointment_start").agg(
-        F.count(F.lit(1)).alias("_sc"), F.sum("_f").alias("_sf"))
+        F.sum("_c").alias("_sc"), F.sum("_f").alias("_sf"))
     before = (Window.partitionBy(entity).orderBy("appointment_date", "appointment_start")
               .rowsBetween(Window.unboundedPreceding, -1))
     slots = slots.select(entity, "appointment_date", "appointment_start",
@@ -49,7 +51,7 @@ def _prior_counts(rows: DataFrame, entity: str, flag: Column, prefix: str) -> Da
     within = (Window.partitionBy(entity, "appointment_date", "appointment_start").orderBy("appointment_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     inslot = keyed.select("appointment_id", entity, "appointment_date", "appointment_start",
-                          F.coalesce(F.count(F.lit(1)).over(within), F.lit(0)).alias("_ic"),
+                          F.coalesce(F.sum("_c").over(within), F.lit(0)).alias("_ic"),
                           F.coalesce(F.sum("_f").over(within), F.lit(0)).alias("_if"))
     j = inslot.join(slots, [entity, "appointment_date", "appointment_start"], "inner")
     count = (F.col("_pc") + F.col("_ic")).cast("int")
@@ -60,18 +62,21 @@ def _prior_counts(rows: DataFrame, entity: str, flag: Column, prefix: str) -> Da
 
 
 def history_features(eligible: DataFrame, entities: Sequence[tuple[str, str]] = (("patient_id", "patient"),
-                                                                              ("provider_id", "provider"))
-                     ) -> DataFrame:
+                                                                              ("provider_id", "provider")),
+                     counts: str | None = None) -> DataFrame:
     """Prior visit and no-show counts and rates per patient and provider, plus is_repeat.
 
     ``eligible`` holds attended and no-show appointments; rows with a NULL
-    entity have no history (zeros).
+    entity have no history (zeros).  With ``counts``, only rows where that
+    0/1 column is 1 count as history; the others (such as upcoming
+    appointments being scored) only receive features.
     """
     flag = (F.col("appointment_status_id") == NO_SHOW).cast("int")
+    weight = None if counts is None else F.col(counts).cast("int")
     out = eligible.select("appointment_id")
     cols = []
     for entity, prefix in entities:
-        prior = _prior_counts(eligible, entity, flag, prefix)
+        prior = _prior_counts(eligible, entity, flag, prefix, weight)
         out = out.join(prior, "appointment_id", "left")
         cols += [F.coalesce(F.col(f"{prefix}_prior_count"), F.lit(0)).alias(f"{prefix}_prior_count"),
                  F.coalesce(F.col(f"{prefix}_prior_no_show"), F.lit(0)).alias(f"{prefix}_prior_no_show"),
