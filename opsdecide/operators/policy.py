@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsdecide.functions.columns import count_if
+from opsdecide.functions.columns import count_if, hash_normal, hash_uniform
 from opsdecide.functions.ranking import top_k
 
 # Contact thresholds 0.05, 0.10, ..., 0.95, built as i/20 and rounded to three
@@ -426,3 +426,56 @@ def intervention_mix(recs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("count"), F.avg("risk").alias("mean_risk"),
         F.avg("effectiveness").alias("mean_effectiveness"), F.avg("uptake").alias("mean_uptake"),
         F.avg("revenue").alias("mean_revenue"), F.avg("cost").alias("mean_cost"))
+
+
+def impact_intervals(recs: DataFrame, replicates: int = 1000, seed: int = 42, pressure: float = 1.0,
+                     effect_sd: float = 0.04, max_effect: float = 0.85, fill_rate: float = 0.65,
+                     independent_draws: bool = False) -> DataFrame:
+    """Resampled uncertainty of an intervention plan: mean, 5th and 95th percentile per metric.
+
+    Each plan row is replicated ``replicates`` times (a bounded explode of a
+    bounded plan).  Per row and replicate, hash-seeded draws decide the
+    baseline no-show (probability risk), whether the action is taken
+    (uptake) and its effect (effect + N(0, sd), clipped to [0, max]).  With
+    one shared draw a slot is recovered only when the no-show would have
+    happened and the taken action prevents it; ``independent_draws`` draws
+    the treated outcome separately instead.  Overbooking fills a remaining
+    no-show with probability fill_rate·pressure.  Cost is the action's cost
+    when taken.  Metrics: slots, revenue, cost and net per replicate, and
+    the expected no-shows before and after the plan.
+    """
+    rep = recs.select("appointment_id", "risk", "action", "effectiveness", "uptake", "cost", "revenue",
+                      F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
+    key = F.concat_ws(":", F.col("appointment_id"), F.col("replicate").cast("string"))
+    u_show = hash_uniform(seed, "show", key)
+    u_take = hash_uniform(seed, "take", key)
+    u_fill = hash_uniform(seed, "fill", key)
+    eff = F.least(F.greatest(F.col("effectiveness") + effect_sd * hash_normal(seed, "effect", key), F.lit(0.0)),
+                  F.lit(max_effect))
+    taken = u_take < F.col("uptake")
+    no_show = u_show < F.col("risk")
+    if independent_draws:
+        treated_no_show = hash_uniform(seed, "treated", key) < F.col("risk") * (F.lit(1.0) - eff)
+    else:
+        treated_no_show = u_show < F.col("risk") * (F.lit(1.0) - eff)
+    recovered = no_show & taken & ~treated_no_show
+    filled = (no_show & ~recovered & (F.col("action") == "overbooking")
+              & (u_fill < F.lit(min(1.0, fill_rate * pressure))))
+    slots = recovered.cast("double") + filled.cast("double")
+    per = rep.select("replicate", slots.alias("slots"), (slots * F.col("revenue")).alias("revenue"),
+                     F.when(taken, F.col("cost")).otherwise(0.0).alias("cost"))
+    totals = per.groupBy("replicate").agg(F.sum("slots").alias("slots"), F.sum("revenue").alias("revenue"),
+                                          F.sum("cost").alias("cost"))
+    totals = totals.withColumn("net", F.col("revenue") - F.col("cost"))
+    metrics = ["slots", "revenue", "cost", "net"]
+    long = totals.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v"))
+                                             for m in metrics])).alias("m")).select("m.*")
+    bands = long.groupBy("metric").agg(F.avg("v").alias("mean"), F.percentile("v", 0.05).alias("p05"),
+                                       F.percentile("v", 0.95).alias("p95"))
+    before = recs.agg(F.sum("risk").alias("_b"))
+    mean_slots = bands.filter(F.col("metric") == "slots").select(F.col("mean").alias("_s"))
+    extra = before.crossJoin(mean_slots).select(F.explode(F.array(
+        F.struct(F.lit("no_shows_before").alias("metric"), F.col("_b").alias("mean")),
+        F.struct(F.lit("no_shows_after").alias("metric"), (F.col("_b") - F.col("_s")).alias("mean")))).alias("e")
+    ).select("e.metric", "e.mean", F.lit(None).cast("double").alias("p05"), F.lit(None).cast("double").alias("p95"))
+    return bands.unionByName(extra)
