@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from opsdecide.functions.columns import ATTENDED, NO_SHOW
 from opsdecide.functions.ranking import top_k
+from opsdecide.operators import attributions as att
 from opsdecide.operators import evaluation as ev
 from opsdecide.operators import features as ft
 from opsdecide.operators import mart
@@ -102,6 +103,24 @@ def seed_stability(spark: SparkSession, data_dir: str, seeds=(41, 42, 43, 44, 45
                                                F.min("v").alias("min"), F.max("v").alias("max"))
 
 
+def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hold-out appointment and feature: the forest's exact decision-path contribution.
+
+    The forest is fitted on the training rows and saved; contributions of a
+    categorical's one-hot slots are summed under the categorical's name, and
+    base_value plus a row's contributions equals its predicted probability.
+    """
+    m = MartInputs(spark, data_dir)
+    rows = ft.temporal_split(model_rows(m))
+    scaler, fitted = md.fit_models(rows.filter(F.col("split") == "train"), SPEC, families=("forest",))
+    model = fitted["forest"]
+    out = shared_dir(spark, "forest-attributions")
+    model.write().overwrite().save(out)
+    feats = model.transform(md.prepare(rows.filter(F.col("split") == "test"), SPEC, scaler))
+    groups = [name.split("=")[0] for name in md.feature_names(model, SPEC)]
+    return att.tree_attributions(spark, model, out, feats, groups)
+
+
 def appointment_features(m: MartInputs, appts: DataFrame) -> DataFrame:
     """Model features of any current appointments (any status).
 
@@ -200,7 +219,7 @@ def patient_segmentation(spark: SparkSession, data_dir: str, out_dir: str | None
     enc = (StringIndexer(inputCols=[f"_s_{c}" for c in SPEC.categorical],
                          outputCols=[f"_i_{c}" for c in SPEC.categorical], handleInvalid="keep"),
            OneHotEncoder(inputCols=[f"_i_{c}" for c in SPEC.categorical],
-                         outputCols=[f"_o_{c}" for c in SPEC.categorical], dropLast=True, handleInvalid="keep"),
+                         outputCols=[f"_o_{c}" for c in SPEC.categorical], dropLast=True, handleInvalid="error"),
            VectorAssembler(inputCols=[f"_o_{c}" for c in SPEC.categorical] + [f"_z_{c}" for c in SPEC.numeric],
                            outputCol="features"))
     data = Pipeline(stages=list(enc)).fit(prepared).transform(prepared).select(

@@ -91,3 +91,24 @@ def test_seed_stability_laws(spark, sf0001):
     for r in rows.values():
         assert r["min"] - 1e-12 <= r["mean"] <= r["max"] + 1e-12 and r["std"] >= 0
     assert rows[("logistic", "auc")]["std"] < 1e-6
+
+
+def test_tree_attributions_sum_to_the_forest_probability(spark, sf0001):
+    from pyspark.ml.functions import vector_to_array
+
+    from opsdecide.operators import attributions as att
+    rows = modelling.model_rows(modelling.MartInputs(spark, sf0001))
+    scaler, fitted = md.fit_models(rows, modelling.SPEC, families=("forest",),
+                                   forest=md.ForestParams(num_trees=7, max_depth=4))
+    model = fitted["forest"]
+    out = tempfile.mkdtemp(prefix="forest-", dir="/tmp")
+    model.write().overwrite().save(out)
+    feats = model.transform(md.prepare(rows, modelling.SPEC, scaler))
+    groups = [n.split("=")[0] for n in md.feature_names(model, modelling.SPEC)]
+    a = att.tree_attributions(spark, model, out, feats, groups)
+    sums = a.groupBy("appointment_id").agg((F.first("base_value") + F.sum("contribution")).alias("s"),
+                                           F.first("prediction").alias("pred"))
+    probs = feats.select(F.col("appointment_id"), vector_to_array("_prob")[1].alias("p"))
+    j = sums.join(probs, "appointment_id")
+    assert j.count() == rows.count()
+    assert j.filter((F.abs(F.col("s") - F.col("p")) > 1e-9) | (F.abs(F.col("pred") - F.col("p")) > 1e-9)).count() == 0
