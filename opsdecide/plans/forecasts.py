@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsdecide.operators import forecast as fc
 from opsdecide.plans.context import MartInputs
+from opsdecide.session import materialize
 
 KEYS = ["specialty_id"]
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.daily_series(MartInputs(spark, data_dir).appointments, "appointment_date", KEYS)
+    """Daily series per specialty, written once: every forecaster and backtest reads it again."""
+    return materialize(fc.daily_series(MartInputs(spark, data_dir).appointments, "appointment_date", KEYS),
+                       "daily-series")
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opsdecide.operators import features as ft
 from opsdecide.operators import monitor
 from opsdecide.plans.context import MartInputs
+from opsdecide.session import materialize
 
 NUMERIC = ["lead_days", "hour"]
 CATEGORICAL = ["booking_channel_id", "specialty_id", "age_band"]
@@ -33,7 +34,7 @@ def _windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     m = MartInputs(spark, data_dir)
     rows = m.eligible.join(ft.calendar_features(m.appointments).select("appointment_id", *NUMERIC),
                            "appointment_id", "inner")
-    return monitor.assign_windows(rows, "appointment_date", 3)
+    return materialize(monitor.assign_windows(rows, "appointment_date", 3), "drift-windows")
 
 
 def time_windows(spark: SparkSession, data_dir: str) -> DataFrame:

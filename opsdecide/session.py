@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -67,3 +67,15 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     spark.conf.set("spark.checkpoint.dir", default)
     spark.sparkContext.setCheckpointDir(default)
     return default
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint directory and read it back.
+
+    Jobs that reuse an expensive intermediate in several branches use this
+    to compute it once and to cut its lineage: a lost executor then costs a
+    re-read of the written files, not a recomputation from the raw extracts.
+    """
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
