@@ -38,18 +38,6 @@ def datetime_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, DATETIME_TYPES)]
 
 
-def _names(cols: Sequence[str]) -> Column:
-    return F.array(*[F.lit(c) for c in cols])
-
-
-def _unpivot_one_row(row: DataFrame, cols: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Turn a one-row frame with columns ``<field>__<i>`` into one row per column."""
-    entries = [F.struct(F.lit(c).alias("column"), F.lit(i).alias("position"),
-                        *[F.col(f"{f}__{i}").alias(f) for f in fields])
-               for i, c in enumerate(cols)]
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-
-
 def column_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """(column, position, rows, nulls) for every column, from one scan."""
     cols = list(cols or df.columns)
@@ -357,6 +345,10 @@ def time_rollup(df: DataFrame, date: str, value: str, grain: str = "quarter") ->
     period = F.trunc(F.col(date).cast("date"), grain).alias(f"{grain}_start")
     per = (df.filter(F.col(date).isNotNull()).groupBy(period)
            .agg(F.sum(value).alias("amount"), F.count(F.lit(1)).alias("rows")))
+    amount_type = df.schema[value].dataType
+    if isinstance(amount_type, T.DecimalType):
+        # Period sums keep the column's decimal type, as a billed amount.
+        per = per.withColumn("amount", F.col("amount").cast(amount_type))
     key = f"{grain}_start"
     best = per.agg(F.min_by(F.col(key), F.struct(-F.col("amount"), F.col(key))).alias("_best"))
     return (per.crossJoin(best)

@@ -13,6 +13,7 @@ rows.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -129,7 +130,7 @@ def run_billing_gap_stream(spark: SparkSession, appointments: str, lines: str, o
                     ids = old.unionByName(new_ids).distinct()
                 else:
                     ids = new_ids
-                staged = os.path.join(out_dir, "_staging", f"billed-{batch_id}")
+                staged = os.path.join(out_dir, "_staging", f"billed-{batch_id}-{uuid.uuid4().hex[:12]}")
                 ids.write.mode("overwrite").parquet(staged)
                 _overwrite_partitions(spark, spark.read.parquet(staged), billed, "bucket")
                 if _exists(spark, state):
