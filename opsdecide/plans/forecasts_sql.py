@@ -64,3 +64,61 @@ per_fold AS (SELECT specialty_id, 'fold' AS level, fold, avg(abs(err)) AS mae, s
 SELECT m.*, m.mae / s.sc AS mase FROM (SELECT * FROM pooled UNION ALL SELECT * FROM per_fold) m
 JOIN scale s USING (specialty_id)
 """
+
+_CANDIDATES = _SERIES + """,
+sizes AS (SELECT DISTINCT specialty_id, n, greatest(56, floor(0.6 * n))::BIGINT AS initial FROM indexed),
+folds AS (SELECT specialty_id, f AS fold, initial + 7 * f AS train_n, n FROM sizes, range(0, 100000) r(f)
+          WHERE initial + 7 * f <= n - 7),
+bt AS (
+  SELECT f.specialty_id, m.model, m.ord, f.fold, h, a.y AS actual,
+         CASE m.model
+           WHEN 'naive' THEN (SELECT y FROM indexed z WHERE z.specialty_id = f.specialty_id AND z.i = f.train_n)
+           WHEN 'seasonal_naive' THEN (SELECT y FROM indexed z WHERE z.specialty_id = f.specialty_id
+                                       AND z.i = f.train_n - 7 + ((h - 1) % 7) + 1)
+           ELSE (SELECT avg(y) FROM indexed z WHERE z.specialty_id = f.specialty_id
+                 AND z.i > f.train_n - 7 AND z.i <= f.train_n) END AS predicted
+  FROM folds f, range(1, 8) r(h),
+       (VALUES ('naive', 0), ('seasonal_naive', 1), ('moving_average', 2)) m(model, ord)
+  JOIN indexed a ON a.specialty_id = f.specialty_id AND a.i = f.train_n + h),
+scale AS (
+  SELECT i1.specialty_id, greatest(avg(abs(i1.y - i0.y)), 1e-12) AS sc
+  FROM indexed i1 JOIN indexed i0 ON i0.specialty_id = i1.specialty_id AND i0.i = i1.i - 7
+  JOIN sizes s ON s.specialty_id = i1.specialty_id WHERE i1.i <= s.initial GROUP BY ALL),
+mase AS (SELECT b.specialty_id, model, ord, avg(abs(predicted - actual)) / sc AS mase
+         FROM bt b JOIN scale USING (specialty_id) GROUP BY b.specialty_id, model, ord, sc),
+choice AS (SELECT specialty_id, model, mase,
+                  row_number() OVER (PARTITION BY specialty_id ORDER BY mase, ord) AS rk FROM mase)
+"""
+
+SELECT_FORECASTER_SQL = _CANDIDATES + "SELECT specialty_id, model, mase FROM choice WHERE rk = 1"
+
+DEMAND_FORECAST_SQL = _CANDIDATES + """,
+last AS (SELECT specialty_id, max(ds) AS last_ds, max(n) AS n FROM indexed GROUP BY ALL),
+fc AS (
+  SELECT c.specialty_id, (l.last_ds + INTERVAL (s) DAY)::DATE AS ds, c.model,
+         CASE c.model
+           WHEN 'naive' THEN (SELECT y FROM indexed z WHERE z.specialty_id = c.specialty_id AND z.i = l.n)
+           WHEN 'seasonal_naive' THEN (SELECT y FROM indexed z WHERE z.specialty_id = c.specialty_id
+                                       AND z.i = l.n - 7 + ((s - 1) % 7) + 1)
+           ELSE (SELECT avg(y) FROM indexed z WHERE z.specialty_id = c.specialty_id AND z.i > l.n - 7) END AS yhat
+  FROM choice c JOIN last l USING (specialty_id), range(1, 15) r(s) WHERE c.rk = 1)
+SELECT specialty_id, ds, yhat, model FROM fc
+"""
+
+FORECAST_DIAGNOSTICS_SQL = _BACKTEST + """,
+e AS (SELECT *, abs(predicted - actual) AS ae, isodow(ds) AS wd FROM bt),
+hz AS (SELECT specialty_id, horizon, avg(ae) AS m FROM e GROUP BY ALL),
+wk AS (SELECT specialty_id, wd, avg(ae) AS m FROM e GROUP BY ALL),
+wh AS (SELECT specialty_id, horizon FROM (SELECT *, row_number() OVER (PARTITION BY specialty_id
+                                          ORDER BY m DESC, horizon) AS rk FROM hz) WHERE rk = 1),
+ww AS (SELECT specialty_id, wd FROM (SELECT *, row_number() OVER (PARTITION BY specialty_id
+                                     ORDER BY m DESC, wd) AS rk FROM wk) WHERE rk = 1),
+z AS (SELECT specialty_id, avg(ae) FILTER (WHERE actual = 0) AS mae_zero,
+             avg(ae) FILTER (WHERE actual <> 0) AS mae_nonzero,
+             avg(CASE WHEN actual = 0 THEN 1.0 ELSE 0.0 END) AS zero_share FROM e GROUP BY ALL)
+SELECT z.specialty_id, wh.horizon::INTEGER AS worst_horizon, ww.wd::INTEGER AS worst_weekday, mae_zero, mae_nonzero,
+       zero_share,
+       CASE WHEN zero_share >= 0.3 THEN 'sparse' WHEN mae_zero > mae_nonzero THEN 'zero_day_errors'
+            ELSE 'level_shift' END AS cause
+FROM z JOIN wh USING (specialty_id) JOIN ww USING (specialty_id)
+"""

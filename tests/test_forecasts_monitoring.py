@@ -15,6 +15,9 @@ CASES = [
     ("forecast_moving_average", forecasts.forecast_moving_average, forecasts_sql.FORECAST_MOVING_AVERAGE_SQL),
     ("rolling_backtest", forecasts.rolling_backtest, forecasts_sql.ROLLING_BACKTEST_SQL),
     ("forecast_metrics", forecasts.forecast_metrics, forecasts_sql.FORECAST_METRICS_SQL),
+    ("select_forecaster", forecasts.select_forecaster, forecasts_sql.SELECT_FORECASTER_SQL),
+    ("demand_forecast", forecasts.demand_forecast, forecasts_sql.DEMAND_FORECAST_SQL),
+    ("forecast_diagnostics", forecasts.forecast_diagnostics, forecasts_sql.FORECAST_DIAGNOSTICS_SQL),
     ("calendar_features", monitoring.calendar_features, monitoring_sql.CALENDAR_FEATURES_SQL),
     ("history_features", monitoring.history_features, monitoring_sql.HISTORY_FEATURES_SQL),
     ("temporal_split", monitoring.temporal_split, monitoring_sql.TEMPORAL_SPLIT_SQL),
