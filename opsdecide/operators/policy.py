@@ -302,8 +302,10 @@ def policy_sensitivity_grid(frame: DataFrame, capacities=GRID_CAPACITIES, benefi
         best.alias("regret_none"), (best - F.coalesce(F.col("v_risk"), z)).alias("regret_risk"),
         (best - F.coalesce(F.col("v_uplift"), z)).alias("regret_uplift"),
         (best - F.coalesce(F.col("v_net"), z)).alias("regret_net_value"))
-    regrets = F.array(*[F.struct(F.col("regret_" + p).alias("r"), F.lit(i).alias("o"), F.lit(p).alias("p"))
-                        for i, p in enumerate(REGRET_POLICIES)])
+    # Regrets are sums of doubles whose last bits depend on summation order;
+    # winners are compared at 1e-9 so that an exact tie stays a tie.
+    regrets = F.array(*[F.struct(F.round(F.col("regret_" + p), 9).alias("r"), F.lit(i).alias("o"),
+                                 F.lit(p).alias("p")) for i, p in enumerate(REGRET_POLICIES)])
     return out.withColumn("winner", F.array_min(regrets)["p"])
 
 

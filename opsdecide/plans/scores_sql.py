@@ -327,9 +327,11 @@ v AS (
 g AS (SELECT capacity::INTEGER AS capacity, benefit::DOUBLE AS benefit, cost::DOUBLE AS cost, quality::DOUBLE AS quality,
              best, best AS regret_none, best - v_risk AS regret_risk, best - v_uplift AS regret_uplift,
              best - v_net AS regret_net_value FROM v)
-SELECT *, CASE WHEN regret_none <= least(regret_risk, regret_uplift, regret_net_value) THEN 'none'
-               WHEN regret_risk <= least(regret_uplift, regret_net_value) THEN 'risk'
-               WHEN regret_uplift <= regret_net_value THEN 'uplift' ELSE 'net_value' END AS winner
+SELECT *, CASE WHEN round(regret_none, 9) <= least(round(regret_risk, 9), round(regret_uplift, 9),
+                                                    round(regret_net_value, 9)) THEN 'none'
+               WHEN round(regret_risk, 9) <= least(round(regret_uplift, 9), round(regret_net_value, 9)) THEN 'risk'
+               WHEN round(regret_uplift, 9) <= round(regret_net_value, 9) THEN 'uplift'
+               ELSE 'net_value' END AS winner
 FROM g
 """
 
