@@ -205,16 +205,23 @@ def parse_responses(samples: DataFrame, raw: str = "raw_response") -> DataFrame:
         .otherwise(F.greatest(F.lit(1), F.floor(F.length(col(raw)) / 4))).cast("int").alias("tokens"))
 
 
-def gold_check(actual: DataFrame, expected: DataFrame, tol: float = 0.2) -> DataFrame:
-    """Per key and metric, pass if the actual value is within ``tol`` of the gold value.
+def gold_check(actual: DataFrame, expected: DataFrame, keys: list[str], tol: float = 0.2) -> DataFrame:
+    """Per actual sample and metric, pass if within ``tol`` of the gold value for the same keys.
 
-    ``actual`` and ``expected`` are long tables (key columns, metric, value);
-    a metric missing from ``actual`` fails.  Returns the per-check rows with
-    ``passed`` and, per key set, the pass rate as metric '__pass_rate__'.
+    ``actual`` is long (run_id, sample_id, *keys, metric, value); ``expected``
+    is long (*keys, metric, value).  Metrics without a gold value are not
+    checked; a gold metric the sample lacks (NULL) fails.
     """
-    keys = [c for c in expected.columns if c not in ("metric", "value")]
-    e = expected.withColumnRenamed("value", "expected")
-    a = actual.withColumnRenamed("value", "actual")
-    checks = e.join(a, [*keys, "metric"], "left").withColumn(
-        "passed", F.coalesce(F.abs(F.col("actual") - F.col("expected")) <= tol, F.lit(False)))
-    return checks
+    gold = expected.filter(F.col("value").isNotNull()).withColumnRenamed("value", "expected")
+    runs = actual.select("run_id", "sample_id", *keys).distinct()
+    checks = (runs.join(gold, keys, "inner")
+              .join(actual.select("sample_id", "metric", F.col("value").alias("actual")), ["sample_id", "metric"],
+                    "left"))
+    return checks.withColumn("passed", F.coalesce(F.abs(F.col("actual") - F.col("expected")) <= tol,
+                                                  F.lit(False)))
+
+
+def long_metrics(scores: DataFrame, keep: list[str]) -> DataFrame:
+    """Sample scores as (keep..., metric, value) rows, one per metric."""
+    return scores.select(*keep, F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"))
+                                                    for m in METRIC_WEIGHTS])).alias("m")).select(*keep, "m.*")

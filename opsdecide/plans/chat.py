@@ -95,3 +95,24 @@ def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
           .withColumn("query_id", F.substring(F.sha2(F.col("query"), 256), 1, 16)))
     qs = tx.hashed_vectors(qs.withColumn("_tok", answers.tokens("query")), "_tok")
     return tx.retrieve_context(qs, chunks, k=5)
+
+
+def gold_check(spark: SparkSession, data_dir: str, tol: float = 0.2) -> DataFrame:
+    """Per later run and metric: checks within ``tol`` of the gold values, and the pass rate.
+
+    The gold values are built from the table itself: the earliest run is
+    the reference, and a question's gold value for a metric is that run's
+    mean for the same question text.  Every later sample asking a question
+    the reference answered is checked on each metric the reference scored.
+    """
+    s = _samples(spark, data_dir)
+    scored = answers.score_samples(s).join(s.select("sample_id", "run_id", "query", "run_ts"),
+                                           ["sample_id", "run_id"])
+    first = scored.agg(F.min_by("run_id", F.struct("run_ts", "run_id")).alias("_gold_run"))
+    marked = scored.crossJoin(first).withColumn("_is_gold", F.col("run_id") == F.col("_gold_run"))
+    long = answers.long_metrics(marked, ["run_id", "sample_id", "query", "_is_gold"])
+    gold = (long.filter("_is_gold").groupBy("query", "metric").agg(F.avg("value").alias("value")))
+    checks = answers.gold_check(long.filter(~F.col("_is_gold")), gold, ["query"], tol)
+    return (checks.groupBy("run_id", "metric")
+            .agg(F.count(F.lit(1)).alias("checks"), F.count_if("passed").alias("passed"))
+            .withColumn("pass_rate", F.col("passed") / F.col("checks")))

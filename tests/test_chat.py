@@ -174,3 +174,19 @@ def test_matches_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     sql = getattr(chat_sql, name.upper() + "_SQL")
     assert_same(spark_rows(getattr(chat, name)(spark, data_dir)), duck_rows(duck_views(data_dir), sql))
+
+
+def test_gold_check_counts_missing_metrics_as_failures(spark):
+    actual = spark.createDataFrame(
+        [("r2", "s1", "q1", "similarity", 0.5), ("r2", "s1", "q1", "validity", None),
+         ("r2", "s2", "q2", "similarity", 0.9)],
+        "run_id string, sample_id string, query string, metric string, value double")
+    gold = spark.createDataFrame([("q1", "similarity", 0.6), ("q1", "validity", 1.0), ("q2", "similarity", 0.1)],
+                                 "query string, metric string, value double")
+    got = {(r.sample_id, r.metric): r.passed for r in answers.gold_check(actual, gold, ["query"]).collect()}
+    assert got == {("s1", "similarity"): True, ("s1", "validity"): False, ("s2", "similarity"): False}
+
+
+def test_gold_check_job_reports_rates(spark, sf001):
+    rows = chat.gold_check(spark, sf001).collect()
+    assert rows and all(0.0 <= r.pass_rate <= 1.0 and r.checks > 0 for r in rows)
