@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -218,3 +220,14 @@ def intervention_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     s = ev.latest_scores(MartInputs(spark, data_dir).raw.appointment_scores, ["forest"], require=())
     risk = s.select("appointment_id", F.col("p_no_show").alias("risk"))
     return policy.intervention_mix(policy.recommend_interventions(risk, policy.catalog_frame(spark), k=200))
+
+
+def publish_intervention_plan(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the intervention plan and, from the written plan, its per-action mix."""
+    s = ev.latest_scores(MartInputs(spark, data_dir).raw.appointment_scores, ["forest"], require=())
+    risk = s.select("appointment_id", F.col("p_no_show").alias("risk"))
+    paths = {name: os.path.join(out_dir, name) for name in ("plan", "mix")}
+    policy.recommend_interventions(risk, policy.catalog_frame(spark), k=200).write.mode("overwrite").parquet(
+        paths["plan"])
+    policy.intervention_mix(spark.read.parquet(paths["plan"])).write.mode("overwrite").parquet(paths["mix"])
+    return paths
