@@ -1,9 +1,11 @@
 """Data-quality suite of the appointment mart.
 
 Each check returns ``(check_id, severity, violations)``.  Row rules over one
-table are fused into a single aggregate, so the suite reads each fact once
-for its row rules; uniqueness is one grouped count per key, and every
-foreign-key check is an anti join against the parent's distinct keys.  The
+table, including references to the fixed code tables, are fused into a
+single aggregate, so the suite reads each fact once for them; uniqueness is
+one grouped count per key, and references to tables that grow with the data
+(patients, providers, appointments) are anti joins against the parent's
+distinct keys.  The
 report is a union of one-row results with the suite's verdict attached.
 """
 
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from opsdecide.functions.columns import ATTENDED, CANCELLED, NO_SHOW, parse_int_code
 
 WARN_ONLY = ("unbilled_attended",)
+MAX_CODE_KEYS = 10_000
 
 
 def _one(check_id: str, violations: Column) -> list[Column]:
@@ -84,6 +87,27 @@ def quality_checks(t) -> list[DataFrame]:
         "negative_amount": F.col("line_amount") < 0,
         "currency_not_ars": F.trim(F.col("currency")) != "ARS",
     }
+    # Code tables are fixed and tiny: their keys are read once (at most
+    # MAX_CODE_KEYS of them) and checked in the same single scan as the row
+    # rules; a parent larger than that is checked by an anti join instead.
+    joins = []
+
+    def reference(rules, child, col, parent, parent_col, check_id, parsed=None):
+        rows = parent.select(parent_col).distinct().limit(MAX_CODE_KEYS + 1).collect()
+        if len(rows) > MAX_CODE_KEYS:
+            joins.append(check_reference(child, col, parent, parent_col, check_id, parsed))
+            return
+        c = parsed if parsed is not None else F.col(col)
+        rules[check_id] = c.isNotNull() & ~c.isin([r[0] for r in rows])
+
+    reference(appt_rules, a, "specialty_id", t.dim_specialty, "specialty_id", "fk_specialty")
+    reference(appt_rules, a, "coverage_id", t.dim_coverage, "coverage_id", "fk_coverage")
+    reference(appt_rules, a, "appointment_status_id", t.dim_appointment_status, "appointment_status_id",
+              "fk_status")
+    reference(appt_rules, a, "booking_channel_id", t.dim_booking_channel, "booking_channel_id", "fk_channel")
+    reference(appt_rules, a, "cancellation_reason_id", t.dim_cancellation_reason, "cancellation_reason_id",
+              "fk_reason", reason)
+    reference(bill_rules, b, "billing_status_id", t.dim_billing_status, "billing_status_id", "fk_billing_status")
     return [
         check_unique(a, "appointment_id", "unique_appointment"),
         check_unique(b, "billing_line_id", "unique_billing_line"),
@@ -91,15 +115,9 @@ def quality_checks(t) -> list[DataFrame]:
         check_rows(b, bill_rules),
         check_reference(a, "patient_id", t.dim_patient, "patient_id", "fk_patient"),
         check_reference(a, "provider_id", t.dim_provider, "provider_id", "fk_provider"),
-        check_reference(a, "specialty_id", t.dim_specialty, "specialty_id", "fk_specialty"),
-        check_reference(a, "coverage_id", t.dim_coverage, "coverage_id", "fk_coverage"),
-        check_reference(a, "appointment_status_id", t.dim_appointment_status, "appointment_status_id", "fk_status"),
-        check_reference(a, "booking_channel_id", t.dim_booking_channel, "booking_channel_id", "fk_channel"),
-        check_reference(a, "cancellation_reason_id", t.dim_cancellation_reason, "cancellation_reason_id",
-                        "fk_reason", child_key=reason),
         check_reference(b, "appointment_id", a, "appointment_id", "fk_billing_appointment"),
-        check_reference(b, "billing_status_id", t.dim_billing_status, "billing_status_id", "fk_billing_status"),
         check_unbilled(a, b),
+        *joins,
     ]
 
 
