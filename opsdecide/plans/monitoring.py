@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +69,12 @@ def prevalence_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All drift checks of each later window with alerts."""
     return monitor.drift_report(_windowed(spark, data_dir), NUMERIC, CATEGORICAL)
+
+
+def publish_drift_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the drift report, then the distinct alerts (check, feature) read back from it."""
+    paths = {name: os.path.join(out_dir, name) for name in ("drift_report", "alerts")}
+    drift_report(spark, data_dir).write.mode("overwrite").parquet(paths["drift_report"])
+    (spark.read.parquet(paths["drift_report"]).filter(F.col("alert")).select("check", "feature").distinct()
+     .write.mode("overwrite").parquet(paths["alerts"]))
+    return paths
