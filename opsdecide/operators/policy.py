@@ -323,6 +323,34 @@ def policy_win_regions(cells: DataFrame) -> DataFrame:
         F.avg("_own").alias("mean_regret"))
 
 
+GRID_AXES = ("capacity", "benefit", "cost", "quality")
+
+
+def policy_frontiers(cells: DataFrame, axes: Sequence[str] = GRID_AXES) -> DataFrame:
+    """Neighbouring grid cells, one axis apart with the others fixed, whose winners differ.
+
+    The grid is a few hundred cells; each axis is a ``lag`` over a window
+    partitioned by the other axes, and the four results are unioned.
+    """
+    out = None
+    for axis in axes:
+        others = [a for a in axes if a != axis]
+        w = Window.partitionBy(*others).orderBy(axis)
+        step = cells.select(*others, axis, "winner",
+                            F.lag(axis).over(w).alias("_from"), F.lag("winner").over(w).alias("_from_winner"))
+        part = step.filter(F.col("_from").isNotNull() & (F.col("_from_winner") != F.col("winner"))).select(
+            F.lit(axis).alias("axis"),
+            *[F.col(a).cast("double").alias(a) for a in axes if a != axis],
+            F.col("_from").cast("double").alias("from_value"), F.col(axis).cast("double").alias("to_value"),
+            F.col("_from_winner").alias("from_winner"), F.col("winner").alias("to_winner"))
+        for a in axes:
+            if a == axis:
+                part = part.withColumn(a, F.lit(None).cast("double"))
+        part = part.select("axis", *axes, "from_value", "to_value", "from_winner", "to_winner")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # ---------------------------------------------------------------- prescription
 
 def choose_policy(mean_uplift: Column, benefit: Column, cost: Column, quality: float) -> Column:

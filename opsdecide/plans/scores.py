@@ -11,6 +11,7 @@ from opsdecide.functions.columns import lead_days
 from opsdecide.operators import evaluation as ev
 from opsdecide.operators import kpi, mart, policy, uplift
 from opsdecide.plans.context import MartInputs
+from opsdecide.session import materialize
 
 
 def _scored(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
@@ -195,6 +196,15 @@ def policy_win_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.policy_win_regions(policy.policy_sensitivity_grid(_frame(spark, data_dir)))
 
 
+def policy_frontiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the winning policy changes between neighbouring cells of the sensitivity grid.
+
+    The 240-cell grid is written once and read by the four axis scans.
+    """
+    cells = materialize(policy.policy_sensitivity_grid(_frame(spark, data_dir)), "policy-grid")
+    return policy.policy_frontiers(cells)
+
+
 def contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen policy and, for every scored appointment, the action, priority and reason (B 10, C 0.2)."""
     cfg = policy.PolicyConfig(benefit=10.0, cost=0.2, quality=0.8)

@@ -36,3 +36,24 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(spark_rows(job(spark, data_dir)), duck_rows(duck_views(data_dir), sql))
+
+
+def test_policy_frontiers_match_a_scan_of_the_grid(spark, sf001):
+    from opsdecide.operators import policy
+    from opsdecide.plans import scores as jobs
+    cells = policy.policy_sensitivity_grid(jobs._frame(spark, sf001)).collect()
+    axes = ["capacity", "benefit", "cost", "quality"]
+    winner = {tuple(float(r[a]) for a in axes): r["winner"] for r in cells}
+    expected = set()
+    for i, axis in enumerate(axes):
+        values = sorted({k[i] for k in winner})
+        for k, w in winner.items():
+            pos = values.index(k[i])
+            if pos == 0:
+                continue
+            prev = k[:i] + (values[pos - 1],) + k[i + 1:]
+            if winner[prev] != w:
+                fixed = tuple(None if j == i else k[j] for j in range(4))
+                expected.add((axis, *fixed, values[pos - 1], k[i], winner[prev], w))
+    got = {tuple(r) for r in policy.policy_frontiers(spark.createDataFrame(cells)).collect()}
+    assert got == expected
