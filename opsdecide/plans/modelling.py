@@ -298,3 +298,10 @@ def uplift_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return (spark.read.parquet(paths["predictions"]).crossJoin(F.broadcast(chosen.withColumnRenamed("family", "_sel")))
             .withColumn("selected", F.coalesce(F.col("family") == F.col("_sel"), F.lit(False))).drop("_sel"))
 
+
+
+def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette, inertia and cluster sizes for each k tried by the patient segmentation."""
+    out = shared_dir(spark, "segments")
+    patient_segmentation(spark, data_dir, out).collect()
+    return spark.read.parquet(os.path.join(out, "choose_k")).orderBy("k")
