@@ -101,9 +101,9 @@ def gold_check(spark: SparkSession, data_dir: str, tol: float = 0.2) -> DataFram
     """Per later run and metric: checks within ``tol`` of the gold values, and the pass rate.
 
     The gold values are built from the table itself: the earliest run is
-    the reference, and a question's gold value for a metric is that run's
+    the baseline, and a question's gold value for a metric is that run's
     mean for the same question text.  Every later sample asking a question
-    the reference answered is checked on each metric the reference scored.
+    the baseline answered is checked on each metric the baseline scored.
     """
     s = _samples(spark, data_dir)
     scored = answers.score_samples(s).join(s.select("sample_id", "run_id", "query", "run_ts"),
