@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 
 # Splits a text into pieces that are encoded one by one; belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 400_000
+SLICE_CHARS = 8_000_000
+CACHED_PIECES = 300_000
 CACHED_CHARS = 64
 
 
@@ -30,92 +30,148 @@ class RankQueue:
     def __init__(self):
         self.summary, self.blocks, self.places = 0, {}, {}
 
-    def push(self, rank: int, place: int) -> None:
-        if waiting := self.places.get(rank):
-            heappush(waiting, place)
-            return
-        self.places[rank] = [place]
-        block = rank >> 8
-        self.blocks[block] = self.blocks.get(block, 0) | 1 << (rank & 255)
-        self.summary |= 1 << block
-
-    def pop(self) -> tuple[int, int]:
-        """The leftmost position of the lowest rank."""
+    def push(self, ranks: np.ndarray, places: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        ranks, places = ranks[order], places[order]
+        cuts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        for rank, begin, end in zip(ranks[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(ranks)]):
+            if rank in self.places:
+                self.places[rank].append(places[begin:end])
+                continue
+            self.places[rank] = [places[begin:end]]
+            self.blocks[rank >> 8] = self.blocks.get(rank >> 8, 0) | 1 << (rank & 255)
+            self.summary |= 1 << (rank >> 8)
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The lowest rank and its positions from left to right."""
         block = (self.summary & -self.summary).bit_length() - 1
         bits = self.blocks[block]
         rank = block << 8 | (bits & -bits).bit_length() - 1
-        waiting = self.places[rank]
-        place = heappop(waiting)
-        if not waiting:
-            self.blocks[block] = bits = bits & (bits - 1)
-            if not bits:
-                self.summary &= self.summary - 1
-        return rank, place
-
-
-def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
-    """Token ids of one piece.  Symbols form a linked list; merging two leaves old queue entries behind,
-    which no longer agree with the rank noted at their place and are skipped."""
-    if (whole := ranks.get(piece)) is not None:
-        return (whole,)
-    size = len(piece)
-    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    noted, queue = [None] * size, RankQueue()
-
-    def note(place):
-        middle = after[place]
-        noted[place] = rank = ranks.get(piece[place:after[middle]]) if middle < size else None
-        if rank is not None:
-            queue.push(rank, place)
-
-    for place in range(size - 1):
-        note(place)
+        self.blocks[block] = bits & (bits - 1)
+        if not self.blocks[block]:
+            self.summary &= self.summary - 1
+        places = self.places.pop(rank)
+        return rank, places[0] if len(places) == 1 else np.unique(np.concatenate(places))
+
+
+class Merges:
+    """Ranks of all pairs of tokens that make up a token."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+        pairs = {ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank for token, rank in ranks.items()
+                 for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
+        self.pairs = np.array(sorted(pairs.items()) or [(-1, -1)], np.int64).T.copy()
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, -1 where it is no token."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs[0], pair), self.pairs.shape[1] - 1)
+        return np.where(self.pairs[0, at] == pair, self.pairs[1, at], -1)
+
+
+def encode_pieces(pieces: list[bytes], merges: Merges, strict: bool = False) -> list[list[int]]:
+    """Token ids of every non-empty piece.
+
+    All pieces share one linked list of symbols, in which the last of each has no successor, and one queue.
+    The lowest rank is merged wherever it stands, which gives each piece the order of merges it has alone.
+    A merge leaves old queue entries behind; they disagree with the rank noted at their place and are
+    skipped.  Vocabularies made by merging never offer a lower rank after a merge; for any other, every
+    piece is merged by itself, one place at a time (``strict``).
+    """
+    end = np.cumsum([len(piece) for piece in pieces])
+    symbol = merges.single[np.frombuffer(b"".join(pieces), np.uint8)]
+    size = len(symbol)
+    after, before, alive = np.arange(1, size + 1), np.arange(-1, size - 1), np.ones(size, bool)
+    after[end - 1] = before[np.concatenate([[0], end[:-1]])] = -1
+    noted, queue = np.full(size, -1), RankQueue()
+
+    def note(places):
+        noted[places] = ranks = merges.rank(symbol[places], symbol[after[places]])
+        queue.push(ranks[ranks >= 0], places[ranks >= 0])
+        return ranks
+
+    note(np.flatnonzero(after >= 0))
     while queue.summary:
-        rank, place = queue.pop()
-        if noted[place] != rank:
-            continue
-        gone = after[place]
-        noted[gone] = None
-        after[place] = follower = after[gone]
-        if follower < size:
-            before[follower] = place
-        note(place)
-        if before[place] >= 0:
-            note(before[place])
-    ids, place = [], 0
-    while place < size:
-        ids.append(ranks[piece[place:after[place]]])
-        place = after[place]
-    return tuple(ids)
-
-
-class _Pieces(dict):
-    """Ids of pieces seen before; emptied when full, and long pieces are not kept."""
-
-    def __init__(self, ranks):
+        rank, places = queue.pop()
+        places = places[noted[places] == rank]
+        if strict and len(places) > 1:
+            queue.push(np.full(len(places) - 1, rank), places[1:])
+            places = places[:1]
+        gone = after[places]
+        if (places[1:] == gone[:-1]).any():  # of overlapping pairs, as in "aaa", the left one merges
+            kept, last = [], -1
+            for place, other in zip(places.tolist(), gone.tolist()):
+                if place != last:
+                    kept.append(place)
+                    last = other
+            places = np.array(kept)
+            gone = after[places]
+        alive[gone] = False
+        noted[gone] = noted[places] = -1
+        symbol[places], follower = rank, after[gone]
+        after[places] = follower
+        inner = follower >= 0
+        before[follower[inner]] = places[inner]
+        left = before[places]
+        ranks = note(np.unique(np.concatenate([places[inner], left[left >= 0]])))
+        if not strict and ((ranks >= 0) & (ranks < rank)).any():
+            return [encode_pieces([piece], merges, strict=True)[0] for piece in pieces]
+    ids, stops = symbol[alive].tolist(), np.cumsum(alive)[end - 1].tolist()
+    return [ids[begin:stop] for begin, stop in zip([0, *stops], stops)]
+
+
+class PieceIds(dict):
+    """Ids of the pieces seen so far, whole tokens as they are.  It is emptied when full; long pieces do not stay."""
+
+    def __init__(self, ranks: dict[bytes, int], merges: Merges):
         super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece):
-        ids = encode_piece(piece.encode(), self.ranks)
-        if len(piece) <= CACHED_CHARS:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+        self.ranks, self.merges = ranks, merges
+
+    def learn(self, pieces: set[str]) -> None:
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        rest = []
+        for piece in pieces.difference(self):
+            if (whole := self.ranks.get(piece.encode())) is not None:
+                self[piece] = (whole,)
+            else:
+                rest.append(piece)
+        if rest:
+            self.update(zip(rest, encode_pieces([piece.encode() for piece in rest], self.merges)))
+
+    def forget_long(self, pieces: set[str]) -> None:
+        for piece in pieces:
+            if len(piece) > CACHED_CHARS:
+                self.pop(piece, None)
 
 
 def encoder(ranks: dict[bytes, int], pattern: str = PATTERN):
     """A column function: text to its token ids.  NULL and empty texts give no ids."""
+    merges = Merges(ranks)
+
+    def encode_slice(texts, split, known):
+        found = [split(text) for text in texts]
+        pieces = set().union(*found)
+        known.learn(pieces)
+        ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, row)), np.int32) for row in found]
+        known.forget_long(pieces)
+        return ids
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import regex
 
-        split, pieces = regex.compile(pattern).findall, _Pieces(ranks)
-        for texts in batches:
-            ids = [np.fromiter(chain.from_iterable(map(pieces.__getitem__, split(text.as_py() or ""))), np.int32)
-                   for text in texts]
+        split, known = regex.compile(pattern).findall, PieceIds(ranks, merges)
+        for column in batches:
+            ids, texts, chars = [], [], 0
+            for text in column:
+                texts.append(text.as_py() or "")
+                chars += len(texts[-1])
+                if chars > SLICE_CHARS:
+                    ids += encode_slice(texts, split, known)
+                    texts, chars = [], 0
+            ids += encode_slice(texts, split, known)
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(offsets, np.concatenate(ids) if ids else np.empty(0, np.int32))
 

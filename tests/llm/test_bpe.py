@@ -37,3 +37,12 @@ def test_odd_texts_and_long_pieces(spark, public):
     for r in rows:
         assert r.ids == public.encode_ordinary(r.text or "") and bytes(r.back).decode() == (r.text or "")
     assert docs.limit(0).count() == 0
+
+
+def test_vocabulary_out_of_order():
+    """A lower rank that a merge uncovers goes first, as in a queue of single places."""
+    ranks = {bytes([i]): i for i in range(256)} | {b"ab": 300, b"abc": 260, b"ca": 290, b"bab": 310}
+    public = tiktoken.Encoding("mixed", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+    pieces = ["ababcab", "cabcabab", "aabbcc", "abcabc"]
+    got = bpe.encode_pieces([p.encode() for p in pieces], bpe.Merges(ranks))
+    assert got == [public.encode_ordinary(p) for p in pieces]
