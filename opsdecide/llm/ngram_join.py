@@ -12,9 +12,10 @@ from opsdecide.llm.hashing import mix, shingle_hashes, text_slices
 from opsdecide.session import materialize
 
 GROUPS = 64       # coordinates of a count vector
-SINGLE_BELOW = 256  # smaller sets index every shingle as a group of its own
+SINGLE_BELOW = 64   # smaller sets index every shingle as a group of its own
 FAN = 8           # children of a tree node
 TILE = 2000       # documents of one cell that are compared in one task
+BROADCAST_ROWS = 200_000  # ids and checksums, 16 bytes a row
 
 
 def _most_different(size: int, partner: int, percent: int) -> int:
@@ -31,7 +32,8 @@ def _cells(shingles: np.ndarray, band: int, most: int, percent: int) -> np.ndarr
     if band < SINGLE_BELOW or percent < 75:
         return np.sort(mix(shingles, 3))[:most + 1]
     top = _most_different(2 * band, 200 * band // percent, percent)
-    group = mix(shingles, band) % np.uint64(top * 128 // 100 + 1)
+    # few enough groups for large ones, and enough that more than ``top`` hold shingles
+    group = mix(shingles, band) % np.uint64(1.08 * top + 2.3 * top**0.5 + 1)
     order = np.argsort(group, kind="stable")
     group = group[order]
     first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
@@ -159,13 +161,35 @@ def _candidates(cells: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("cell", "t", "u").applyInArrow(pairs, "a long, b long").distinct()
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sets overlap enough, counted exactly."""
+def _within_bound(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose count vectors allow for enough overlap: the sum of their minima."""
+    a = nodes.select(F.col("node").alias("a"), F.col("counts").alias("ca"))
+    b = nodes.select(F.col("node").alias("b"), F.col("counts").alias("cb"))
+
+    def total(counts):
+        return F.aggregate(counts, F.lit(0), lambda n, c: n + c)
+
+    return (pairs.join(a, "a").join(b, "b")
+            .where((100 + percent) * total(F.zip_with("ca", "cb", lambda x, y: F.least(x, y))) >= percent * (total("ca") + total("cb")))
+            .select("a", "b"))
+
+
+def _linked(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs whose sets overlap enough, counted exactly.  Only texts that stand in a pair are read again."""
+    pairs = materialize(pairs, "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = materialize(nodes.join(ends, "node", "left_semi").select(
+        F.col("first.doc_id").alias("wanted_id"), F.col("first.text_key").alias("wanted_key")), "wanted")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+    texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id"))
+                      & (F.col("text_key") == F.col("wanted_key")), "left_semi")
+    sets = materialize(shingle_sets(texts, size), "shingle-sets").dropDuplicates(["node"])
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(a, "a").join(b, "b")
-            .where((100 + percent) * both >= percent * (F.size("sa") + F.size("sb"))).select("a", "b"))
+    return materialize(pairs.join(a, "a").join(b, "b")
+                       .where((100 + percent) * both >= percent * (F.size("sa") + F.size("sb"))).select("a", "b"),
+                       "links")
 
 
 def ngram_jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -193,29 +217,22 @@ def ngram_jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     keyed = index.select("node", F.explode("cells").alias("cell"))
     shared = keyed.groupBy("cell").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
     cells = materialize(keyed.join(shared, "cell").distinct(), "shingle-cells")
-    wanted = (index.join(cells.select("node").distinct(), "node", "left_semi").groupBy("node")
-              .agg(F.min(F.struct("doc_id", "text_key")).alias("one")).select("one.*").distinct()
-              .select(F.col("doc_id").alias("wanted_id"), F.col("text_key").alias("wanted_key")))
-    sets = shingle_sets(rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id"))
-                                  & (F.col("text_key") == F.col("wanted_key")), "left_semi"), size)
-    sets = materialize(sets.dropDuplicates(["node"]), "shingle-sets")
+    nodes = materialize(index.where("node is not null").groupBy("node").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("counts").alias("counts")), "shingle-nodes")
 
     ends = cells.select("node", F.explode(F.array("low", "high")).alias("end")).where("node <> end")
     pairs = ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
-    links = materialize(_linked(pairs, sets, percent), "links")
+    links = _linked(_within_bound(pairs, nodes, percent), nodes, rows, size, percent)
     parts = connected_components(links)
 
     labelled = cells.join(parts, "node", "left").select("cell", "node", F.coalesce("component", "node").alias("label"))
     mixed = labelled.groupBy("cell").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l <> h")
-    points = index.groupBy("node").agg(F.first("counts").alias("counts"))
-    open_cells = labelled.join(mixed.select("cell"), "cell", "left_semi").join(points, "node")
-    late = _linked(_candidates(open_cells, percent).join(pairs, ["a", "b"], "left_anti"), sets, percent)
-    late = materialize(late, "links")
+    open_cells = labelled.join(mixed.select("cell"), "cell", "left_semi").join(nodes, "node")
+    late = _linked(_candidates(open_cells, percent).join(pairs, ["a", "b"], "left_anti"), nodes, rows, size, percent)
     parts = connected_components(links.union(late)) if not late.isEmpty() else parts
 
-    nodes = index.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    nodes = nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    nodes = nodes.join(parts, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
+    first = nodes.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
     named = nodes.join(first, "component").select("node", "component_id")
     return index.join(named, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
