@@ -214,9 +214,13 @@ def ngram_jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_c
                        F.col(text_col).alias("text"))
     index = materialize(index_documents(rows, size, percent), "shingle-index")
 
-    keyed = index.select("node", F.explode("cells").alias("cell"))
-    shared = keyed.groupBy("cell").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    cells = materialize(keyed.join(shared, "cell").distinct(), "shingle-cells")
+    # Flipping leading bits by cell makes the end nodes of a large group's cells 16 different ones.
+    flip = F.pmod("cell", F.lit(8)) * F.lit(1 << 60)
+    keyed = index.select("node", F.explode("cells").alias("cell")).withColumn("flipped", F.col("node").bitwiseXOR(flip))
+    shared = (keyed.groupBy("cell").agg(F.min("flipped").alias("low"), F.max("flipped").alias("high"))
+              .where("low <> high").select("cell", F.col("low").bitwiseXOR(flip).alias("low"),
+                                           F.col("high").bitwiseXOR(flip).alias("high")))
+    cells = materialize(keyed.drop("flipped").join(shared, "cell").distinct(), "shingle-cells")
     nodes = materialize(index.where("node is not null").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("counts").alias("counts")), "shingle-nodes")
 
