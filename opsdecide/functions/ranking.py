@@ -6,8 +6,7 @@ below cut each group into buckets of the total order, compute within each
 bucket with an ordinary window, and add the totals of the earlier buckets,
 which form a small table joined back by broadcast.  Bucket boundaries come
 from a bounded sample of sort keys collected once; they affect balance only,
-never results.  Inputs no larger than ``SMALL_INPUT_ROWS`` skip the buckets,
-since one task per group is then cheaper than the extra jobs.
+never results.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from opsdecide.functions.joins import join_keys
 
 SAMPLE_PER_BUCKET = 40
-SMALL_INPUT_ROWS = 200_000
 
 
 def _order_key(order: Sequence[tuple[str, bool]]) -> Column:
@@ -43,8 +41,7 @@ def _buckets(df: DataFrame) -> int:
 
 def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]],
                    values: Sequence[str] = (), rank_col: str = "rank", cum_prefix: str = "cum_",
-                   buckets: int | None = None, small_input_rows: int = SMALL_INPUT_ROWS,
-                   seed: int = 17) -> DataFrame:
+                   buckets: int | None = None, seed: int = 17) -> DataFrame:
     """Add a 1-based ``rank_col`` and inclusive running sums ``cum_<v>`` per group.
 
     Ranks follow ``order``; end it with a unique column so that they are
@@ -54,30 +51,17 @@ def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[tuple[st
     # The input is read by up to three jobs (size, sample, result); keep it
     # rather than recompute its lineage each time.
     keyed = df.withColumn("_okey", _order_key(order)).persist(StorageLevel.MEMORY_AND_DISK)
-    total = keyed.count() if small_input_rows else None
+    total = keyed.count()
     gw = Window.partitionBy(*group) if group else Window.partitionBy()
 
-    def plain(frame: DataFrame) -> DataFrame:
-        w = gw.orderBy("_okey")
-        run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = frame.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
-        for v in values:
-            out = out.withColumn(cum_prefix + v, F.sum(v).over(run))
-        return out.drop("_okey")
-
-    if total is not None and total <= small_input_rows:
-        return plain(keyed)
-
     nb = buckets or _buckets(df)
-    fraction = min(1.0, nb * SAMPLE_PER_BUCKET / max(1, total or nb * SAMPLE_PER_BUCKET))
+    fraction = min(1.0, nb * SAMPLE_PER_BUCKET / max(1, total))
     sw = Window.partitionBy(*group).orderBy("_okey") if group else Window.orderBy("_okey")
     sampled = keyed.select(*group, "_okey").sample(False, fraction, seed)
     bounds = (sampled.withColumn("_i", F.row_number().over(sw))
               .filter(F.col("_i") % SAMPLE_PER_BUCKET == 0)
               .groupBy(*group).agg(F.sort_array(F.collect_list("_okey")).alias("_bounds")))
     bound_rows = bounds.collect()
-    if not bound_rows:
-        return plain(keyed)
     bounds_df = df.sparkSession.createDataFrame(bound_rows, bounds.schema)
     joined = join_keys(keyed, F.broadcast(bounds_df), group, "left")
     bucketed = joined.withColumn(

@@ -105,7 +105,7 @@ def rolling_backtest(series: DataFrame, keys: Sequence[str], models: Sequence[st
     ix = ix.withColumn("_ma", F.when(F.count("y").over(w) == m, F.avg("y").over(w)))
     init = initial if initial is not None else F.greatest(F.lit(28), F.floor(F.col("n") * 0.7)).cast("int")
     heads = ix.groupBy(*keys).agg(F.first("n").alias("n"), F.first("_first").alias("_first")).withColumn("_init", init)
-    heads = heads.filter(F.col("_init") >= m)
+    heads = heads.filter((F.col("_init") >= m) & (F.col("_init") <= F.col("n") - h))
     folds = heads.select(*keys, "n", "_first", "_init",
                          F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - h - F.col("_init")) / step).cast("int")))
                          .alias("fold")).filter(F.col("_init") + step * F.col("fold") <= F.col("n") - h)

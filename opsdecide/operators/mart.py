@@ -50,19 +50,24 @@ def latest_version(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -
 
 def clean_appointments(raw: DataFrame) -> DataFrame:
     """Type the raw appointment text columns and add the month partition key."""
-    return (raw.select(*APPOINTMENT_COLUMNS)
-            .withColumn("cancellation_ts", parse_text_timestamp("cancellation_ts"))
-            .withColumn("cancellation_reason_id", parse_int_code("cancellation_reason_id"))
-            .withColumn("appointment_month", month_start("appointment_date")))
+    typed = {"cancellation_ts": parse_text_timestamp("cancellation_ts"),
+             "cancellation_reason_id": parse_int_code("cancellation_reason_id")}
+    here = [c for c in APPOINTMENT_COLUMNS if c in raw.columns]
+    return raw.select(*[typed.get(c, F.col(c)).alias(c) for c in here], month_start("appointment_date")
+                      .alias("appointment_month"))
 
 
-def current_appointments(raw: DataFrame) -> DataFrame:
+VERSION_COLUMNS = {"appointment_id", "appointment_status_id", "appointment_date", "updated_at"}
+
+
+def current_appointments(raw: DataFrame, columns: Sequence[str] = APPOINTMENT_COLUMNS) -> DataFrame:
     """One cleaned row per appointment_id: latest updated_at, then higher status id.
 
+    Only ``columns`` and those that tell versions apart are read and shuffled.
     Rows with NULL or orphan references are kept; the views decide what to drop.
     """
     newest = latest_version(
-        raw.select(*APPOINTMENT_COLUMNS), ["appointment_id"],
+        raw.select(*[c for c in APPOINTMENT_COLUMNS if c in VERSION_COLUMNS.union(columns)]), ["appointment_id"],
         [F.col("updated_at").desc(), F.col("appointment_status_id").desc()],
     )
     return clean_appointments(newest)

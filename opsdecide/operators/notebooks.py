@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CODE_CHARS = 4000
-OUTPUT_CHARS = 2000
-DIGEST_CHARS = 14000
 MARKDOWN_TO_CODE = 0.3
 
 
@@ -31,7 +28,7 @@ def _text(v: Column) -> Column:
 
 
 def notebook_cells(files: DataFrame) -> DataFrame:
-    """One row per cell: type, source (code cut to 4,000 chars), output text (2,000), plot, error, count.
+    """One row per cell: type, source , output text, plot, error, count.
 
     Files that do not parse as a notebook give one row with ``error`` set
     and no cell.
@@ -54,8 +51,8 @@ def notebook_cells(files: DataFrame) -> DataFrame:
     source = _text(F.try_variant_get("c", "$.source", "variant"))
     return rows.select(
         "path", F.col("cell_index").cast("int"), ctype.alias("cell_type"),
-        F.when(ctype == "code", F.substring(source, 1, CODE_CHARS)).otherwise(source).alias("source"),
-        F.substring(out_text, 1, OUTPUT_CHARS).alias("output_text"),
+        source.alias("source"),
+        out_text.alias("output_text"),
         F.exists(outputs, lambda o: F.try_variant_get(o, "$.data['image/png']", "string").isNotNull())
         .alias("has_plot"),
         F.exists(outputs, lambda o: F.try_variant_get(o, "$.output_type", "string") == "error").alias("has_error"),
@@ -84,8 +81,8 @@ def notebook_audit(cells: DataFrame) -> DataFrame:
     title = F.coalesce(F.regexp_extract(md_text, r"(?m)^#\s+(.+)$", 1), F.lit(""))
     first_md = F.try_element_at(F.filter("_cells", lambda c: c["cell_type"] == "markdown"), F.lit(1))["source"]
     first_line = F.substring_index(F.coalesce(first_md, F.lit("")), "\n", 1)
-    digest = F.substring(F.array_join(F.transform("_cells", lambda c: F.concat(
-        F.lit("["), c["cell_type"], F.lit("] "), F.coalesce(c["source"], F.lit("")))), "\n"), 1, DIGEST_CHARS)
+    digest = F.array_join(F.transform("_cells", lambda c: F.concat(
+        F.lit("["), c["cell_type"], F.lit("] "), F.coalesce(c["source"], F.lit("")))), "\n")
     errors = cells.filter(F.col("error").isNotNull()).select(
         "path", F.lit(None).cast("string").alias("title"), F.lit(None).cast("array<string>").alias("headings"),
         *[F.lit(None).cast("bigint").alias(c) for c in ("cells", "code_cells", "markdown_cells",

@@ -430,6 +430,9 @@ def preview(df: DataFrame, n: int, order: Sequence[str], seed: int | None = None
     return df.withColumn("_h", h).orderBy("_h", *[F.asc(c) for c in order]).limit(n).drop("_h")
 
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def table_fingerprint(df: DataFrame) -> DataFrame:
     """Row count and an order-independent fingerprint of the multiset of rows.
 
@@ -437,7 +440,8 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
     two 60-bit slices of the hash are summed as exact decimals; sums ignore
     order and partitioning but count repeated rows.
     """
-    row_json = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    row_json = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {
+        "ignoreNullFields": "false", "timestampFormat": MICROSECONDS, "timestampNTZFormat": MICROSECONDS})
     h = F.sha2(row_json, 256)
     part1 = F.conv(F.substring(h, 1, 15), 16, 10).cast("decimal(38,0)")
     part2 = F.conv(F.substring(h, 16, 15), 16, 10).cast("decimal(38,0)")

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from opsdecide.functions.columns import ATTENDED, CANCELLED, NO_SHOW, parse_int_code
 
 WARN_ONLY = ("unbilled_attended",)
-MAX_CODE_KEYS = 10_000
 
 
 def _one(check_id: str, violations: Column) -> list[Column]:
@@ -87,37 +86,27 @@ def quality_checks(t) -> list[DataFrame]:
         "negative_amount": F.col("line_amount") < 0,
         "currency_not_ars": F.trim(F.col("currency")) != "ARS",
     }
-    # Code tables are fixed and tiny: their keys are read once (at most
-    # MAX_CODE_KEYS of them) and checked in the same single scan as the row
-    # rules; a parent larger than that is checked by an anti join instead.
-    joins = []
-
-    def reference(rules, child, col, parent, parent_col, check_id, parsed=None):
-        rows = parent.select(parent_col).distinct().limit(MAX_CODE_KEYS + 1).collect()
-        if len(rows) > MAX_CODE_KEYS:
-            joins.append(check_reference(child, col, parent, parent_col, check_id, parsed))
-            return
-        c = parsed if parsed is not None else F.col(col)
-        rules[check_id] = c.isNotNull() & ~c.isin([r[0] for r in rows])
-
-    reference(appt_rules, a, "specialty_id", t.dim_specialty, "specialty_id", "fk_specialty")
-    reference(appt_rules, a, "coverage_id", t.dim_coverage, "coverage_id", "fk_coverage")
-    reference(appt_rules, a, "appointment_status_id", t.dim_appointment_status, "appointment_status_id",
-              "fk_status")
-    reference(appt_rules, a, "booking_channel_id", t.dim_booking_channel, "booking_channel_id", "fk_channel")
-    reference(appt_rules, a, "cancellation_reason_id", t.dim_cancellation_reason, "cancellation_reason_id",
-              "fk_reason", reason)
-    reference(bill_rules, b, "billing_status_id", t.dim_billing_status, "billing_status_id", "fk_billing_status")
+    # Code tables are fixed and tiny: joined to the fact, they are checked in the scan of the row rules.
+    def reference(rows, rules, key, codes, check_id, parsed=None):
+        known, value = f"_{check_id}", F.col(key) if parsed is None else parsed
+        rules[check_id] = value.isNotNull() & F.col(known).isNull()
+        return rows.join(F.broadcast(codes.select(F.col(key).alias(known)).distinct()), value == F.col(known), "left")
+
+    coded = reference(a, appt_rules, "specialty_id", t.dim_specialty, "fk_specialty")
+    coded = reference(coded, appt_rules, "coverage_id", t.dim_coverage, "fk_coverage")
+    coded = reference(coded, appt_rules, "appointment_status_id", t.dim_appointment_status, "fk_status")
+    coded = reference(coded, appt_rules, "booking_channel_id", t.dim_booking_channel, "fk_channel")
+    coded = reference(coded, appt_rules, "cancellation_reason_id", t.dim_cancellation_reason, "fk_reason", reason)
+    coded_lines = reference(b, bill_rules, "billing_status_id", t.dim_billing_status, "fk_billing_status")
     return [
         check_unique(a, "appointment_id", "unique_appointment"),
         check_unique(b, "billing_line_id", "unique_billing_line"),
-        check_rows(a, appt_rules),
-        check_rows(b, bill_rules),
+        check_rows(coded, appt_rules),
+        check_rows(coded_lines, bill_rules),
         check_reference(a, "patient_id", t.dim_patient, "patient_id", "fk_patient"),
         check_reference(a, "provider_id", t.dim_provider, "provider_id", "fk_provider"),
         check_reference(b, "appointment_id", a, "appointment_id", "fk_billing_appointment"),
         check_unbilled(a, b),
-        *joins,
     ]
 
 

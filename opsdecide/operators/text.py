@@ -25,57 +25,28 @@ from pyspark.sql import types as T
 
 from opsdecide.functions.ranking import top_k
 
-SEPARATORS = ("\n\n", "\n", " ", "")
-
-
-def _merge(pieces: list[str], sep: str, size: int, overlap: int) -> list[str]:
-    """Pack consecutive pieces into chunks of at most ``size`` characters, carrying
-    up to ``overlap`` characters of trailing pieces into the next chunk."""
-    out: list[str] = []
-    cur: list[str] = []
-    total = 0
-    for p in pieces:
-        extra = len(sep) if cur else 0
-        if cur and total + extra + len(p) > size:
-            doc = sep.join(cur).strip()
-            if doc:
-                out.append(doc)
-            while cur and (total > overlap or total + (len(sep) if cur else 0) + len(p) > size):
-                total -= len(cur[0]) + (len(sep) if len(cur) > 1 else 0)
-                cur.pop(0)
-        total += len(p) + (len(sep) if cur else 0)
-        cur.append(p)
-    doc = sep.join(cur).strip()
-    if doc:
-        out.append(doc)
-    return out
-
-
-def split_text(text: str, size: int = 900, overlap: int = 120, separators=SEPARATORS) -> list[str]:
-    """Chunks of at most ``size`` characters, each a stretch of ``text``, overlapping by up to ``overlap``."""
-    if not text:
-        return []
-    sep, rest = separators[-1], ()
-    for i, s in enumerate(separators):
-        if s == "" or s in text:
-            sep, rest = s, separators[i + 1:]
+BREAKS = ("\n\n", "\n", " ")  # paragraph, line, word
+
+
+def split_text(text: str, size: int = 900, overlap: int = 120) -> list[str]:
+    """Chunks of at most ``size`` characters that overlap by up to ``overlap``.
+
+    A chunk ends after the last paragraph that fits, else after the last line or word; the next one begins
+    at a word up to ``overlap`` characters before that end.  A text without breaks is cut at the limits.
+    """
+    chunks, begin = [], 0
+    while begin < len(text):
+        end = begin + size
+        if end < len(text):
+            ends = (text.rfind(mark, begin + overlap, end) + 1 for mark in BREAKS)
+            end = next((e for e in ends if e), end)
+        if chunk := text[begin:end].strip():
+            chunks.append(chunk)
+        if end >= len(text):
             break
-    pieces = list(text) if sep == "" else text.split(sep)
-    out: list[str] = []
-    small: list[str] = []
-    for p in pieces:
-        if not p:
-            continue
-        if len(p) <= size:
-            small.append(p)
-            continue
-        if small:
-            out.extend(_merge(small, sep, size, overlap))
-            small = []
-        out.extend(split_text(p, size, overlap, rest) if rest else [p])
-    if small:
-        out.extend(_merge(small, sep, size, overlap))
-    return out
+        word = text.find(" ", end - overlap, end - 1)
+        begin = word + 1 if word >= 0 else end - overlap
+    return chunks
 
 
 def _chunker(size: int, overlap: int):
@@ -107,12 +78,13 @@ def _block_top_k(k: int):
         if chunks.empty or queries.empty:
             return pd.DataFrame({"query_id": pd.Series(dtype="object"), "chunk_id": pd.Series(dtype="object"),
                                  "distance": pd.Series(dtype="float64")})
+        chunks = chunks.sort_values("chunk_id")  # a stable sort by distance then keeps the smaller ids
         c = np.vstack(chunks["vector"].to_numpy()).astype("float64")
         q = np.vstack(queries["vector"].to_numpy()).astype("float64")
         d2 = (q * q).sum(1)[:, None] + (c * c).sum(1)[None, :] - 2.0 * q @ c.T
         d = np.sqrt(np.maximum(d2, 0.0))
         kk = min(k, d.shape[1])
-        idx = np.argpartition(d, kk - 1, axis=1)[:, :kk]
+        idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
         rows = np.repeat(np.arange(d.shape[0]), kk)
         cols = idx.reshape(-1)
         return pd.DataFrame({"query_id": queries["query_id"].to_numpy()[rows],
@@ -121,7 +93,7 @@ def _block_top_k(k: int):
     return cell
 
 
-def nearest_chunks(queries: DataFrame, chunks: DataFrame, k: int = 5, block_rows: int = 20_000) -> DataFrame:
+def nearest_chunks(queries: DataFrame, chunks: DataFrame, k: int = 5, block_rows: int = 2_000) -> DataFrame:
     """Exact k nearest chunks per query by Euclidean distance: (query_id, rank, chunk_id, distance).
 
     ``queries`` has (query_id, vector); ``chunks`` has (chunk_id, vector).
@@ -137,10 +109,8 @@ def nearest_chunks(queries: DataFrame, chunks: DataFrame, k: int = 5, block_rows
     q = (queries.select("query_id", "vector")
          .withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(qb)))
          .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)))))
-    # A tie in distance at the k-th place may be cut differently per cell;
-    # keeping k + 1 candidates per cell leaves the final order to the merge.
     cand = (c.groupBy("cb", "qb").cogroup(q.groupBy("cb", "qb"))
-            .applyInPandas(_block_top_k(k + 1), "query_id string, chunk_id string, distance double"))
+            .applyInPandas(_block_top_k(k), "query_id string, chunk_id string, distance double"))
     return top_k(cand, ["query_id"], [F.asc("distance"), F.asc("chunk_id")], k).select(
         "query_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "distance")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from opsdecide.operators import answers
 from opsdecide.operators import text as tx
+from opsdecide.session import shared_dir
 from opsdecide.sources.raw import Tables
 
 
@@ -23,8 +24,9 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-sample metrics and weighted score, plus one row per run (sample_id NULL)."""
-    return answers.answer_evaluation(_samples(spark, data_dir))
+    """Per-sample metrics and weighted score, plus one row per run (sample_id NULL), as written."""
+    paths = publish_answer_evaluation(spark, data_dir, shared_dir(spark, "answer-evaluation"))
+    return spark.read.parquet(paths["sample_scores"]).unionByName(spark.read.parquet(paths["run_scores"]))
 
 
 def publish_answer_evaluation(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:

@@ -28,6 +28,10 @@ class MartInputs:
         """Current appointments (latest version per appointment_id), cleaned."""
         return mart.current_appointments(self.raw.fact_appointment)
 
+    def current(self, *columns: str) -> DataFrame:
+        """Current appointments with only these columns, the key, status, date and version time."""
+        return mart.current_appointments(self.raw.fact_appointment, columns)
+
     @cached_property
     def lines(self) -> DataFrame:
         """Current billing lines (latest version per billing_line_id)."""

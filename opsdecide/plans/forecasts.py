@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsdecide.operators import forecast as fc
 from opsdecide.plans.context import MartInputs
-from opsdecide.session import materialize
+from opsdecide.session import materialize, shared_dir
 
 KEYS = ["specialty_id"]
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily series per specialty, written once: every forecaster and backtest reads it again."""
-    return materialize(fc.daily_series(MartInputs(spark, data_dir).appointments, "appointment_date", KEYS),
+    return materialize(fc.daily_series(MartInputs(spark, data_dir).current(*KEYS), "appointment_date", KEYS),
                        "daily-series")
 
 
@@ -75,10 +75,8 @@ def forecast_trend_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """14-day demand per specialty from the baseline that wins each series' backtest."""
-    s = _series(spark, data_dir)
-    choice, _ = fc.select_forecaster(s, KEYS)
-    return fc.forecast_with(s, KEYS, choice, 14)
+    """14-day demand per specialty from the baseline that wins each series' backtest, as written."""
+    return spark.read.parquet(publish_demand_forecast(spark, data_dir, shared_dir(spark, "demand"))["forecast"])
 
 
 def publish_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:

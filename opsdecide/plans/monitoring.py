@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from opsdecide.operators import features as ft
 from opsdecide.operators import monitor
 from opsdecide.plans.context import MartInputs
-from opsdecide.session import materialize
+from opsdecide.session import materialize, shared_dir
 
 NUMERIC = ["lead_days", "hour"]
 CATEGORICAL = ["booking_channel_id", "specialty_id", "age_band"]
@@ -67,14 +67,14 @@ def prevalence_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All drift checks of each later window with alerts."""
-    return monitor.drift_report(_windowed(spark, data_dir), NUMERIC, CATEGORICAL)
+    """All drift checks of each later window with alerts, as written beside the list of alerts."""
+    return spark.read.parquet(publish_drift_report(spark, data_dir, shared_dir(spark, "drift"))["drift_report"])
 
 
 def publish_drift_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write the drift report, then the distinct alerts (check, feature) read back from it."""
     paths = {name: os.path.join(out_dir, name) for name in ("drift_report", "alerts")}
-    drift_report(spark, data_dir).write.mode("overwrite").parquet(paths["drift_report"])
+    monitor.drift_report(_windowed(spark, data_dir), NUMERIC, CATEGORICAL).write.mode("overwrite").parquet(paths["drift_report"])
     (spark.read.parquet(paths["drift_report"]).filter(F.col("alert")).select("check", "feature").distinct()
      .write.mode("overwrite").parquet(paths["alerts"]))
     return paths

@@ -11,12 +11,12 @@ from opsdecide.functions.columns import lead_days
 from opsdecide.operators import evaluation as ev
 from opsdecide.operators import kpi, mart, policy, uplift
 from opsdecide.plans.context import MartInputs
-from opsdecide.session import materialize
+from opsdecide.session import materialize, shared_dir
 
 
 def _scored(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
     m = MartInputs(spark, data_dir)
-    return ev.labelled_scores(m.raw.appointment_scores, m.appointments, extra)
+    return ev.labelled_scores(m.raw.appointment_scores, m.current(*extra), extra)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def prioritization_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue recoverable by contacting the riskiest tenth, per model."""
     m = MartInputs(spark, data_dir)
-    capture = ev.top_fraction_capture(ev.labelled_scores(m.raw.appointment_scores, m.appointments), f=0.1)
-    return ev.prioritization_impact(capture, kpi.avg_revenue_per_appointment(m.appointments, m.lines))
+    capture = ev.top_fraction_capture(ev.labelled_scores(m.raw.appointment_scores, m.current()), f=0.1)
+    return ev.prioritization_impact(capture, kpi.avg_revenue_per_appointment(m.current(), m.lines))
 
 
 def spearman(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,8 @@ def segment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def treatment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known effect of the extra reminder overall and per booking channel, with observed arm rates."""
     m = MartInputs(spark, data_dir)
-    forest = ev.latest_scores(m.raw.appointment_scores, ["forest"]).select("appointment_id", "true_benefit")
+    forest = ev.latest_scores(m.raw.appointment_scores, ["forest"], require=()).select(
+        "appointment_id", "true_benefit")
     rows = (m.eligible_appointments().select("appointment_id", "booking_channel_id", "extra_reminder", "y")
             .join(forest, "appointment_id", "inner"))
     return uplift.treatment_effects(rows, "booking_channel_id", "channel")
@@ -206,9 +207,9 @@ def policy_frontiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chosen policy and, for every scored appointment, the action, priority and reason (B 10, C 0.2)."""
+    """Chosen policy and, for every scored appointment, the action, priority and reason (B 10, C 0.2), as written."""
     cfg = policy.PolicyConfig(benefit=10.0, cost=0.2, quality=0.8)
-    return policy.prescribe(_frame(spark, data_dir, cfg.benefit, cfg.cost), cfg)
+    return materialize(policy.prescribe(_frame(spark, data_dir, cfg.benefit, cfg.cost), cfg), "contact-list")
 
 
 def cost_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,11 +219,9 @@ def cost_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intervention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best-value intervention for the 200 riskiest appointments."""
-    s = ev.latest_scores(MartInputs(spark, data_dir).raw.appointment_scores, ["forest"], require=())
-    risk = s.select("appointment_id", F.col("p_no_show").alias("risk"))
-    recs = policy.recommend_interventions(risk, policy.catalog_frame(spark), k=200, pressure=1.0)
-    return recs.select("appointment_id", "risk", "action", "runner_up", "slots", "net", "priority")
+    """Best-value intervention for the 200 riskiest appointments, written with its per-action mix."""
+    paths = publish_intervention_plan(spark, data_dir, shared_dir(spark, "interventions"))
+    return spark.read.parquet(paths["plan"]).select("appointment_id", "risk", "action", "runner_up", "slots", "net", "priority")
 
 
 def intervention_mix(spark: SparkSession, data_dir: str) -> DataFrame:

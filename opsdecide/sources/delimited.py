@@ -1,9 +1,8 @@
 """Reading an uploaded delimited text file whose separator and encoding are unknown.
 
-Only a bounded sample of lines is inspected to choose the dialect: of ``,``
-``;`` and tab, the separator that splits the header into the most columns
-wins (ties in that order); the file is read as UTF-8 unless the sample holds
-bytes that are not valid UTF-8, then as Latin-1.  The file itself is then
+Of ``,`` ``;`` and tab, the separator that splits the header into the most
+columns wins (ties in that order); the file is read as UTF-8 unless any line
+holds bytes that are not valid UTF-8, then as Latin-1.  The file itself is then
 read by Spark's distributed CSV reader with a header and inferred types.
 """
 
@@ -13,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEPARATORS = (",", ";", "\t")
-SAMPLE_LINES = 200
 
 
 class EmptyInputError(ValueError):
     """The uploaded file has no lines."""
 
 
-def sniff_dialect(spark: SparkSession, path: str, sample_lines: int = SAMPLE_LINES) -> tuple[str, str]:
-    """(separator, encoding) judged on the first lines of the file."""
-    lines = [r.value for r in spark.read.text(path).limit(sample_lines).collect()]
-    if not lines or not any(line.strip() for line in lines):
+def sniff_dialect(spark: SparkSession, path: str) -> tuple[str, str]:
+    """(separator, encoding) from the header and from the bytes of every line."""
+    lines = spark.read.text(path)
+    first = lines.where(F.trim("value") != "").first()
+    if first is None:
         raise EmptyInputError(f"no data in {path}")
-    encoding = "ISO-8859-1" if any("�" in line for line in lines) else "UTF-8"
-    header = next(line for line in lines if line.strip())
+    valid = lines.agg(F.bool_and(F.is_valid_utf8("value"))).first()[0]
+    encoding, header = "UTF-8" if valid else "ISO-8859-1", first[0]
     best = max(SEPARATORS, key=lambda s: (len(header.split(s)), -SEPARATORS.index(s)))
     return best, encoding
 

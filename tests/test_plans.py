@@ -41,3 +41,11 @@ def test_the_window_check_catches_an_unpartitioned_window(spark):
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
     lines = [ln for ln in _plan(df).splitlines() if re.search(r"\bWindow \[", ln)]
     assert lines and all(ln.count("], [") < 2 for ln in lines)
+
+
+def test_daily_kpis_reads_four_columns(spark, sf001):
+    from opsdecide.plans import kpis
+    plan = kpis.daily_kpis(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    schema = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert {c.split(":")[0] for c in schema.split(",")} == {
+        "appointment_id", "appointment_status_id", "appointment_date", "updated_at"}
