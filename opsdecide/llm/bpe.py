@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 
 # Splits a text into pieces that are encoded one by one; belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_CHARS = 8_000_000
-CACHED_PIECES = 300_000
+SLICE_CHARS = 4_000_000
+CACHED_PIECES = 200_000
 CACHED_CHARS = 64
 
 
@@ -70,8 +69,8 @@ class Merges:
         return np.where(self.pairs[0, at] == pair, self.pairs[1, at], -1)
 
 
-def encode_pieces(pieces: list[bytes], merges: Merges, strict: bool = False) -> list[list[int]]:
-    """Token ids of every non-empty piece.
+def encode_pieces(pieces: list[bytes], merges: Merges, strict: bool = False) -> list[bytes]:
+    """Token ids of every non-empty piece, as the bytes of 32-bit integers.
 
     All pieces share one linked list of symbols, in which the last of each has no successor, and one queue.
     The lowest rank is merged wherever it stands, which gives each piece the order of merges it has alone.
@@ -117,7 +116,7 @@ def encode_pieces(pieces: list[bytes], merges: Merges, strict: bool = False) ->
         ranks = note(np.unique(np.concatenate([places[inner], left[left >= 0]])))
         if not strict and ((ranks >= 0) & (ranks < rank)).any():
             return [encode_pieces([piece], merges, strict=True)[0] for piece in pieces]
-    ids, stops = symbol[alive].tolist(), np.cumsum(alive)[end - 1].tolist()
+    ids, stops = symbol[alive].astype(np.int32).tobytes(), (4 * np.cumsum(alive)[end - 1]).tolist()
     return [ids[begin:stop] for begin, stop in zip([0, *stops], stops)]
 
 
@@ -134,7 +133,7 @@ class PieceIds(dict):
         rest = []
         for piece in pieces.difference(self):
             if (whole := self.ranks.get(piece.encode())) is not None:
-                self[piece] = (whole,)
+                self[piece] = np.int32(whole).tobytes()
             else:
                 rest.append(piece)
         if rest:
@@ -154,7 +153,7 @@ def encoder(ranks: dict[bytes, int], pattern: str = PATTERN):
         found = [split(text) for text in texts]
         pieces = set().union(*found)
         known.learn(pieces)
-        ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, row)), np.int32) for row in found]
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, row)), np.int32) for row in found]
         known.forget_long(pieces)
         return ids
 

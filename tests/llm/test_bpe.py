@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -45,4 +46,4 @@ def test_vocabulary_out_of_order():
     public = tiktoken.Encoding("mixed", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
     pieces = ["ababcab", "cabcabab", "aabbcc", "abcabc"]
     got = bpe.encode_pieces([p.encode() for p in pieces], bpe.Merges(ranks))
-    assert got == [public.encode_ordinary(p) for p in pieces]
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in got] == [public.encode_ordinary(p) for p in pieces]
