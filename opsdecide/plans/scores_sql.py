@@ -204,8 +204,10 @@ FROM k JOIN r USING (model) GROUP BY k.model, k.fraction, k.k, k.tot, k.n
 TREATMENT_EFFECTS_SQL = W + """
 , rows AS (SELECT a.booking_channel_id, a.extra_reminder, CASE WHEN a.appointment_status_id = 3 THEN 1 ELSE 0 END AS y,
                   s.true_benefit
-           FROM appts a JOIN scores_latest s USING (appointment_id)
-           WHERE s.model = 'forest' AND a.appointment_status_id IN (1, 3))
+           FROM appts a JOIN (SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY scored_at DESC,
+                                    p_no_show DESC NULLS LAST) AS v FROM appointment_scores WHERE model = 'forest') s
+                USING (appointment_id)
+           WHERE s.v = 1 AND a.appointment_status_id IN (1, 3))
 SELECT CASE WHEN grouping(booking_channel_id) = 1 THEN 'all' ELSE 'channel' END AS level, booking_channel_id,
        count(*)::BIGINT AS n, avg(true_benefit) AS mean_benefit, avg(extra_reminder::DOUBLE) AS treated_rate,
        avg(y::DOUBLE) FILTER (WHERE extra_reminder = 0) - avg(y::DOUBLE) FILTER (WHERE extra_reminder = 1)
