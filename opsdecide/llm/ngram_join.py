@@ -15,7 +15,8 @@ GROUPS = 64       # coordinates of a count vector
 SINGLE_BELOW = 64   # smaller sets index every shingle as a group of its own
 FAN = 8           # children of a tree node
 TILE = 2000       # documents of one cell that are compared in one task
-BROADCAST_ROWS = 200_000  # ids and checksums, 16 bytes a row
+BOX_SHINGLES = 4_000_000   # shingles of a tile whose pairs are compared in one task, 32 MB
+BROADCAST_PAIRS = 200_000  # at most two rows of about 100 bytes a pair
 
 
 def _most_different(size: int, partner: int, percent: int) -> int:
@@ -93,19 +94,6 @@ def index_documents(rows: DataFrame, size: int, percent: int) -> DataFrame:
                                     " cells array<long>")
 
 
-def shingle_sets(rows: DataFrame, size: int) -> DataFrame:
-    """``node, shingles`` of every document with words."""
-
-    def sets(batches):
-        for batch in batches:
-            found = [s for s in _sets(batch.column("text"), size) if len(s)]
-            yield pa.record_batch([pa.array([_node(s) for s in found], pa.int64()),
-                                   _lists([s.view(np.int64) for s in found], np.int64).cast(pa.list_(pa.int64()))],
-                                  ["node", "shingles"])
-
-    return rows.select("text").mapInArrow(sets, "node long, shingles array<long>")
-
-
 def tree_join(counts: np.ndarray, labels: np.ndarray, percent: int):
     """Pairs of points under different labels that may be linked, from a packed R-tree.
 
@@ -174,22 +162,63 @@ def _within_bound(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
             .select("a", "b"))
 
 
+def _boxes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``first, node, low, high, partners``: the boxes of pairs that need each node's set, and its partners there.
+
+    Nodes at most two links from the same smallest node gather in one place, which is cut into tiles of about
+    ``BOX_SHINGLES``.  A box holds the pairs between two tiles, so that a set travels once for all its pairs there.
+    """
+    both = pairs.union(pairs.select("b", "a"))
+    near = both.groupBy("a").agg(F.least("a", F.min("b")).alias("home"))
+    near = both.join(near.withColumnRenamed("a", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("home").alias("home"))
+    near = nodes.select("node", "first", "n_shingles").join(near, "node")
+    tiles = near.groupBy("home").agg(F.ceil(F.sum("n_shingles") / BOX_SHINGLES).alias("tiles"))
+    near = materialize(near.join(tiles, "home").select(
+        "node", "first", F.struct("home", F.pmod(F.xxhash64("node"), "tiles").alias("tile")).alias("place")), "places")
+    a = near.select(F.col("node").alias("a"), F.col("place").alias("pa"))
+    b = near.select(F.col("node").alias("b"), F.col("place").alias("pb"))
+    ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("partner")),
+                   F.struct(F.col("b").alias("node"), F.lit(None).cast("long").alias("partner")))
+    return (pairs.join(a, "a").join(b, "b")
+            .select(F.least("pa", "pb").alias("low"), F.greatest("pa", "pb").alias("high"), F.explode(ends).alias("end"))
+            .groupBy("end.node", "low", "high").agg(F.collect_list("end.partner").alias("partners"))
+            .join(near.select("node", "first"), "node"))
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs whose sets overlap enough, counted exactly.  Only texts that stand in a pair are read again."""
     pairs = materialize(pairs, "pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = materialize(nodes.join(ends, "node", "left_semi").select(
-        F.col("first.doc_id").alias("wanted_id"), F.col("first.text_key").alias("wanted_key")), "wanted")
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+    wanted = materialize(_boxes(pairs, nodes).select(
+        F.col("first.doc_id").alias("wanted_id"), F.col("first.text_key").alias("wanted_key"),
+        F.xxhash64("low", "high").alias("box"), "node", "partners"), "wanted")
+    wanted = F.broadcast(wanted) if pairs.count() <= BROADCAST_PAIRS else wanted
     texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id"))
-                      & (F.col("text_key") == F.col("wanted_key")), "left_semi")
-    sets = materialize(shingle_sets(texts, size), "shingle-sets").dropDuplicates(["node"])
-    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
-    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    both = F.size(F.array_intersect("sa", "sb"))
-    return materialize(pairs.join(a, "a").join(b, "b")
-                       .where((100 + percent) * both >= percent * (F.size("sa") + F.size("sb"))).select("a", "b"),
-                       "links")
+                      & (F.col("text_key") == F.col("wanted_key"))).select("box", "node", "partners", "text")
+
+    def sets(batches):
+        for batch in batches:
+            shingles = _lists([s.view(np.int64) for s in _sets(batch.column("text"), size)], np.int64)
+            yield pa.record_batch([*batch.columns[:3], shingles.cast(pa.list_(pa.int64()))],
+                                  ["box", "node", "partners", "shingles"])
+
+    def compare(box):
+        nodes = box["node"].to_numpy()
+        found = [s.values.to_numpy().view(np.uint64) for s in box["shingles"]]
+        at, links = {node: i for i, node in enumerate(nodes.tolist())}, []
+        for node, own, partners in zip(nodes.tolist(), found, box["partners"]):
+            for partner in partners.values.to_pylist():
+                other = found[at[partner]]
+                few, many = sorted((own, other), key=len)
+                both = np.count_nonzero(many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few)
+                if (100 + percent) * both >= percent * (len(few) + len(many)):
+                    links.append((node, partner))
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    # Repeated rows bring a set twice; it is dropped where it arrives.
+    boxes = (texts.mapInArrow(sets, "box long, node long, partners array<long>, shingles array<long>")
+             .repartition("box").dropDuplicates(["box", "node"]))
+    return materialize(boxes.groupBy("box").applyInArrow(compare, "a long, b long"), "links")
 
 
 def ngram_jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -222,7 +251,8 @@ def ngram_jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_c
                                            F.col("high").bitwiseXOR(flip).alias("high")))
     cells = materialize(keyed.drop("flipped").join(shared, "cell").distinct(), "shingle-cells")
     nodes = materialize(index.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("counts").alias("counts")), "shingle-nodes")
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("counts").alias("counts"),
+        F.first("n_shingles").alias("n_shingles")), "shingle-nodes")
 
     ends = cells.select("node", F.explode(F.array("low", "high")).alias("end")).where("node <> end")
     pairs = ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
