@@ -44,13 +44,13 @@ def labelled_scores(scores: DataFrame, appts: DataFrame, extra: Sequence[str] =
 
 
 def with_group_size(df: DataFrame, by: Sequence[str], name: str = "_n") -> DataFrame:
-    """Attach the row count of each group by a join with the (small) group-size table.
+    """Attach the row count of each group by a broadcast of the group sizes.
 
-    Unlike a window over the whole group, this never gathers a group in one task.
+    Groups are models, seeds or segments, so there are few of them, and a large one stays spread over its tasks.
     """
     by = list(by)
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
-    return join_keys(df, sizes, by, "inner")
+    return join_keys(df, F.broadcast(sizes), by, "inner")
 
 
 def _auc_ap(scored: DataFrame, by: Sequence[str], p: str, y: str) -> DataFrame:
@@ -65,7 +65,7 @@ def _auc_ap(scored: DataFrame, by: Sequence[str], p: str, y: str) -> DataFrame:
                                           count_if(F.col(y) == 0).alias("neg"))
     run = running_totals(distinct, by, [(p, True)], ["pos", "neg"], rank_col="_r")
     totals = distinct.groupBy(*by).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
-    run = join_keys(run, totals, by, "inner")
+    run = join_keys(run, F.broadcast(totals), by, "inner")
     neg_below = F.col("cum_neg") - F.col("neg")
     tp = F.col("_P") - (F.col("cum_pos") - F.col("pos"))
     fp = F.col("_N") - (F.col("cum_neg") - F.col("neg"))
