@@ -14,7 +14,7 @@ import difflib
 from collections.abc import Mapping
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -215,8 +215,8 @@ def gold_check(actual: DataFrame, expected: DataFrame, keys: list[str], tol: flo
     gold = expected.filter(F.col("value").isNotNull()).withColumnRenamed("value", "expected")
     runs = actual.select("run_id", "sample_id", *keys).distinct()
     checks = (runs.join(gold, keys, "inner")
-              .join(actual.select("sample_id", "metric", F.col("value").alias("actual")), ["sample_id", "metric"],
-                    "left"))
+              .join(actual.select("run_id", "sample_id", "metric", F.col("value").alias("actual")),
+                    ["run_id", "sample_id", "metric"], "left"))
     return checks.withColumn("passed", F.coalesce(F.abs(F.col("actual") - F.col("expected")) <= tol,
                                                   F.lit(False)))
 
@@ -225,3 +225,24 @@ def long_metrics(scores: DataFrame, keep: list[str]) -> DataFrame:
     """Sample scores as (keep..., metric, value) rows, one per metric."""
     return scores.select(*keep, F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"))
                                                     for m in METRIC_WEIGHTS])).alias("m")).select(*keep, "m.*")
+
+
+def chat_to_samples(turns: DataFrame) -> DataFrame:
+    """One evaluation sample per question of a chat: (sample_id, conv_id, query, response_text, expected_text, evidence_text).
+
+    A question is a turn of the user.  Its answer is the assistant's first later turn before the next question;
+    without one, ``response_text`` is NULL.  Repeated rows count once, with the smallest text.  Chats carry no
+    reference answer or evidence, so the question stands in for both.
+    """
+    asks, answers = F.col("role") == "user", F.col("role") == "assistant"
+    per_turn = (turns.filter(F.col("turn").isNotNull() & (asks | answers)).groupBy("conv_id", "turn").agg(
+        F.max(asks).alias("asks"), F.min(F.when(asks, F.col("text"))).alias("question"),
+        F.min(F.when(answers, F.col("text"))).alias("answer")))
+    number = F.sum(F.col("asks").cast("int")).over(Window.partitionBy("conv_id").orderBy("turn"))
+    query = F.coalesce("question", F.lit(""))
+    return (per_turn.withColumn("n", number).filter("n > 0").groupBy("conv_id", "n").agg(
+        F.max("question").alias("question"),
+        F.min_by("answer", F.when(~F.col("asks"), F.col("turn"))).alias("response_text"))
+        .select(F.concat(F.col("conv_id").cast("string"), F.lit("_turn_"), F.col("n").cast("string")).alias("sample_id"),
+                "conv_id", query.alias("query"), "response_text", query.alias("expected_text"),
+                query.alias("evidence_text")))

@@ -118,3 +118,8 @@ def gold_check(spark: SparkSession, data_dir: str, tol: float = 0.2) -> DataFram
     return (checks.groupBy("run_id", "metric")
             .agg(F.count(F.lit(1)).alias("checks"), F.count_if("passed").alias("passed"))
             .withColumn("pass_rate", F.col("passed") / F.col("checks")))
+
+
+def chat_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged chats as evaluation samples, one per question."""
+    return answers.chat_to_samples(Tables(spark, data_dir).read("conversations"))
