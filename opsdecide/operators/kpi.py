@@ -306,7 +306,7 @@ def flat_table_kpis(visits: DataFrame) -> DataFrame:
         counts = visits.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n"))
         return counts.agg(F.min_by(F.col(c), F.struct(-F.col("n"), F.col(c))).alias(f"modal_{c.split('_')[0]}"))
 
-    pos = F.when(F.col("line_amount") > 0, F.col("line_amount"))
+    pos = F.when((F.col("line_amount") > 0) & (F.col("billing_status_id") != VOID), F.col("line_amount"))
     by_spec = visits.groupBy("specialty_name").agg(F.sum(pos).alias("pos"))
     share = by_spec.agg(F.max("pos").alias("_top"), F.sum("pos").alias("_tot")).select(
         F.when(F.col("_tot") > 0, (F.col("_top") / F.col("_tot")).cast("double")).alias("top_specialty_share"))

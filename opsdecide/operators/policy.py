@@ -222,7 +222,8 @@ def compare_policies_grid(frame: DataFrame, grid: DataFrame, capacity: int = 30,
                       pred.cast("double").alias("predicted_net"), true.cast("double").alias("true_net"),
                       (selected >= k).alias("binding"))
     w = Window.partitionBy("benefit", "cost")
-    key = F.struct(F.col("true_net"), -F.col("_order"))
+    # Policies that select the same rows may differ in the last bits of their sums; that is a tie.
+    key = F.struct(F.round("true_net", 9), -F.col("_order"))
     best = F.max(F.when(pol != "treat_all", key)).over(w)
     return (out.withColumn("winner", (pol != "treat_all") & (key == best))
             .withColumn("break_even", F.col("cost") / F.col("benefit")))

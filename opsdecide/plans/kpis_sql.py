@@ -326,7 +326,7 @@ ms AS (SELECT specialty_name FROM v WHERE specialty_name IS NOT NULL GROUP BY 1
        ORDER BY count(*) DESC, specialty_name LIMIT 1),
 mc AS (SELECT coverage_name FROM v WHERE coverage_name IS NOT NULL GROUP BY 1
        ORDER BY count(*) DESC, coverage_name LIMIT 1),
-sp AS (SELECT specialty_name, sum(line_amount) FILTER (WHERE line_amount > 0) AS pos FROM v GROUP BY 1)
+sp AS (SELECT specialty_name, sum(line_amount) FILTER (WHERE line_amount > 0 AND billing_status_id <> 3) AS pos FROM v GROUP BY 1)
 SELECT 100.0 * count(*) FILTER (WHERE status = 'attended') / count(*) AS attended_pct,
        100.0 * count(*) FILTER (WHERE status = 'cancelled') / count(*) AS cancelled_pct,
        100.0 * count(*) FILTER (WHERE status = 'no_show') / count(*) AS no_show_pct,

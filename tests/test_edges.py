@@ -66,3 +66,11 @@ def test_latest_score_may_lack_a_probability(spark):
     scores = spark.createDataFrame([("a", "forest", None, dt.datetime(2025, 1, 1))],
                                    "appointment_id string, model string, p_no_show double, scored_at timestamp")
     assert latest_scores(scores, ["forest"], require=()).count() == 1
+
+
+def test_insights_name_no_outliers_of_ids(spark):
+    from opsdecide.operators.findings import auto_insights
+
+    rows = [(1_000_000 if i == 0 else i % 7, i % 5 + (100 if i == 1 else 0), "ab"[i % 2]) for i in range(60)]
+    found = auto_insights(spark.createDataFrame(rows, "patient_id long, amount long, kind string")).collect()
+    assert [r["subject"] for r in found if r["kind"] == "outliers"] == ["amount"]
