@@ -14,7 +14,7 @@ from opsdecide.session import materialize
 GROUPS = 64       # coordinates of a count vector
 SINGLE_BELOW = 64   # smaller sets index every shingle as a group of its own
 FAN = 8           # children of a tree node
-TILE = 2000       # documents of one cell that are compared in one task
+TILE = 2000       # documents in one tree, and of one cell that are compared in one task
 BOX_SHINGLES = 4_000_000   # shingles of a tile whose pairs are compared in one task, 32 MB
 BROADCAST_PAIRS = 200_000  # at most two rows of about 100 bytes a pair
 
@@ -94,21 +94,21 @@ def index_documents(rows: DataFrame, size: int, percent: int) -> DataFrame:
                                     " cells array<long>")
 
 
-def tree_join(counts: np.ndarray, labels: np.ndarray, percent: int):
-    """Pairs of points under different labels that may be linked, from a packed R-tree.
+def tree_join(counts: np.ndarray, cells: np.ndarray, labels: np.ndarray, percent: int):
+    """Pairs of points of one cell, under different labels, that may be linked, from a packed R-tree.
 
-    Points are packed ``FAN`` to a node in order of label and size; a node holds the largest count of each
-    coordinate and the smallest size below it.  The summed minima of two nodes' counts bound every overlap
-    between them, so a pair of nodes that falls short is dropped with all below it.
+    Points are packed ``FAN`` to a node in order of cell, label and size; a node holds the largest count of each
+    coordinate and the smallest size below it, and its ranges of cells and labels.  The summed minima of two
+    nodes' counts bound every overlap between them, so a pair of nodes that falls short is dropped with all below it.
     """
     sizes = counts.sum(axis=1)
-    order = np.lexsort((sizes, labels))
-    levels = [(counts[order], sizes[order], labels[order], labels[order])]
+    order = np.lexsort((sizes, labels, cells))
+    cells, labels = cells[order], labels[order]
+    levels = [(counts[order], sizes[order], cells, cells, labels, labels)]
     while len(levels[-1][0]) > FAN:
-        top, least, low, high = levels[-1]
-        at = np.arange(0, len(top), FAN)
-        levels.append((np.maximum.reduceat(top, at), np.minimum.reduceat(least, at), np.minimum.reduceat(low, at),
-                       np.maximum.reduceat(high, at)))
+        at = np.arange(0, len(levels[-1][0]), FAN)
+        folds = (np.maximum, np.minimum, np.minimum, np.maximum, np.minimum, np.maximum)
+        levels.append(tuple(fold.reduceat(values, at) for fold, values in zip(folds, levels[-1])))
     i, j = np.triu_indices(len(levels[-1][0]))
     waiting = [(len(levels) - 1, i, j)]
     while waiting:
@@ -116,9 +116,11 @@ def tree_join(counts: np.ndarray, labels: np.ndarray, percent: int):
         if len(i) > 50_000:
             waiting += [(level, i[50_000:], j[50_000:])]
             i, j = i[:50_000], j[:50_000]
-        top, least, low, high = levels[level]
+        top, least, first, last, low, high = levels[level]
+        open_ = (last[i] >= first[j]) & ((low[i] != high[j]) | (high[i] != low[j]))
+        i, j = i[open_], j[open_]
         overlap = np.minimum(top[i], top[j]).sum(axis=1)
-        open_ = ((100 + percent) * overlap >= percent * (least[i] + least[j])) & ~((low[i] == high[j]) & (high[i] == low[j]))
+        open_ = (100 + percent) * overlap >= percent * (least[i] + least[j])
         i, j = i[open_], j[open_]
         if level == 0:
             yield order[i], order[j]
@@ -130,23 +132,37 @@ def tree_join(counts: np.ndarray, labels: np.ndarray, percent: int):
             waiting.append((level - 1, i[fits], j[fits]))
 
 
-def _candidates(cells: DataFrame, percent: int) -> DataFrame:
-    """Pairs from each cell's tree.  Cells with more than ``TILE`` documents are dealt out as pairs of tiles."""
-    crowd = cells.groupBy("cell").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-    tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
-    dealt = (cells.join(crowd, "cell").withColumn("tile", tile)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-             .select("cell", F.least("tile", "other").alias("t"), F.greatest("tile", "other").alias("u"),
-                     "node", "label", "counts"))
+def _open_cells(labelled: DataFrame) -> DataFrame:
+    """``cell, size`` of the cells that hold several labels.  Of cells with the same nodes, one is enough."""
+    members = [F.bit_xor(F.xxhash64("node", F.lit(salt))).alias(f"members_{salt}") for salt in (1, 2)]
+    mixed = labelled.groupBy("cell").agg(F.count("*").alias("size"), F.min("label").alias("l"), F.max("label").alias("h"), *members)
+    return mixed.where("l <> h").groupBy("size", "members_1", "members_2").agg(F.min("cell").alias("cell")).select("cell", "size")
+
+
+def _candidates(labelled: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs from the trees of the cells that hold several labels.
+
+    Cells are put together into trees of about ``TILE`` nodes; larger ones are dealt out as pairs of tiles.
+    """
+    cells = materialize(_open_cells(labelled), "open-cells")
+    trees = F.lit(1 + (cells.agg(F.sum("size")).first()[0] or 0) // TILE)
+    alone = F.col("size") > TILE
+    tiles = F.when(alone, F.ceil(F.col("size") / TILE)).otherwise(1)
+    dealt = (labelled.join(cells, "cell").join(nodes.select("node", "counts"), "node")
+             .withColumn("tree", F.when(alone, F.col("cell")).otherwise(F.pmod(F.xxhash64("cell"), trees)))
+             .withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+             .select(alone.alias("alone"), "tree", F.least("tile", "other").alias("t"), F.greatest("tile", "other").alias("u"),
+                     "cell", "node", "label", "counts"))
 
     def pairs(table):
-        nodes = table["node"].to_numpy()
+        cells, nodes, labels = (table[c].to_numpy() for c in ("cell", "node", "label"))
         counts = table["counts"].combine_chunks().values.to_numpy(zero_copy_only=False).reshape(-1, GROUPS)
-        found = [(nodes[i], nodes[j]) for i, j in tree_join(counts, table["label"].to_numpy(), percent)]
+        found = [(nodes[i], nodes[j]) for i, j in tree_join(counts, cells, labels, percent)]
         a, b = (np.concatenate(x) for x in zip(*found)) if found else (nodes[:0], nodes[:0])
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    return dealt.groupBy("cell", "t", "u").applyInArrow(pairs, "a long, b long").distinct()
+    return dealt.groupBy("alone", "tree", "t", "u").applyInArrow(pairs, "a long, b long").distinct()
 
 
 def _within_bound(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -260,9 +276,8 @@ def ngram_jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     parts = connected_components(links)
 
     labelled = cells.join(parts, "node", "left").select("cell", "node", F.coalesce("component", "node").alias("label"))
-    mixed = labelled.groupBy("cell").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l <> h")
-    open_cells = labelled.join(mixed.select("cell"), "cell", "left_semi").join(nodes, "node")
-    late = _linked(_candidates(open_cells, percent).join(pairs, ["a", "b"], "left_anti"), nodes, rows, size, percent)
+    late = _candidates(labelled, nodes, percent).join(pairs, ["a", "b"], "left_anti")
+    late = _linked(late, nodes, rows, size, percent)
     parts = connected_components(links.union(late)) if not late.isEmpty() else parts
 
     nodes = nodes.join(parts, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
