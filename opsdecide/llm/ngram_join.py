@@ -11,7 +11,7 @@ from opsdecide.llm.components import connected_components
 from opsdecide.llm.hashing import mix, shingle_hashes, text_slices
 from opsdecide.session import materialize
 
-GROUPS = 64       # coordinates of a count vector
+GROUPS = 64       # coordinates of a point in the tree
 SINGLE_BELOW = 64   # smaller sets index every shingle as a group of its own
 FAN = 8           # children of a tree node
 TILE = 2000       # documents in one tree, and of one cell that are compared in one task
@@ -51,7 +51,9 @@ def _index_entry(shingles: np.ndarray, percent: int):
         keys.append(_cells(shingles, 2 * band, _most_different(size, partner, percent), percent))
     elif partner >= 2 * band:
         keys = [_cells(shingles, band, _most_different(size, partner, percent), percent)]
-    counts = np.bincount((mix(shingles, 7) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+    # counts of unrelated sets only differ enough if the number of groups grows with the sets
+    width = max(GROUPS, band // 8)
+    counts = np.bincount((mix(shingles, 7) % np.uint64(width)).astype(np.int64), minlength=width)
     return np.unique(np.concatenate(keys)).view(np.int64), counts.astype(np.int32)
 
 
@@ -72,11 +74,11 @@ def _lists(arrays, dtype):
 
 
 def index_documents(rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: number of shingles, name of its set, count vector and cell keys."""
+    """Per document: number of shingles, name of its set, count vector, its point in the tree, and cell keys."""
 
     def entries(batches):
         for batch in batches:
-            sizes, nodes, keys, counts = [], [], [], []
+            sizes, nodes, keys, counts, points = [], [], [], [], []
             for shingles in _sets(batch.column("text"), size):
                 sizes.append(len(shingles))
                 nodes.append(_node(shingles) if len(shingles) else None)
@@ -84,14 +86,16 @@ def index_documents(rows: DataFrame, size: int, percent: int) -> DataFrame:
                                                                                     np.empty(0, np.int32))
                 keys.append(key)
                 counts.append(count)
+                points.append(count.reshape(-1, GROUPS).sum(axis=0, dtype=np.int32)[:len(count)])
             yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
                                    pa.array(nodes, pa.int64()), _lists(counts, np.int32).cast(pa.list_(pa.int32())),
+                                   _lists(points, np.int32).cast(pa.list_(pa.int32())),
                                    _lists(keys, np.int64).cast(pa.list_(pa.int64()))],
-                                  ["doc_id", "text_key", "n_shingles", "node", "counts", "cells"])
+                                  ["doc_id", "text_key", "n_shingles", "node", "counts", "point", "cells"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(entries, f"doc_id {kind}, text_key long, n_shingles long, node long, counts array<int>,"
-                                    " cells array<long>")
+                                    " point array<int>, cells array<long>")
 
 
 def tree_join(counts: np.ndarray, cells: np.ndarray, labels: np.ndarray, percent: int):
@@ -148,16 +152,16 @@ def _candidates(labelled: DataFrame, nodes: DataFrame, percent: int) -> DataFram
     trees = F.lit(1 + (cells.agg(F.sum("size")).first()[0] or 0) // TILE)
     alone = F.col("size") > TILE
     tiles = F.when(alone, F.ceil(F.col("size") / TILE)).otherwise(1)
-    dealt = (labelled.join(cells, "cell").join(nodes.select("node", "counts"), "node")
+    dealt = (labelled.join(cells, "cell").join(nodes.select("node", "point"), "node")
              .withColumn("tree", F.when(alone, F.col("cell")).otherwise(F.pmod(F.xxhash64("cell"), trees)))
              .withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
              .select(alone.alias("alone"), "tree", F.least("tile", "other").alias("t"), F.greatest("tile", "other").alias("u"),
-                     "cell", "node", "label", "counts"))
+                     "cell", "node", "label", "point"))
 
     def pairs(table):
         cells, nodes, labels = (table[c].to_numpy() for c in ("cell", "node", "label"))
-        counts = table["counts"].combine_chunks().values.to_numpy(zero_copy_only=False).reshape(-1, GROUPS)
+        counts = table["point"].combine_chunks().values.to_numpy(zero_copy_only=False).reshape(-1, GROUPS)
         found = [(nodes[i], nodes[j]) for i, j in tree_join(counts, cells, labels, percent)]
         a, b = (np.concatenate(x) for x in zip(*found)) if found else (nodes[:0], nodes[:0])
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
@@ -166,27 +170,33 @@ def _candidates(labelled: DataFrame, nodes: DataFrame, percent: int) -> DataFram
 
 
 def _within_bound(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose count vectors allow for enough overlap: the sum of their minima."""
-    a = nodes.select(F.col("node").alias("a"), F.col("counts").alias("ca"))
-    b = nodes.select(F.col("node").alias("b"), F.col("counts").alias("cb"))
+    """Pairs whose count vectors allow for enough overlap: the sum of their minima.
 
-    def total(counts):
-        return F.aggregate(counts, F.lit(0), lambda n, c: n + c)
+    Vectors are as long as a power of two; of two, the longer is folded in half, which is the grouping of the other.
+    """
+    a = nodes.select(F.col("node").alias("a"), F.col("counts").alias("ca"), F.col("n_shingles").alias("na"))
+    b = nodes.select(F.col("node").alias("b"), F.col("counts").alias("cb"), F.col("n_shingles").alias("nb"))
 
-    return (pairs.join(a, "a").join(b, "b")
-            .where((100 + percent) * total(F.zip_with("ca", "cb", lambda x, y: F.least(x, y))) >= percent * (total("ca") + total("cb")))
-            .select("a", "b"))
+    def folded(counts, other):
+        half = F.size(other)
+        return F.when(F.size(counts) > half, F.zip_with(F.slice(counts, F.lit(1), half), F.slice(counts, half + 1, half),
+                                                        lambda x, y: x + y)).otherwise(counts)
+
+    minima = F.zip_with(folded(F.col("ca"), F.col("cb")), folded(F.col("cb"), F.col("ca")), lambda x, y: F.least(x, y))
+    overlap = F.aggregate(minima, F.lit(0), lambda n, c: n + c)
+    return (pairs.join(a, "a").join(b, "b").where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+            .where((100 + percent) * overlap >= percent * (F.col("na") + F.col("nb"))).select("a", "b"))
 
 
 def _boxes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``first, node, low, high, partners``: the boxes of pairs that need each node's set, and its partners there.
 
-    Nodes at most two links from the same smallest node gather in one place, which is cut into tiles of about
+    Every node goes where its smallest partner's smallest partner is.  Such a place is cut into tiles of about
     ``BOX_SHINGLES``.  A box holds the pairs between two tiles, so that a set travels once for all its pairs there.
     """
     both = pairs.union(pairs.select("b", "a"))
-    near = both.groupBy("a").agg(F.least("a", F.min("b")).alias("home"))
-    near = both.join(near.withColumnRenamed("a", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("home").alias("home"))
+    near = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("next")), "partners")
+    near = near.join(near.select(F.col("node").alias("next"), F.col("next").alias("home")), "next").select("node", "home")
     near = nodes.select("node", "first", "n_shingles").join(near, "node")
     tiles = near.groupBy("home").agg(F.ceil(F.sum("n_shingles") / BOX_SHINGLES).alias("tiles"))
     near = materialize(near.join(tiles, "home").select(
@@ -267,7 +277,7 @@ def ngram_jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_c
                                            F.col("high").bitwiseXOR(flip).alias("high")))
     cells = materialize(keyed.drop("flipped").join(shared, "cell").distinct(), "shingle-cells")
     nodes = materialize(index.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("counts").alias("counts"),
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("counts").alias("counts"), F.first("point").alias("point"),
         F.first("n_shingles").alias("n_shingles")), "shingle-nodes")
 
     ends = cells.select("node", F.explode(F.array("low", "high")).alias("end")).where("node <> end")
@@ -277,7 +287,7 @@ def ngram_jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_c
 
     labelled = cells.join(parts, "node", "left").select("cell", "node", F.coalesce("component", "node").alias("label"))
     late = _candidates(labelled, nodes, percent).join(pairs, ["a", "b"], "left_anti")
-    late = _linked(late, nodes, rows, size, percent)
+    late = _linked(_within_bound(late, nodes, percent), nodes, rows, size, percent)
     parts = connected_components(links.union(late)) if not late.isEmpty() else parts
 
     nodes = nodes.join(parts, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))

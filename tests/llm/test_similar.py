@@ -61,7 +61,7 @@ def test_groups_of_edited_texts(spark, percent):
     """Chains of edits around each size at which the grouping changes, and a passage that many texts share."""
     rng, texts = random.Random(percent), list(ODD_TEXTS)
     passage = [f"p{i}" for i in range(60)]
-    for length in (1, 3, 6, 12, 40, 120, 230, 258, 500, 515, 900):
+    for length in (1, 3, 6, 12, 40, 120, 230, 258, 500, 515, 900, 2050):
         words = [f"w{rng.randrange(10**6)}" for _ in range(length)]
         for _ in range(12):
             words = list(words)
