@@ -184,7 +184,7 @@ def decoder(ranks: dict[bytes, int]):
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([b"".join(map(tokens.__getitem__, ids.values.to_pylist() if ids.is_valid else ()))
+            yield pa.array([b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist() if ids.is_valid else ()))
                             for ids in lists], pa.binary())
 
     return decode
