@@ -43,7 +43,8 @@ def repeated_passages(docs: DataFrame, least: int = 50, prefix: int = 20, id_col
 
     Only suffixes at minimisers are sorted, by their first ``prefix`` words: any repeated passage holds at
     least one, the same in both documents.  Neighbours with equal prefixes are extended to both sides, by
-    comparing each ``least``-word run around them.  Equal texts are searched once, and count as repeated in full.
+    comparing each ``least``-word run around them.  Equal texts are searched once; each copy has the runs found
+    and a row for the whole text, which names another copy.
 
     NULL texts and those under ``least`` words have no runs; a passage repeated only inside one document is
     left out.  Other columns are ignored; an empty table gives no rows.
@@ -99,11 +100,10 @@ def repeated_passages(docs: DataFrame, least: int = 50, prefix: int = 20, id_col
     spans = (hits.withColumn("opens", opens.cast("int")).withColumn("span", F.sum("opens").over(order))
              .groupBy("text_key", "span").agg(F.min("start").alias("first_word"),
                                               (F.max("start") + least).alias("end_word"),
-                                              F.min_by("other", "start").alias("other")))
-    whole = texts.where("copies > 1")
-    spans = (spans.join(whole, "text_key", "left_anti")
+                                              F.min_by("other", "start").alias("other"))
              .join(texts.select(F.col("text_key").alias("other"), F.col("first_id").alias("other_id")), "other")
              .select("text_key", "first_word", "end_word", "other_id", F.col("other_id").alias("other_last")))
+    whole = texts.where("copies > 1")
     spans = spans.union(whole.select("text_key", F.lit(0), "words", "first_id", "last_id"))
     return index.select("doc_id", "text_key").join(spans, "text_key").select(
         "doc_id", "first_word", "end_word",

@@ -136,3 +136,17 @@ def test_repeated_passages(spark):
     assert all(r.other_id not in (None, r.doc_id) for r in repeated_passages(docs).collect())
     assert repeated_passages(docs.limit(0)).count() == 0
     repeated_passages(with_repeats(docs)).collect()
+
+
+def fresh_words(rng, n):
+    return [f"w{rng.randrange(10**7)}" for _ in range(n)]
+
+
+def test_copied_texts_keep_their_passages(spark):
+    rng = random.Random(9)
+    shared = fresh_words(rng, 60)
+    a, b = fresh_words(rng, 20) + shared, shared + fresh_words(rng, 30)
+    rows = repeated_passages(documents(spark, [" ".join(t) for t in (a, a, b, b)])).collect()
+    assert {(r.doc_id, r.first_word, r.end_word) for r in rows} == {
+        (0, 0, 80), (1, 0, 80), (0, 20, 80), (1, 20, 80), (2, 0, 90), (3, 0, 90), (2, 0, 60), (3, 0, 60)}
+    assert set(roots(range(4), [(r.doc_id, r.other_id) for r in rows]).values()) == {0}
