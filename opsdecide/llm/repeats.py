@@ -38,8 +38,9 @@ def repeated_passages(docs: DataFrame, least: int = 50, prefix: int = 20, id_col
                       text_col: str = "text") -> DataFrame:
     """Maximal runs of words that also stand in another document, of ``least`` words or more.
 
-    Returns a row per run: ``doc_id, first_word, end_word`` (exclusive) and ``other_id``, a document that
-    shares its beginning.  Runs that overlap are one.
+    Returns ``doc_id, first_word, end_word`` (exclusive) and ``other_id``, a document that shares ``least`` words
+    or more of the run.  Runs that touch or overlap are one, with a row per document named: every passage links
+    all texts that hold it, through the one with the smallest key.
 
     Only suffixes at minimisers are sorted, by their first ``prefix`` words: any repeated passage holds at
     least one, the same in both documents.  Neighbours with equal prefixes are extended to both sides, by
@@ -100,7 +101,8 @@ def repeated_passages(docs: DataFrame, least: int = 50, prefix: int = 20, id_col
     spans = (hits.withColumn("opens", opens.cast("int")).withColumn("span", F.sum("opens").over(order))
              .groupBy("text_key", "span").agg(F.min("start").alias("first_word"),
                                               (F.max("start") + least).alias("end_word"),
-                                              F.min_by("other", "start").alias("other"))
+                                              F.collect_set("other").alias("others"))
+             .select("text_key", "first_word", "end_word", F.explode("others").alias("other"))
              .join(texts.select(F.col("text_key").alias("other"), F.col("first_id").alias("other_id")), "other")
              .select("text_key", "first_word", "end_word", "other_id", F.col("other_id").alias("other_last")))
     whole = texts.where("copies > 1")

@@ -150,3 +150,13 @@ def test_copied_texts_keep_their_passages(spark):
     assert {(r.doc_id, r.first_word, r.end_word) for r in rows} == {
         (0, 0, 80), (1, 0, 80), (0, 20, 80), (1, 20, 80), (2, 0, 90), (3, 0, 90), (2, 0, 60), (3, 0, 60)}
     assert set(roots(range(4), [(r.doc_id, r.other_id) for r in rows]).values()) == {0}
+
+
+def test_touching_passages_name_a_document_each(spark):
+    rng, texts = random.Random(10), []
+    for _ in range(4):
+        left, right = fresh_words(rng, 60), fresh_words(rng, 60)
+        texts += [left + right, left + fresh_words(rng, 9), fresh_words(rng, 9) + right, fresh_words(rng, 8) + right]
+    rows = repeated_passages(documents(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.first_word, r.end_word) for r in rows if r.doc_id % 4 == 0} == {(0, 120)}
+    assert roots(range(16), [(r.doc_id, r.other_id) for r in rows]) == {i: i // 4 * 4 for i in range(16)}
