@@ -38,18 +38,18 @@ def _spans(text: Column, hits: Column, rank: int) -> Column:
     return F.when(F.size(hits) > 0, F.aggregate(pairs, start, step)["found"]).otherwise(F.array().cast(SPAN))
 
 
-def find_secrets(docs: DataFrame, max_owners: int = 2, id_col: str = "doc_id", text_col: str = "text",
-                 owner_col: str = "source") -> DataFrame:
+def find_secrets(docs: DataFrame, max_owners: int = 2, max_documents: int = 10, id_col: str = "doc_id",
+                 text_col: str = "text", owner_col: str = "source") -> DataFrame:
     """Every credential-like span of every document, with how widely its value is spread.
 
     Returns ``doc_id, spans``: per document an array of ``start, rank, kind, end, value, documents, owners,
     live`` in order of start, then kind.  Offsets count code points, ``end`` is exclusive, and ``value`` is
-    the SHA-256 of the credential, which itself is never stored.  A value seen with at most ``max_owners``
-    owners looks live; a more widely copied one is an example.  Long mixed tokens without a keyword
-    (``opaque``) are reported only if they look live and touch no other span.
+    the SHA-256 of the credential, which itself is never stored.  A value seen in at most ``max_documents``
+    documents of at most ``max_owners`` owners looks live; a more widely copied one is an example.  Long mixed
+    tokens without a keyword (``opaque``) are reported only if they look live and touch no other span.
 
     NULL and empty texts have no spans; a NULL owner counts as one owner.  Repeated rows are reported
-    each, and count as documents each.  Other columns are ignored.
+    each; rows that share an id count as one document, those without an id as one each.  Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(owner_col), F.lit("")).alias("owner"),
@@ -62,10 +62,12 @@ def find_secrets(docs: DataFrame, max_owners: int = 2, id_col: str = "doc_id", t
     apart = F.filter("extra", lambda e: ~F.exists("base", lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])))
     rows = materialize(rows.select("doc_id", "owner", "row", F.concat("base", apart).alias("found")), "secrets")
 
-    spans = rows.select("row", "owner", F.explode("found").alias("span"))
-    spread = (spans.groupBy(F.col("span.value").alias("value"), "owner").agg(F.count("*").alias("documents"))
-              .groupBy("value").agg(F.sum("documents").alias("documents"), F.count("*").alias("owners")))
-    live = F.col("owners") <= max_owners
+    document = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("row")).alias("unnamed"))
+    spans = rows.select("row", "owner", document.alias("document"), F.explode("found").alias("span"))
+    # Distinct values are grouped first and counted after, so that a common value never meets in one task.
+    spread = spans.groupBy(F.col("span.value").alias("value")).agg(
+        F.count_distinct("document").alias("documents"), F.count_distinct("owner").alias("owners"))
+    live = (F.col("owners") <= max_owners) & (F.col("documents") <= max_documents)
     judged = (spans.select("row", "span.*").join(spread, "value").where(live | (F.col("kind") != "opaque"))
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
                   "start", "rank", "kind", "end", "value", "documents", "owners", live.alias("live")))).alias("spans")))
