@@ -1,8 +1,9 @@
 """From raw documents to token ids in five stages.
 
 Each stage reads what the one before wrote and returns a DataFrame; all but the last return the columns of
-``documents``.  Documents are told apart by ``doc_id``: rows that share one, as repeated deliveries do, stay
-or go together, and stay if any of them would.  ``run`` applies the stages to the table of a data folder.
+``documents``.  Where copies are dropped, rows are told apart by id and text, and rows that repeat both, as
+repeated deliveries do, are one.  The mix takes all rows that share an id equally often.  ``run`` applies the
+stages to the table of a data folder.
 """
 
 from __future__ import annotations
@@ -15,10 +16,22 @@ from opsdecide.session import materialize
 from opsdecide.sources.raw import read_table
 
 
-def _without(docs: DataFrame, rows: DataFrame, leads) -> DataFrame:
-    """``docs`` less the ids none of whose ``rows`` leads its group."""
-    gone = rows.groupBy(F.col("doc_id").alias("gone")).agg(F.max(leads).alias("leads")).where("not leads")
-    return docs.join(gone.select("gone"), F.col("doc_id") == F.col("gone"), "left_anti")
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for every id and text, with a ``row_key`` in order of id, missing ids last."""
+    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                                F.xxhash64("text").alias("text_key")))
+    again = materialize(keyed.groupBy(F.col("row_key").alias("again")).count().where("count > 1").select("again"),
+                        "repeated-rows")
+    repeated = F.col("row_key") == F.col("again")
+    firsts = (keyed.join(again, repeated, "left_semi").groupBy("row_key")
+              .agg(F.min(F.struct(*docs.columns)).alias("first")).select("first.*", "row_key"))
+    return keyed.join(again, repeated, "left_anti").union(firsts)
+
+
+def _without(rows: DataFrame, groups: DataFrame, leads) -> DataFrame:
+    """``rows`` that lead their group."""
+    gone = groups.where(~leads).select(F.col("doc_id").alias("gone"))
+    return rows.join(gone, F.col("row_key") == F.col("gone"), "left_anti").drop("row_key")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,12 +42,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every text."""
-    return _without(docs, exact_copies.exact_copies(docs), F.col("kept"))
+    rows = _told_apart(docs)
+    return _without(rows, exact_copies.exact_copies(rows, id_col="row_key"), F.col("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group that shares 80% of its five-word shingles."""
-    return _without(docs, ngram_join.ngram_jaccard_groups(docs), F.col("doc_id") == F.col("component_id"))
+    rows = _told_apart(docs)
+    groups = ngram_join.ngram_jaccard_groups(rows, id_col="row_key")
+    return _without(rows, groups, F.col("doc_id") == F.col("component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

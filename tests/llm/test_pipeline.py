@@ -31,3 +31,14 @@ def test_odd_rows(spark, sf0001):
             stage(spark, table, sf0001).collect()
     kept = corpus_pipeline.drop_copies(spark, documents(spark, ODD_TEXTS), sf0001)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 5, 6, 7, 8, 9, 11]
+
+
+def test_one_row_stays_of_every_group(spark, sf0001):
+    rows = [(1, "alpha"), (1, "alpha"), (2, "alpha"), (2, "only here"), (None, "alpha"), (None, "beta"), (None, "beta"),
+            (3, "gamma"), (None, "delta"), (4, "gamma"), (4, "gamma")]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id long, text string, lang string, source string")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, sf0001)
+        assert kept.columns == docs.columns
+        assert sorted((r.text, r.doc_id) for r in kept.collect()) == [
+            ("alpha", 1), ("beta", None), ("delta", None), ("gamma", 3), ("only here", 2)]
