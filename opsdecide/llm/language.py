@@ -34,16 +34,17 @@ def fit_languages(docs: DataFrame, max_docs: int = 20_000, max_words: int = 30_0
                   text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
     """Learn word frequencies from labelled documents.
 
-    At most about ``max_docs`` documents are read, chosen by a hash of their id, and each language keeps its
-    ``max_words`` most frequent words, which bounds the model; rarer words are left to the n-grams, of one
+    At most about ``max_docs`` documents of each language are read, chosen by a hash of their id, so that a rare
+    language keeps all it has.  Each language keeps its ``max_words`` most frequent words, which bounds the model; rarer words are left to the n-grams, of one
     to ``longest`` characters with word ends marked.  Rows without text or label are skipped.  No labelled
     row gives a model without languages.
     """
-    labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    rows = labelled.count()
-    part = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)) < int(min(1.0, max_docs / max(rows, 1)) * 1_000_000)
-    words = labelled.where(part).select(F.col(lang_col).alias("lang"),
-                                        F.explode(F.split(F.lower(F.col(text_col)), r"\P{L}+")).alias("word"))
+    labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(max_docs) / F.col("size") * 1_000_000
+    words = labelled.join(F.broadcast(sizes), "lang").where(part).select(
+        "lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
     counts = words.where("word <> ''").groupBy("lang", "word").count()
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     table = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_words).collect()

@@ -48,3 +48,10 @@ def test_quality_of_odd_rows(spark, odd):
     labels = spark.createDataFrame([(1, None), (None, 1), (3, 1)], "doc_id long, quality int")
     assert quality.fit_quality(docs, labels) is None and quality.fit_quality(docs.limit(0), labels) is None
     assert {r[0] for r in docs.select(quality.quality_score(None)("text", "lang", "source")).collect()} == {1.0}
+
+
+def test_rare_language_keeps_its_rows(spark):
+    texts = ["the cat and the dog"] * 5000 + ["der Hund und die Katze"] * 3
+    docs = documents(spark, texts, langs=["en"] * 5000 + ["de"] * 3)
+    model = language.fit_languages(docs, max_docs=50)
+    assert model.languages == ["de", "en"] and {"hund", "katze", "cat"} <= set(model.words)
