@@ -131,23 +131,29 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] =
                 text_col: str = "text", label_col: str = "quality") -> QualityModel | None:
     """Co-train a classifier of text content and one of page metadata.
 
-    Reads about ``max_docs`` documents at most, chosen by a hash of their id.  In each of ``rounds`` rounds a
+    Reads about ``max_docs`` labelled documents at most and as many unlabelled ones, chosen by a hash of their id, so
+    that a few labels count in full however many documents there are.  In each of ``rounds`` rounds a
     view labels the unlabelled documents that it is ``confident`` about, for the other view to learn from.
     A quarter of the labelled ones is held out to calibrate both.  Repeated labels of a document count as the
-    lowest, NULL labels as none.  With fewer than ten labels of either class there is no model: ``None``.
+    lowest, NULL labels as none.  With fewer than ten labels of either class among those read there is no model: ``None``.
     """
-    share = min(1.0, max_docs / max(docs.count(), 1))
-    part = docs.where(F.pmod(F.xxhash64(F.col(id_col), F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000))
+    doc_id = F.col(id_col).cast("long").alias("doc_id")
+    marks = labels.groupBy(doc_id).agg(F.min(label_col).cast("double").alias("y")).where("y is not null")
+    ids = docs.select(doc_id).join(marks, "doc_id", "left").withColumn("known", F.col("y").isNotNull())
+    sizes = {r["known"]: r["count"] for r in ids.groupBy("known").count().collect()}
+    known, unknown = (int(min(1.0, max_docs / sizes.get(k, 1)) * 1_000_000) for k in (True, False))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < F.when(F.col("known"), known).otherwise(unknown)
+    chosen = ids.where(drawn).select(F.col("doc_id").alias("chosen_id"), "y").distinct()
 
     def features(batches):
         for batch in batches:
-            x = np.column_stack([content_features(batch.column(1)), metadata_features(batch.columns[2:])])
+            x = np.column_stack([content_features(batch.column(2)), metadata_features(batch.columns[3:])])
             rows = pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.ravel())
-            yield pa.record_batch([batch.column(0), rows], ["doc_id", "x"])
+            yield pa.record_batch([*batch.columns[:2], rows], ["doc_id", "y", "x"])
 
-    rows = part.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col), *[F.col(c) for c in metadata])
-    marks = labels.groupBy(F.col(id_col).cast("long").alias("doc_id")).agg(F.min(label_col).cast("double").alias("y"))
-    table = rows.mapInArrow(features, "doc_id long, x array<double>").join(marks, "doc_id", "left").toPandas()
+    rows = docs.join(F.broadcast(chosen), F.col(id_col).cast("long").eqNullSafe(F.col("chosen_id"))).select(
+        doc_id, "y", F.col(text_col), *[F.col(c) for c in metadata])
+    table = rows.mapInArrow(features, "doc_id long, y double, x array<double>").toPandas()
     if table.empty:
         return None
     table = table.sort_values("doc_id", kind="stable")

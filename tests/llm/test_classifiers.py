@@ -50,6 +50,15 @@ def test_quality_of_odd_rows(spark, odd):
     assert {r[0] for r in docs.select(quality.quality_score(None)("text", "lang", "source")).collect()} == {1.0}
 
 
+def test_few_labels_of_many_documents(spark):
+    texts = ["$$$ WIN 777 ### NOW", "The river runs past the old mill.", "The old mill stands by the river."] * 1000
+    labels = spark.createDataFrame([(i, min(i % 3, 1)) for i in range(60)], "doc_id long, quality int")
+    docs = documents(spark, texts, sources=["s"] * len(texts))
+    score = quality.quality_score(quality.fit_quality(docs, labels, max_docs=200))
+    kept = docs.where(score("text", "lang", "source") >= 0.5).select("text").distinct().collect()
+    assert {r.text for r in kept} == set(texts[1:3])
+
+
 def test_rare_language_keeps_its_rows(spark):
     texts = ["the cat and the dog"] * 5000 + ["der Hund und die Katze"] * 3
     docs = documents(spark, texts, langs=["en"] * 5000 + ["de"] * 3)
