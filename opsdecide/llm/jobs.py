@@ -12,6 +12,7 @@ from opsdecide.llm import (
     bpe,
     embeddings,
     exact_copies,
+    infill,
     language,
     mixing,
     ngram_join,
@@ -19,6 +20,7 @@ from opsdecide.llm import (
     repeats,
     secrets,
     sharding,
+    top_vectors,
 )
 from opsdecide.sources.raw import read_table
 
@@ -103,3 +105,15 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                       F.sha2(bpe.decoder(ranks)("ids"), 256).alias("decoded_sha256"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document arranged for infilling, and the text made from it again, as digests."""
+    found = infill.infill_texts(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restorer()("output", "form"), 256).alias("restored_sha256"))
+
+
+def closest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best of all embeddings for every hundredth one."""
+    return top_vectors.top_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
