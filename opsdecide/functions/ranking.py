@@ -96,25 +96,25 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, qs: Sequenc
 
     Returns (group..., q, quantile).  Position h = (n - 1)·q on the ascending
     values; the quantile is v[floor h] + (h - floor h)·(v[ceil h] - v[floor h]).
-    Only the order statistics at the needed positions are gathered.
+    Equal values are counted before they are ranked, so a value that fills
+    a third of a column is one row.
     """
     group = list(group)
     vals = df.select(*group, F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    ranked = global_rank(vals, group, [("_v", True)], rank_col="_r", **kw)
-    sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    counts = vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_totals(counts, group, [("_v", True)], ["_c"], **kw)
+    sizes = ranked.groupBy(*group).agg(F.sum("_c").alias("_n"))
     q_arr = F.array(*[F.lit(float(q)) for q in qs])
     pos = (sizes.select(*group, "_n", F.explode(q_arr).alias("q"))
-           .withColumn("_h", (F.col("_n") - 1) * F.col("q"))
-           .withColumn("_lo", F.floor("_h").cast("bigint") + 1)
-           .withColumn("_hi", F.ceil("_h").cast("bigint") + 1))
-    needed = pos.select(*group, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r")).distinct()
-    stats = join_keys(ranked, F.broadcast(needed), [*group, "_r"], "left_semi").select(*group, "_r", "_v")
-    lo = stats.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = stats.withColumnRenamed("_r", "_hi").withColumnRenamed("_v", "_vhi")
-    return (join_keys(join_keys(pos, lo, [*group, "_lo"]), hi, [*group, "_hi"])
-            .select(*group, "q", (F.col("_vlo") + (F.col("_h") - F.floor("_h")) * (F.col("_vhi") - F.col("_vlo")))
-                    .alias("quantile")))
+           .withColumn("_h", (F.col("_n") - 1) * F.col("q")))
+    needed = pos.groupBy(*group).agg(F.array_distinct(F.flatten(F.collect_list(
+        F.array(F.floor("_h") + 1, F.ceil("_h") + 1)))).alias("_at"))
+    covers = F.filter("_at", lambda p: p.between(F.col("cum__c") - F.col("_c") + 1, F.col("cum__c")))
+    stats = (join_keys(ranked, F.broadcast(needed), group).select(*group, "_v", F.explode(covers).alias("_r"))
+             .groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("_r", "_v"))).alias("_stats")))
+    low, high = (F.element_at("_stats", p.cast("bigint")) for p in (F.floor("_h") + 1, F.ceil("_h") + 1))
+    return join_keys(pos, stats, group).select(*group, "q", (low + (F.col("_h") - F.floor("_h")) * (high - low)).alias("quantile"))
 
 
 def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

@@ -11,7 +11,7 @@ metrics, weighted after averaging.
 from __future__ import annotations
 
 import difflib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -205,6 +205,27 @@ def parse_responses(samples: DataFrame, raw: str = "raw_response") -> DataFrame:
         .otherwise(F.greatest(F.lit(1), F.floor(F.length(col(raw)) / 4))).cast("int").alias("tokens"))
 
 
+def logged_object(line: Column, fields: str) -> Column:
+    """The JSON object that a log line consists of, NULL if it is anything else or holds anything more.
+
+    A parser stops at the end of the first value.  Text after it goes unseen inside an array only if it starts with
+    ``]``, inside an object only if it starts with ``}``: a line that is one whole element of both is sound.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
+    inside = F.from_json(F.concat(F.lit('{"line":'), line, F.lit("}")), f"line struct<{fields}>, _corrupt string", strict)
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.when(strip(line).startswith("{") & alone & inside["_corrupt"].isNull(), inside["line"])
+
+
+def recent_records(log: DataFrame, line: str, order: Sequence[Column], fields: str, k: int = 50) -> DataFrame:
+    """The first ``k`` rows in ``order`` whose ``line`` is one JSON object, with its ``fields`` as columns.
+
+    Broken lines are skipped before counting.  Only k rows per partition leave it.
+    """
+    read = log.withColumn("_object", logged_object(F.col(line), fields)).filter(F.col("_object").isNotNull())
+    return read.orderBy(*order).limit(k).select(*log.columns, "_object.*")
+
+
 def gold_check(actual: DataFrame, expected: DataFrame, keys: list[str], tol: float = 0.2) -> DataFrame:
     """Per actual sample and metric, pass if within ``tol`` of the gold value for the same keys.
 

@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 from opsdecide.functions.columns import NO_SHOW, lead_days
 
 
-def calendar_features(appts: DataFrame) -> DataFrame:
+def calendar_columns() -> dict[str, Column]:
     """Start hour, booking hour (0 if unknown), weekday (Mon = 0), month and lead days (floored at 0)."""
-    return appts.select(
-        "appointment_id",
-        F.hour("appointment_start").alias("hour"),
-        F.coalesce(F.hour("booking_ts"), F.lit(0)).alias("booking_hour"),
-        F.weekday("appointment_date").alias("weekday"),
-        F.month("appointment_date").alias("month"),
-        lead_days().alias("lead_days"),
-    )
+    return {
+        "hour": F.hour("appointment_start"),
+        "booking_hour": F.coalesce(F.hour("booking_ts"), F.lit(0)),
+        "weekday": F.weekday("appointment_date"),
+        "month": F.month("appointment_date"),
+        "lead_days": lead_days(),
+    }
+
+
+def calendar_features(appts: DataFrame) -> DataFrame:
+    """The calendar columns of every appointment."""
+    return appts.select("appointment_id", *[c.alias(name) for name, c in calendar_columns().items()])
 
 
 def _prior_counts(rows: DataFrame, entity: str, flag: Column, prefix: str, weight: Column | None = None

@@ -29,9 +29,23 @@ def daily_series(df: DataFrame, date: str = "appointment_date", keys: Sequence[s
             .select(*keys, "ds", F.coalesce(F.col("y"), F.lit(0.0)).alias("y")))
 
 
+def daily_means(df: DataFrame, value: str, date: str, keys: Sequence[str] = ("specialty_id",)) -> DataFrame:
+    """Mean ``value`` per key and day, for every day of the whole table's span; NULL on days without rows."""
+    keys = list(keys)
+    means = df.groupBy(*keys, F.col(date).alias("ds")).agg(F.avg(F.col(value).cast("double")).alias("y"))
+    span = df.agg(F.min(date).alias("_lo"), F.max(date).alias("_hi"))
+    days = span.filter(F.col("_lo").isNotNull()).select(
+        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("ds"))
+    return means.select(*keys).distinct().crossJoin(F.broadcast(days)).join(means, [*keys, "ds"], "left")
+
+
 def fill_missing(series: DataFrame, keys: Sequence[str], value: str = "y", ds: str = "ds") -> DataFrame:
-    """Forward fill, then backward fill, missing values within each series."""
+    """Missing values take the last known one of their series, those before the first known one take that.
+
+    ``filled`` marks them.  A series without any value stays NULL.
+    """
     keys = list(keys)
+    series = series.withColumn("filled", F.col(value).isNull())
     fw = Window.partitionBy(*keys).orderBy(ds).rowsBetween(Window.unboundedPreceding, 0)
     bw = Window.partitionBy(*keys).orderBy(F.col(ds).desc()).rowsBetween(Window.unboundedPreceding, 0)
     return series.withColumn(value, F.coalesce(F.last(value, ignorenulls=True).over(fw),
@@ -48,11 +62,13 @@ def indexed(series: DataFrame, keys: Sequence[str]) -> DataFrame:
             .drop("_last"))
 
 
-def _steps(h: int) -> Column:
-    return F.explode(F.sequence(F.lit(1), F.lit(h))).alias("step")
+def _steps(h: int | Column) -> Column:
+    """Steps 1..h, none if h is NULL or below 1; a column gives every series its own horizon."""
+    h = h if isinstance(h, Column) else F.lit(h)
+    return F.explode(F.when(h >= 1, F.sequence(F.lit(1), h))).alias("step")
 
 
-def forecast_naive(series: DataFrame, keys: Sequence[str], h: int = 14) -> DataFrame:
+def forecast_naive(series: DataFrame, keys: Sequence[str], h: int | Column = 14) -> DataFrame:
     """Repeat the last value for steps 1..h."""
     keys = list(keys)
     last = series.groupBy(*keys).agg(F.max_by("y", "ds").alias("yhat"), F.max("ds").alias("_last"))
@@ -60,7 +76,7 @@ def forecast_naive(series: DataFrame, keys: Sequence[str], h: int = 14) -> DataF
         *keys, F.date_add("_last", F.col("step")).alias("ds"), "step", "yhat")
 
 
-def forecast_seasonal_naive(series: DataFrame, keys: Sequence[str], h: int = 14, m: int = 7) -> DataFrame:
+def forecast_seasonal_naive(series: DataFrame, keys: Sequence[str], h: int | Column = 14, m: int = 7) -> DataFrame:
     """Step s takes element (s - 1) mod m of the last m values (oldest first); needs m points."""
     keys = list(keys)
     ix = indexed(series, keys).filter(F.col("n") >= m)
@@ -71,7 +87,7 @@ def forecast_seasonal_naive(series: DataFrame, keys: Sequence[str], h: int = 14,
             .select(*keys, F.date_add("_last", F.col("step")).alias("ds"), "step", "yhat"))
 
 
-def forecast_moving_average(series: DataFrame, keys: Sequence[str], h: int = 14, w: int = 7) -> DataFrame:
+def forecast_moving_average(series: DataFrame, keys: Sequence[str], h: int | Column = 14, w: int = 7) -> DataFrame:
     """Flat mean of the last w values for every step; needs w points."""
     keys = list(keys)
     ix = indexed(series, keys).filter(F.col("n") >= w)
@@ -168,7 +184,7 @@ def forecast_metrics(backtest: DataFrame, scale: DataFrame, keys: Sequence[str],
 
 def select_forecaster(series: DataFrame, keys: Sequence[str], models: Sequence[str] = BASELINES,
                       h: int = 7, step: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Per series the baseline with the lowest pooled MASE (tie: earlier in ``models``).
+    """Per series the baseline with the lowest pooled MASE (tie to 9 decimals: earlier in ``models``).
 
     Backtests use initial = max(56, floor(0.6·n)).  Returns (choice, metrics);
     series too short for one fold have no choice.
@@ -180,12 +196,15 @@ def select_forecaster(series: DataFrame, keys: Sequence[str], models: Sequence[s
     metrics = forecast_metrics(bt, scale, keys, by=["model"])
     order = F.create_map(*[x for i, name in enumerate(models) for x in (F.lit(name), F.lit(i))])
     pooled = metrics.filter(F.col("level") == "pooled").withColumn("_o", order[F.col("model")])
-    choice = pooled.groupBy(*keys).agg(F.min_by(F.struct("model", "mase"), F.struct("mase", "_o")).alias("c"))
+    choice = pooled.groupBy(*keys).agg(F.min_by(F.struct("model", "mase"), F.struct(F.round("mase", 9), "_o")).alias("c"))
     return choice.select(*keys, "c.model", "c.mase"), metrics
 
 
-def forecast_with(series: DataFrame, keys: Sequence[str], choice: DataFrame, h: int = 14) -> DataFrame:
-    """Forecast each series with its chosen baseline (``choice`` holds keys and model)."""
+def forecast_with(series: DataFrame, keys: Sequence[str], choice: DataFrame, h: int | Column = 14) -> DataFrame:
+    """Forecast each series with its chosen baseline (``choice`` holds keys and model).
+
+    ``h`` may be a column of ``_last``, the last day of the series.
+    """
     keys = list(keys)
     out = None
     for name, fn in BASELINE_FORECASTS.items():

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsdecide.functions.columns import count_if, hash_normal, hash_uniform
+from opsdecide.functions.joins import join_keys
 from opsdecide.functions.ranking import top_k
 
 # Contact thresholds 0.05, 0.10, ..., 0.95, built as i/20 and rounded to three
@@ -168,8 +169,8 @@ def capacity_expr(n: Column, capacity: int | None, fraction: float | None) -> Co
     return parts[0] if len(parts) == 1 else F.least(*parts)
 
 
-def _ordered_top(frame: DataFrame, order: Column, k_max: int, name: str) -> DataFrame:
-    return top_k(frame, [], [order.desc(), F.col("appointment_id").asc()], k_max, "rank").withColumn(
+def _ordered_top(frame: DataFrame, order: Column, k_max: int, name: str, by: Sequence[str] = ()) -> DataFrame:
+    return top_k(frame, by, [order.desc(), F.col("appointment_id").asc()], k_max, "rank").withColumn(
         "ordering", F.lit(name))
 
 
@@ -258,23 +259,25 @@ REGRET_POLICIES = ("none", "risk", "uplift", "net_value")
 
 
 def policy_sensitivity_grid(frame: DataFrame, capacities=GRID_CAPACITIES, benefits=GRID_BENEFITS,
-                            costs=GRID_COSTS, qualities=GRID_QUALITIES) -> DataFrame:
+                            costs=GRID_COSTS, qualities=GRID_QUALITIES, by: Sequence[str] = ()) -> DataFrame:
     """Regret of none / risk / uplift / net_value against the best selection, per grid cell.
 
+    With ``by`` columns every batch they name gets a grid of its own, all in one plan.
+
     blend = (1 - q)·uplift + q·true_benefit.  For B > 0 every ordering depends
     only on q (risk, true benefit, blend), so each ordering is cut once to the
     largest capacity and the cells are evaluated on those few hundred rows.
     """
-    spark = frame.sparkSession
+    spark, by = frame.sparkSession, list(by)
     kmax = max(capacities)
-    n = frame.agg(F.count(F.lit(1)).alias("n"))
-    lists = [_ordered_top(frame, F.col("risk"), kmax, "risk").withColumn("quality", F.lit(None).cast("double")),
-             _ordered_top(frame, F.col("true_benefit"), kmax, "best").withColumn("quality",
+    n = frame.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    lists = [_ordered_top(frame, F.col("risk"), kmax, "risk", by).withColumn("quality", F.lit(None).cast("double")),
+             _ordered_top(frame, F.col("true_benefit"), kmax, "best", by).withColumn("quality",
                                                                                  F.lit(None).cast("double"))]
     for q in qualities:
         blended = frame.withColumn("blend", (1 - q) * F.col("uplift") + q * F.col("true_benefit"))
-        lists.append(_ordered_top(blended, F.col("blend"), kmax, "blend").withColumn("quality", F.lit(float(q))))
-    cols = ["ordering", "quality", "rank", "risk", "uplift", "true_benefit"]
+        lists.append(_ordered_top(blended, F.col("blend"), kmax, "blend", by).withColumn("quality", F.lit(float(q))))
+    cols = [*by, "ordering", "quality", "rank", "risk", "uplift", "true_benefit"]
     tops = lists[0].select(*cols)
     for extra in lists[1:]:
         tops = tops.unionByName(extra.select(*cols))
@@ -286,20 +289,20 @@ def policy_sensitivity_grid(frame: DataFrame, capacities=GRID_CAPACITIES, benefi
                                   "capacity int, benefit double, cost double, cell_quality double")
     cells = F.broadcast(cells).crossJoin(n).withColumn("k", F.least(F.col("capacity").cast("bigint"), F.col("n")))
     value = F.col("benefit") * F.col("true_benefit") - F.col("cost")
-    j = tops.crossJoin(cells).filter(F.col("rank") <= F.col("k"))
+    j = join_keys(tops, cells, by).filter(F.col("rank") <= F.col("k"))
     j = j.filter(F.col("quality").isNull() | (F.col("quality") == F.col("cell_quality")))
-    key = ["capacity", "benefit", "cost", "cell_quality"]
+    key = [*by, "capacity", "benefit", "cost", "cell_quality"]
     agg = j.groupBy(*key).agg(
         F.sum(F.when((F.col("ordering") == "best") & (value >= 0), value)).alias("best"),
         F.sum(F.when(F.col("ordering") == "risk", value)).alias("v_risk"),
         F.sum(F.when(F.col("ordering") == "blend", value)).alias("v_uplift"),
         F.sum(F.when((F.col("ordering") == "blend")
                      & (F.col("benefit") * F.col("blend") - F.col("cost") >= 0), value)).alias("v_net"))
-    full = cells.select(*key).join(agg, key, "left")
+    full = join_keys(cells.select(*key), agg, key, "left")
     z = F.lit(0.0)
     best = F.coalesce(F.col("best"), z)
     out = full.select(
-        F.col("capacity"), "benefit", "cost", F.col("cell_quality").alias("quality"), best.alias("best"),
+        *by, "capacity", "benefit", "cost", F.col("cell_quality").alias("quality"), best.alias("best"),
         best.alias("regret_none"), (best - F.coalesce(F.col("v_risk"), z)).alias("regret_risk"),
         (best - F.coalesce(F.col("v_uplift"), z)).alias("regret_uplift"),
         (best - F.coalesce(F.col("v_net"), z)).alias("regret_net_value"))
@@ -327,6 +330,23 @@ def policy_win_regions(cells: DataFrame) -> DataFrame:
 GRID_AXES = ("capacity", "benefit", "cost", "quality")
 
 
+def policy_consensus(cells: DataFrame, batch: str) -> DataFrame:
+    """Which policy wins each grid cell in most batches, and how firmly.
+
+    ``cells`` holds one sensitivity grid per value of ``batch``.  Of policies that win equally often, the one that
+    won the earliest batch counts.  ``agreement`` is the winner's share of the batches; regrets are means over
+    batches, whatever their size.  Votes are counted per cell and policy first, so a cell never collects its batches.
+    """
+    regrets = [f"regret_{p}" for p in REGRET_POLICIES]
+    votes = cells.groupBy(*GRID_AXES, F.col("winner").alias("_policy")).agg(
+        F.count(F.lit(1)).alias("_wins"), F.min(batch).alias("_since"), *[F.sum(r).alias(r) for r in regrets])
+    wins, batches = F.max("_wins"), F.sum("_wins")
+    return votes.groupBy(*GRID_AXES).agg(
+        batches.cast("int").alias("batches"), F.min_by("_policy", F.struct(-F.col("_wins"), "_since")).alias("winner"),
+        (wins / batches).alias("agreement"), (wins == batches).alias("stable"),
+        *[(F.sum(r) / batches).alias(r) for r in regrets])
+
+
 def policy_frontiers(cells: DataFrame, axes: Sequence[str] = GRID_AXES) -> DataFrame:
     """Neighbouring grid cells, one axis apart with the others fixed, whose winners differ.
 
@@ -417,38 +437,52 @@ def catalog_frame(spark, rows=DEFAULT_CATALOG) -> DataFrame:
     return spark.createDataFrame(list(rows), CATALOG_SCHEMA)
 
 
-def recommend_interventions(risk: DataFrame, catalog: DataFrame, k: int = 200, pressure: Column | float = 1.0,
-                            revenue: Column | None = None) -> DataFrame:
-    """For the top k risks, the best-value matching action, the runner-up and expected value.
+def demand_pressure(forecast: DataFrame, keys: Sequence[str], low: float = 0.5, high: float = 2.0) -> DataFrame:
+    """Forecast ``demand`` per day over the series' ``capacity``, its mean demand (at least 1), as ``pressure``."""
+    keys = list(keys)
+    capacity = forecast.groupBy(*keys).agg(F.greatest(F.avg("yhat"), F.lit(1.0)).alias("capacity"))
+    ratio = F.col("yhat") / F.col("capacity")
+    return join_keys(forecast, capacity, keys).select(
+        *keys, "ds", F.col("yhat").alias("demand"), "capacity",
+        F.least(F.greatest(ratio, F.lit(low)), F.lit(high)).alias("pressure"))
+
+
+def recommend_interventions(risk: DataFrame, catalog: DataFrame, k: int | None = 200, pressure: Column | float = 1.0,
+                            revenue: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """For the top k risks (all without k), the best-value matching action, the runner-up and expected value.
 
     risk is clipped to [0, 1] (NULL -> 0).  Among actions with min_risk <= risk
     <= max_risk the highest effect·uptake - cost/10,000 wins; with none, the
     action whose min_risk is closest.  slots = risk·effect·uptake·min(1.25,
     0.85 + 0.25·pressure) (+0.05 for overbooking); net = slots·revenue -
     cost·uptake; priority = (0.6·risk + 0.2·pressure)·max(net, 0).  The
-    catalogue is a handful of rows and is broadcast for the range join.
+    catalogue is a handful of rows: it travels as one array and every row
+    chooses from it, without a shuffle.  ``keep`` names columns to pass on.
     """
     r = F.least(F.greatest(F.coalesce(F.col("risk"), F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
-    top = top_k(risk.withColumn("risk", r), [], [F.col("risk").desc(), F.col("appointment_id").asc()], k, "_rank")
-    cat = F.broadcast(catalog.withColumn("_score", F.col("effectiveness") * F.col("uptake") - F.col("cost") / 10000.0))
-    pairs = top.crossJoin(cat)
-    match = (F.col("min_risk") <= F.col("risk")) & (F.col("risk") <= F.col("max_risk"))
-    w = Window.partitionBy("appointment_id").orderBy(F.col("_score").desc(), F.col("key"))
-    matched = pairs.filter(match).withColumn("_pos", F.row_number().over(w))
-    best = matched.filter(F.col("_pos") == 1)
-    runner = matched.filter(F.col("_pos") == 2).select("appointment_id", F.col("key").alias("runner_up"))
-    wn = Window.partitionBy("appointment_id").orderBy(F.abs(F.col("min_risk") - F.col("risk")), F.col("key"))
-    nearest = (pairs.join(best.select("appointment_id"), "appointment_id", "left_anti")
-               .withColumn("_pos", F.row_number().over(wn)).filter(F.col("_pos") == 1))
-    chosen = best.unionByName(nearest).join(runner, "appointment_id", "left")
+    rows = risk.withColumn("risk", r)
+    if k is not None:
+        rows = top_k(rows, [], [F.col("risk").desc(), F.col("appointment_id").asc()], k, "_rank")
+    actions = catalog.agg(F.collect_list(F.struct("*")).alias("_actions"))
+
+    def ranked(chosen: Column, order) -> Column:
+        return F.array_sort(F.transform(chosen, lambda a: F.struct(order(a).alias("order"), a["key"].alias("key"),
+                                                                   a.alias("action"))))
+
+    fits = F.filter("_actions", lambda a: F.col("risk").between(a["min_risk"], a["max_risk"]))
+    best = ranked(fits, lambda a: a["cost"] / 10000.0 - a["effectiveness"] * a["uptake"])
+    nearest = ranked(F.col("_actions"), lambda a: F.abs(a["min_risk"] - F.col("risk")))
+    chosen = (rows.crossJoin(F.broadcast(actions)).withColumn("_best", best)
+              .withColumn("_a", F.coalesce(F.get("_best", 0), F.get(nearest, 0))["action"]))
     pr = pressure if isinstance(pressure, Column) else F.lit(float(pressure))
-    slots = (F.col("risk") * F.col("effectiveness") * F.col("uptake") * F.least(F.lit(1.25), 0.85 + 0.25 * pr)
-             + F.when(F.col("key") == "overbooking", 0.05).otherwise(0.0))
-    rev = F.col("revenue") if revenue is None else F.when(revenue > 0, revenue).otherwise(F.col("revenue"))
-    out = chosen.withColumn("slots", slots).withColumn("net", F.col("slots") * rev - F.col("cost") * F.col("uptake"))
+    slots = (F.col("risk") * F.col("_a.effectiveness") * F.col("_a.uptake") * F.least(F.lit(1.25), 0.85 + 0.25 * pr)
+             + F.when(F.col("_a.key") == "overbooking", 0.05).otherwise(0.0))
+    rev = F.col("_a.revenue") if revenue is None else F.when(revenue > 0, revenue).otherwise(F.col("_a.revenue"))
+    out = chosen.withColumn("slots", slots).withColumn("net", F.col("slots") * rev - F.col("_a.cost") * F.col("_a.uptake"))
     out = out.withColumn("priority", (0.6 * F.col("risk") + 0.2 * pr) * F.greatest(F.col("net"), F.lit(0.0)))
-    return out.select("appointment_id", "risk", F.col("key").alias("action"), "runner_up", "slots", "net",
-                      "priority", "effectiveness", "uptake", "cost", F.col("revenue"))
+    return out.select("appointment_id", *keep, "risk", F.col("_a.key").alias("action"),
+                      F.get("_best", 1)["key"].alias("runner_up"), "slots", "net", "priority", "_a.effectiveness",
+                      "_a.uptake", "_a.cost", "_a.revenue")
 
 
 def intervention_mix(recs: DataFrame) -> DataFrame:

@@ -276,6 +276,31 @@ def group_rates(df: DataFrame, by: Sequence[str], flag: str) -> DataFrame:
                                F.count(F.lit(1)).alias("rows"))
 
 
+def compare_groups(df: DataFrame, categories: Sequence[str], measures: Sequence[str], min_rows: int = 10) -> DataFrame:
+    """The two largest groups of every category compared on the mean of every measure.
+
+    Groups are the category's values as text; NULL is none, and only groups of ``min_rows`` or more count (ties by text).
+    Sizes and all means come from one aggregation, so the groups need not be known before the table is read.
+    Columns: category, measure, group_a, rows_a, mean_a, group_b, rows_b, mean_b, difference.
+    """
+    values = F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).cast("string").alias("group")) for c in categories])
+    numbers = [F.col(m).cast("double").alias(m) for m in measures]
+    groups = (df.select(*numbers, F.explode(values).alias("_c")).filter(F.col("_c.group").isNotNull())
+              .groupBy("_c.category", "_c.group")
+              .agg(F.count(F.lit(1)).alias("rows"), F.array(*[F.avg(m) for m in measures]).alias("means"))
+              .filter(F.col("rows") >= min_rows))
+    largest = top_k(groups, ["category"], [F.desc("rows"), F.asc("group")], 2)
+    pairs = largest.groupBy("category").agg(*[
+        F.max(F.when(F.col("rank") == rank, F.struct("group", "rows", "means"))).alias(side)
+        for rank, side in ((1, "a"), (2, "b"))]).filter(F.col("b").isNotNull())
+    each = F.posexplode(F.array(*[F.lit(m) for m in measures])).alias("_i", "measure")
+    mean_a, mean_b = (F.get(F.col(f"{side}.means"), F.col("_i")) for side in "ab")
+    return pairs.select("*", each).select(
+        "category", "measure", F.col("a.group").alias("group_a"), F.col("a.rows").alias("rows_a"), mean_a.alias("mean_a"),
+        F.col("b.group").alias("group_b"), F.col("b.rows").alias("rows_b"), mean_b.alias("mean_b"),
+        (mean_a - mean_b).alias("difference"))
+
+
 def worst_segment(df: DataFrame, by: str, flag: str, min_rows: int = 5, min_groups: int = 2) -> DataFrame:
     """Group with the highest mean flag (ties: smaller key) and its % gap to the overall rate.
 

@@ -74,6 +74,13 @@ def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.recent_runs(_samples(spark, data_dir))
 
 
+def recent_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 50 sound entries of the assistant's JSON log, SQL as logged."""
+    order = [F.desc("run_ts"), F.desc("sample_id"), F.desc("raw_response")]
+    found = answers.recent_records(_samples(spark, data_dir), "raw_response", order, "answer string, sql string")
+    return found.select("sample_id", "run_ts", "model_name", "query", "answer", "sql")
+
+
 def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return _samples(spark, data_dir).filter(F.length(answers.strip("evidence_text")) > 0)
 

@@ -41,6 +41,10 @@ class MartInputs:
     def eligible(self) -> DataFrame:
         return mart.eligible_population(self.appointments, self.raw.dim_patient)
 
+    def eligible_with(self, *columns: str) -> DataFrame:
+        """The modelling population with only these appointment columns beside those that ``current`` keeps."""
+        return mart.eligible_population(self.current("patient_id", *columns), self.raw.dim_patient)
+
     def eligible_appointments(self) -> DataFrame:
         """Current attended or no-show appointments (no patient join) with label y."""
         return (self.appointments.filter(F.col("appointment_status_id").isin(ATTENDED, NO_SHOW))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsdecide.operators import findings
+from opsdecide.functions.columns import lead_days
+from opsdecide.operators import findings, kpi
 from opsdecide.operators import profile as pf
 from opsdecide.plans.context import MartInputs
 from opsdecide.sources.raw import Tables
@@ -87,6 +88,19 @@ def segment_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.segment_means(_raw(spark, data_dir, "fact_billing_line"), "billing_status_id", "line_amount")
 
 
+def compare_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two largest groups of every patient and booking category, by mean lead days, start hour and revenue."""
+    m = MartInputs(spark, data_dir)
+    booking = ["specialty_id", "coverage_id", "booking_channel_id", "appointment_status_id"]
+    appts = m.current("patient_id", "appointment_start", "booking_date", *booking)
+    revenue = kpi.lines_by_appointment(m.lines).select("appointment_id", F.col("revenue_non_void").alias("revenue"))
+    rows = (appts.join(revenue, "appointment_id", "left")
+            .join(m.raw.dim_patient.select("patient_id", "age_band", "sex"), "patient_id", "left")
+            .withColumns({"lead_days": lead_days(), "hour": F.hour("appointment_start"),
+                          "revenue": F.coalesce("revenue", F.lit(0))}))
+    return pf.compare_groups(rows, [*booking, "age_band", "sex"], ["lead_days", "hour", "revenue"])
+
+
 def worst_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specialty with the highest no-show rate and its gap to the overall rate."""
     return pf.worst_segment(_flagged(spark, data_dir), "specialty_id", "flag", min_rows=5)

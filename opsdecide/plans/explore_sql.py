@@ -194,3 +194,20 @@ PREVIEW_SQL = """
 SELECT appointment_id, appointment_status_id, updated_at FROM fact_appointment
 ORDER BY appointment_id, updated_at, appointment_status_id LIMIT 50
 """
+
+_CATEGORIES = ["specialty_id", "coverage_id", "booking_channel_id", "appointment_status_id", "age_band", "sex"]
+_MEASURES = ["lead_days", "hour", "revenue"]
+
+COMPARE_GROUPS_SQL = WITH + """,
+rev AS (SELECT appointment_id, sum(line_amount) FILTER (WHERE billing_status_id <> 3)::DOUBLE AS revenue FROM lines GROUP BY ALL),
+r AS (SELECT a.*, p.age_band, p.sex, greatest(date_diff('day', booking_date, appointment_date), 0) AS lead_days,
+             hour(appointment_start) AS hour, coalesce(rev.revenue, 0) AS revenue
+      FROM appts a LEFT JOIN dim_patient p USING (patient_id) LEFT JOIN rev USING (appointment_id)),
+g AS (""" + _union([f"""
+SELECT '{c}' AS category, '{m}' AS measure, {c}::VARCHAR AS grp, count(*) AS n, avg({m}) AS mean FROM r
+WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) >= 10""" for c in _CATEGORIES for m in _MEASURES]) + """),
+k AS (SELECT *, row_number() OVER (PARTITION BY category, measure ORDER BY n DESC, grp) AS pos FROM g)
+SELECT a.category, a.measure, a.grp AS group_a, a.n AS rows_a, a.mean AS mean_a, b.grp AS group_b, b.n AS rows_b,
+       b.mean AS mean_b, a.mean - b.mean AS difference
+FROM k a JOIN k b ON a.category = b.category AND a.measure = b.measure AND a.pos = 1 AND b.pos = 2
+"""

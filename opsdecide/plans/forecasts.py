@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from opsdecide.functions.columns import VOID
 from opsdecide.operators import forecast as fc
 from opsdecide.plans.context import MartInputs
 from opsdecide.session import materialize, shared_dir
@@ -24,6 +26,14 @@ def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return _series(spark, data_dir)
 
 
+def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean billed amount per specialty and day; days without billing take the last known one, leading days the first."""
+    m = MartInputs(spark, data_dir)
+    lines = (m.lines.filter(F.col("billing_status_id") != VOID).select("appointment_id", "billing_date", "line_amount")
+             .join(m.current(*KEYS).select("appointment_id", *KEYS), "appointment_id"))
+    return fc.fill_missing(fc.daily_means(lines, "line_amount", "billing_date", KEYS), KEYS).select(*KEYS, "ds", "y", "filled")
+
+
 def forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-value forecast of each specialty's series for 14 days."""
     return fc.forecast_naive(_series(spark, data_dir), KEYS, 14)

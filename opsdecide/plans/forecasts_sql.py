@@ -87,7 +87,7 @@ scale AS (
 mase AS (SELECT b.specialty_id, model, ord, avg(abs(predicted - actual)) / sc AS mase
          FROM bt b JOIN scale USING (specialty_id) GROUP BY b.specialty_id, model, ord, sc),
 choice AS (SELECT specialty_id, model, mase,
-                  row_number() OVER (PARTITION BY specialty_id ORDER BY mase, ord) AS rk FROM mase)
+                  row_number() OVER (PARTITION BY specialty_id ORDER BY round(mase, 9), ord) AS rk FROM mase)
 """
 
 SELECT_FORECASTER_SQL = _CANDIDATES + "SELECT specialty_id, model, mase FROM choice WHERE rk = 1"
@@ -122,3 +122,51 @@ SELECT z.specialty_id, wh.horizon::INTEGER AS worst_horizon, ww.wd::INTEGER AS w
             ELSE 'level_shift' END AS cause
 FROM z JOIN wh USING (specialty_id) JOIN ww USING (specialty_id)
 """
+
+# The same choice of forecaster, from appointments before the first delivered score.
+_PAST = _CANDIDATES.replace("FROM appts GROUP BY ALL", "FROM appts WHERE appointment_date < DATE '2025-07-01' GROUP BY ALL")
+
+DEMAND_PRESSURE_SQL = _PAST + """,
+last AS (SELECT specialty_id, max(ds) AS last_ds, max(n) AS n FROM indexed GROUP BY ALL),
+until AS (SELECT max(appointment_date) AS d FROM appts WHERE appointment_id IN (SELECT appointment_id FROM appointment_scores)),
+fc AS (
+  SELECT c.specialty_id, (l.last_ds + INTERVAL (s) DAY)::DATE AS ds,
+         CASE c.model
+           WHEN 'naive' THEN (SELECT y FROM indexed z WHERE z.specialty_id = c.specialty_id AND z.i = l.n)
+           WHEN 'seasonal_naive' THEN (SELECT y FROM indexed z WHERE z.specialty_id = c.specialty_id
+                                       AND z.i = l.n - 7 + ((s - 1) % 7) + 1)
+           ELSE (SELECT avg(y) FROM indexed z WHERE z.specialty_id = c.specialty_id AND z.i > l.n - 7) END AS demand
+  FROM choice c JOIN last l USING (specialty_id), range(1, 2000) r(s), until
+  WHERE c.rk = 1 AND l.last_ds + INTERVAL (s) DAY <= until.d),
+cap AS (SELECT specialty_id, greatest(avg(demand), 1) AS capacity FROM fc GROUP BY ALL),
+forest AS (SELECT appointment_id, least(greatest(coalesce(p_no_show, 0), 0), 1) AS risk
+           FROM (SELECT *, row_number() OVER (PARTITION BY appointment_id
+                                              ORDER BY scored_at DESC, p_no_show DESC NULLS LAST) AS pos
+                 FROM appointment_scores WHERE model = 'forest') WHERE pos = 1),
+r AS (SELECT f.*, a.appointment_date, a.specialty_id, fc.demand, CASE WHEN fc.demand IS NOT NULL THEN capacity END AS capacity,
+             coalesce(least(greatest(fc.demand / capacity, 0.5), 2.0), 1.0) AS pressure
+      FROM forest f LEFT JOIN appts a USING (appointment_id) LEFT JOIN cap USING (specialty_id)
+      LEFT JOIN fc ON fc.specialty_id = a.specialty_id AND fc.ds = a.appointment_date),
+cat AS (SELECT * FROM (VALUES ('reminder', 0.35, 0.20, 0.75, 280.0), ('confirmation', 0.55, 0.30, 0.60, 480.0),
+                              ('overbooking', 0.60, 0.12, 0.95, 100.0), ('waitlist', 0.40, 0.18, 0.85, 150.0))
+        t(key, min_risk, eff, uptake, cost)),
+act AS (SELECT * FROM (SELECT r.*, cat.*, row_number() OVER (
+          PARTITION BY appointment_id ORDER BY min_risk > risk, CASE WHEN min_risk <= risk THEN cost / 10000 - eff * uptake
+                                                                     ELSE min_risk - risk END, key) AS pos FROM r, cat) WHERE pos = 1),
+s AS (SELECT *, (risk * eff * uptake * least(1.25, 0.85 + 0.25 * pressure) + CASE WHEN key = 'overbooking' THEN 0.05 ELSE 0 END)
+                * 12500 - cost * uptake AS net FROM act)
+SELECT appointment_id, appointment_date, specialty_id, demand, capacity, pressure,
+       (0.6 * risk + 0.2 * pressure) * greatest(net, 0) AS priority FROM s
+"""
+
+FILL_MISSING_SQL = WITH + """,
+l AS (SELECT a.specialty_id, billing_date AS ds, line_amount::DOUBLE AS amount
+      FROM lines JOIN appts a USING (appointment_id) WHERE billing_status_id <> 3),
+days AS (SELECT s.specialty_id, d::DATE AS ds FROM (SELECT DISTINCT specialty_id FROM l) s,
+                generate_series((SELECT min(ds) FROM l), (SELECT max(ds) FROM l), INTERVAL 1 DAY) g(d)),
+m AS (SELECT specialty_id, ds, avg(amount) AS y FROM l GROUP BY ALL)
+SELECT specialty_id, ds, coalesce(m.y, (SELECT arg_max(y, ds) FROM m e WHERE e.specialty_id = days.specialty_id AND e.ds < days.ds),
+                                  (SELECT arg_min(y, ds) FROM m f WHERE f.specialty_id = days.specialty_id)) AS y,
+       m.y IS NULL AS filled
+FROM days LEFT JOIN m USING (specialty_id, ds)
+"""

@@ -20,9 +20,8 @@ from opsdecide.functions.ranking import top_k
 from opsdecide.operators import attributions as att
 from opsdecide.operators import evaluation as ev
 from opsdecide.operators import features as ft
-from opsdecide.operators import mart
+from opsdecide.operators import mart, monitor, uplift
 from opsdecide.operators import models as md
-from opsdecide.operators import uplift
 from opsdecide.plans.context import MartInputs
 from opsdecide.session import shared_dir
 
@@ -299,9 +298,17 @@ def uplift_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("selected", F.coalesce(F.col("family") == F.col("_sel"), F.lit(False))).drop("_sel"))
 
 
+def segment_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of the patient segments, fitted once on all rows, in every later date window against the first."""
+    out = shared_dir(spark, "segments")
+    patient_segmentation(spark, data_dir, out)
+    windows = monitor.assign_windows(MartInputs(spark, data_dir).eligible_with().select("appointment_id", "appointment_date"))
+    labelled = windows.join(spark.read.parquet(os.path.join(out, "labels")), "appointment_id")
+    return monitor.share_drift(labelled, "segment")
+
 
 def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette, inertia and cluster sizes for each k tried by the patient segmentation."""
     out = shared_dir(spark, "segments")
-    patient_segmentation(spark, data_dir, out).collect()
+    patient_segmentation(spark, data_dir, out)
     return spark.read.parquet(os.path.join(out, "choose_k")).orderBy("k")

@@ -33,10 +33,10 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _windowed(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = MartInputs(spark, data_dir)
-    rows = m.eligible.join(ft.calendar_features(m.appointments).select("appointment_id", *NUMERIC),
-                           "appointment_id", "inner")
-    return materialize(monitor.assign_windows(rows, "appointment_date", 3), "drift-windows")
+    rows = MartInputs(spark, data_dir).eligible_with("appointment_start", "booking_date", "booking_channel_id", "specialty_id")
+    calendar = ft.calendar_columns()
+    rows = rows.select("appointment_id", "appointment_date", "label", *CATEGORICAL, *[calendar[c].alias(c) for c in NUMERIC])
+    return materialize(monitor.assign_windows(materialize(rows, "drift-rows"), "appointment_date", 3), "drift-windows")
 
 
 def time_windows(spark: SparkSession, data_dir: str) -> DataFrame:

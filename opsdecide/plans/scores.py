@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from opsdecide.functions.columns import lead_days
 from opsdecide.operators import evaluation as ev
+from opsdecide.operators import forecast as fc
 from opsdecide.operators import kpi, mart, policy, uplift
 from opsdecide.plans.context import MartInputs
 from opsdecide.session import materialize, shared_dir
 
 
+SCORED_FROM = "2025-07-01"   # date of the first appointments that get delivered scores
+
+
 def _scored(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
     m = MartInputs(spark, data_dir)
     return ev.labelled_scores(m.raw.appointment_scores, m.current(*extra), extra)
@@ -206,6 +210,25 @@ def policy_frontiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.policy_frontiers(cells)
 
 
+def publish_policy_consensus(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the winner of every grid cell over monthly batches, the share of stable cells and the cells won per policy."""
+    months = MartInputs(spark, data_dir).current().select("appointment_id", F.trunc("appointment_date", "month").alias("month"))
+    frame = materialize(_frame(spark, data_dir).join(months, "appointment_id"), "monthly-decisions")
+    cells = policy.policy_consensus(policy.policy_sensitivity_grid(frame, by=["month"]), "month")
+    paths = {name: os.path.join(out_dir, name) for name in ("cells", "stable_share", "cells_won")}
+    cells.write.mode("overwrite").parquet(paths["cells"])
+    written = spark.read.parquet(paths["cells"])
+    written.agg(F.avg(F.col("stable").cast("int")).alias("stable_share")).write.mode("overwrite").parquet(
+        paths["stable_share"])
+    written.groupBy("winner").agg(F.count("*").alias("cells")).write.mode("overwrite").parquet(paths["cells_won"])
+    return paths
+
+
+def policy_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winner, agreement and mean regrets of every grid cell over the monthly score batches, as written."""
+    return spark.read.parquet(publish_policy_consensus(spark, data_dir, shared_dir(spark, "policy-consensus"))["cells"])
+
+
 def contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen policy and, for every scored appointment, the action, priority and reason (B 10, C 0.2), as written."""
     cfg = policy.PolicyConfig(benefit=10.0, cost=0.2, quality=0.8)
@@ -224,6 +247,29 @@ def intervention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["plan"]).select("appointment_id", "risk", "action", "runner_up", "slots", "net", "priority")
 
 
+def demand_pressure(spark: SparkSession, data_dir: str, start: str = SCORED_FROM) -> DataFrame:
+    """Intervention priority of every scored appointment, weighted by its day's forecast demand over capacity.
+
+    Demand before ``start`` is forecast per specialty up to the last scored appointment, with the baseline that wins
+    the series' backtest.  Days without a forecast count as normal.
+    """
+    m, keys = MartInputs(spark, data_dir), ["specialty_id"]
+    appts = m.current(*keys).select("appointment_id", "appointment_date", *keys)
+    series = materialize(fc.daily_series(appts.filter(F.col("appointment_date") < F.lit(start).cast("date")), keys=keys),
+                         "daily-series")
+    choice = materialize(fc.select_forecaster(series, keys)[0], "chosen-forecaster")
+    scores = m.raw.appointment_scores
+    until = appts.join(scores, "appointment_id", "left_semi").agg(F.max("appointment_date")).first()[0]
+    forecast = fc.forecast_with(series, keys, choice, F.datediff(F.lit(until).cast("date"), "_last"))
+    pressure = policy.demand_pressure(forecast, keys).withColumnRenamed("ds", "appointment_date")
+    rows = (ev.latest_scores(scores, ["forest"], require=()).select("appointment_id", F.col("p_no_show").alias("risk"))
+            .join(appts, "appointment_id", "left").join(pressure, [*keys, "appointment_date"], "left")
+            .withColumn("pressure", F.coalesce("pressure", F.lit(1.0))))
+    columns = ["appointment_date", *keys, "demand", "capacity", "pressure"]
+    plan = policy.recommend_interventions(rows, policy.catalog_frame(spark), None, F.col("pressure"), keep=columns)
+    return plan.select("appointment_id", *columns, "priority")
+
+
 def intervention_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per action of the intervention plan: count and mean risk, effect, uptake, revenue, cost."""
     s = ev.latest_scores(MartInputs(spark, data_dir).raw.appointment_scores, ["forest"], require=())

@@ -190,3 +190,32 @@ def test_gold_check_counts_missing_metrics_as_failures(spark):
 def test_gold_check_job_reports_rates(spark, sf001):
     rows = chat.gold_check(spark, sf001).collect()
     assert rows and all(0.0 <= r.pass_rate <= 1.0 and r.checks > 0 for r in rows)
+
+
+LINES = [' {"answer":"a","sql":null} \n', '{"answer":1,"sql":""}', '{}', '{"answer":{"x":1},"more":[1]}',
+         "", None, '"text"', '[{"answer":"a"}]', '{"answer":"a"', '{"answer":"a"} x', '{"answer":"a"}]', '{"answer":"a"}}',
+         '{"answer":"a"}{"answer":"b"}', '{"answer":"a"},{"answer":"b"}', '{"answer":"a"}] {"answer":"b"}', "{'answer':'a'}",
+         '{"answer":NaN}', '{"answer":"a",}', '```json\n{"answer":"a"}\n```']
+
+
+def test_log_lines_are_sound_or_skipped(spark):
+    log = spark.createDataFrame(list(enumerate(LINES)), "n int, line string")
+    found = answers.recent_records(log, "line", ["n"], "answer string, sql string")
+    assert [(r.n, r.answer, r.sql) for r in found.collect()] == [(0, "a", None), (1, "1", ""), (2, None, None), (3, '{"x":1}', None)]
+    assert [r.n for r in answers.recent_records(log, "line", [log.n.desc()], "answer string", k=2).collect()] == [3, 2]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_recent_interactions(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    kept = []
+    for r in spark.read.parquet(f"{path}/answer_samples.parquet").distinct().collect():
+        try:
+            entry = json.loads(r.raw_response or "")
+        except ValueError:
+            continue
+        if isinstance(entry, dict):
+            kept.append(((r.run_ts, r.sample_id, r.raw_response), (r.sample_id, r.run_ts, r.model_name, r["query"],
+                                                                   entry.get("answer"), entry.get("sql"))))
+    kept.sort(reverse=True)
+    assert [tuple(r) for r in chat.recent_interactions(spark, path).collect()] == [row for _, row in kept[:50]]

@@ -15,6 +15,7 @@ from tests.conftest import duck_views
 
 CASES = [
     ("profile_columns", explore.profile_columns, explore_sql.PROFILE_COLUMNS_SQL),
+    ("compare_groups", explore.compare_groups, explore_sql.COMPARE_GROUPS_SQL),
     ("null_report", explore.null_report, explore_sql.NULL_REPORT_SQL),
     ("top_values", explore.top_values, explore_sql.TOP_VALUES_SQL),
     ("iqr_outliers", explore.iqr_outliers, explore_sql.IQR_OUTLIERS_SQL),
@@ -93,3 +94,22 @@ def test_findings_flag_duplicates_and_constant_columns(spark):
     got = [(r["finding"], r["column"]) for r in findings.profile_findings(df).collect()]
     assert ("duplicate_rows", None) in got
     assert ("constant", "c") in got and ("constant", "n") in got
+
+
+def test_groups_are_compared_by_size_then_text(spark):
+    rows = [("b", "x", 1.0)] * 12 + [("a", "x", 3.0)] * 12 + [("c", "x", 9.0)] * 9 + [(" b", None, None)] * 20 + [(None, "y", 5.0)] * 30
+    df = spark.createDataFrame(rows, "k string, one string, m double")
+    out = pf.compare_groups(df, ["k", "one"], ["m"]).collect()
+    assert sorted(map(tuple, out)) == [("k", "m", " b", 20, None, "a", 12, 3.0, None),
+                                       ("one", "m", "x", 33, 129 / 33, "y", 30, 5.0, 129 / 33 - 5.0)]
+
+
+@pytest.mark.parametrize("values", [[5.0] * 1000 + [7.0, 1.0], [3.0], [2.0, 2.0, 1.0, 9.0, -0.0, 0.0], [float(i % 97) for i in range(3000)]])
+def test_quantiles_of_repeated_values(spark, values):
+    import numpy as np
+
+    from opsdecide.functions.ranking import exact_quantiles
+    df = spark.createDataFrame([(g, v) for g in ("a", None) for v in [*values, None, float("nan")]], "g string, v double")
+    qs = [0.0, 0.1, 1 / 3, 0.5, 0.9, 1.0]
+    out = {(r.g, r.q): r.quantile for r in exact_quantiles(df, ["g"], "v", qs).collect()}
+    assert out == pytest.approx({(g, q): float(np.quantile(values, q)) for g in ("a", None) for q in qs})

@@ -112,3 +112,15 @@ def test_tree_attributions_sum_to_the_forest_probability(spark, sf0001):
     j = sums.join(probs, "appointment_id")
     assert j.count() == rows.count()
     assert j.filter((F.abs(F.col("s") - F.col("p")) > 1e-9) | (F.abs(F.col("pred") - F.col("p")) > 1e-9)).count() == 0
+
+
+def test_segments_keep_their_numbers_over_the_windows(spark, sf0001):
+    rows = modelling.segment_share_drift(spark, sf0001).collect()
+    by_window = {w: [r for r in rows if r.window == w] for w in {r.window for r in rows}}
+    assert set(by_window) == {1, 2}
+    base = {r.segment: r.baseline_share for r in by_window[1]}
+    assert 2 <= len(base) <= 5 and sum(base.values()) == pytest.approx(1)
+    for part in by_window.values():
+        assert {r.segment: r.baseline_share for r in part} == base
+        assert sum(r.share for r in part) == pytest.approx(1)
+        assert all(r.total_shift == pytest.approx(sum(abs(x.change) for x in part)) for r in part)

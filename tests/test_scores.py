@@ -57,3 +57,39 @@ def test_policy_frontiers_match_a_scan_of_the_grid(spark, sf001):
                 expected.add((axis, *fixed, values[pos - 1], k[i], winner[prev], w))
     got = {tuple(r) for r in policy.policy_frontiers(spark.createDataFrame(cells)).collect()}
     assert got == expected
+
+
+def test_consensus_counts_ties_for_the_earliest_batch(spark):
+    """Winners and regrets of one cell over four batches, made up for the test."""
+    from opsdecide.operators import policy
+    grid = spark.createDataFrame(
+        [(m, c, 5.0, 0.2, 0.0, w, *regrets) for m, c, w, regrets in [
+            (1, 10, "uplift", (4.0, 2.0, 0.0, 1.0)), (2, 10, "risk", (2.0, 0.0, 2.0, 1.0)), (3, 10, "risk", (2.0, 0.0, 2.0, 3.0)),
+            (4, 10, "uplift", (0.0, 2.0, 0.0, 3.0)), (1, 30, "none", (0.0,) * 4), (2, 30, "none", (0.0,) * 4)]],
+        "month int, capacity int, benefit double, cost double, quality double, winner string, regret_none double,"
+        " regret_risk double, regret_uplift double, regret_net_value double")
+    rows = {r.capacity: tuple(r)[4:] for r in policy.policy_consensus(grid, "month").collect()}
+    assert rows == {10: (4, "uplift", 0.5, False, 2.0, 1.0, 1.0, 2.0), 30: (2, "none", 1.0, True, 0.0, 0.0, 0.0, 0.0)}
+
+
+def test_consensus_over_the_grids_of_single_months(spark, sf001):
+    from collections import Counter
+
+    from opsdecide.operators import policy
+    frame = scores.decision_frame(spark, sf001)
+    months = {r.appointment_id: r.appointment_date.replace(day=1)
+              for r in scores.MartInputs(spark, sf001).current().collect()}
+    rows = frame.collect()
+    wins = {}
+    for month in sorted({months[r.appointment_id] for r in rows if r.appointment_id in months}):
+        batch = spark.createDataFrame([r for r in rows if months.get(r.appointment_id) == month], frame.schema)
+        for c in policy.policy_sensitivity_grid(batch).collect():
+            wins.setdefault(tuple(c)[:4], []).append(c)
+    out = scores.policy_consensus(spark, sf001).collect()
+    assert len(out) == len(wins) == 240
+    for r in out:
+        cells = wins[tuple(r)[:4]]
+        votes = Counter(c.winner for c in cells)
+        assert r.winner == max(votes, key=votes.get)   # of equals, the first one seen
+        assert (r.batches, r.agreement, r.stable) == (len(cells), votes[r.winner] / len(cells), len(votes) == 1)
+        assert r.regret_risk == pytest.approx(sum(c.regret_risk for c in cells) / len(cells), abs=1e-9)
