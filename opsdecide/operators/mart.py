@@ -35,15 +35,24 @@ BILLING_COLUMNS = [
 ]
 
 
-def latest_version(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+# Equally new versions of a row are told apart by these columns, in this order.
+APPOINTMENT_TIES = [
+    "appointment_date", "specialty_id", "booking_channel_id", "patient_id", "provider_id", "coverage_id",
+    "appointment_start", "booking_date", "extra_reminder", "reminder_sent", "cancellation_reason_id",
+    "cancellation_ts", "booking_ts",
+]
+BILLING_TIES = ["appointment_id", "billing_date", "billing_status_id", "currency"]
+
+
+def latest_version(df: DataFrame, key: Sequence[str], order: Sequence[Column],
+                   ties: Sequence[str] | None = None) -> DataFrame:
     """Keep, per key, the first row in ``order`` (newest first).
 
-    Versions that tie on ``order`` are told apart by every remaining column,
-    descending with NULLs last (the more complete version wins), so the choice
-    is the same on every run and partitioning.
+    Versions that tie on ``order`` are told apart by ``ties``, by default every
+    other column, descending with NULLs last (the more complete version wins),
+    so the choice is the same on every run and partitioning.
     """
-    ordered = {c for c in key}
-    rest = [F.col(c).desc_nulls_last() for c in df.columns if c not in ordered]
+    rest = [F.col(c).desc_nulls_last() for c in (df.columns if ties is None else ties) if c not in key]
     w = Window.partitionBy(*key).orderBy(*order, *rest)
     return df.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1).drop("_v")
 
@@ -57,29 +66,38 @@ def clean_appointments(raw: DataFrame) -> DataFrame:
                       .alias("appointment_month"))
 
 
-VERSION_COLUMNS = {"appointment_id", "appointment_status_id", "appointment_date", "updated_at"}
+def newest_appointments(cleaned: DataFrame) -> DataFrame:
+    """One row per appointment_id: latest updated_at, then higher status id."""
+    return latest_version(cleaned, ["appointment_id"], [F.desc("updated_at"), F.desc("appointment_status_id")],
+                          [c for c in APPOINTMENT_TIES if c in cleaned.columns])
 
 
 def current_appointments(raw: DataFrame, columns: Sequence[str] = APPOINTMENT_COLUMNS) -> DataFrame:
-    """One cleaned row per appointment_id: latest updated_at, then higher status id.
+    """The newest version of every appointment, cleaned.
 
-    Only ``columns`` and those that tell versions apart are read and shuffled.
-    Rows with NULL or orphan references are kept; the views decide what to drop.
+    Of the columns that tell versions apart, those up to the last one in
+    ``columns`` are read and shuffled: so reports on different columns see the
+    same version.  Rows with NULL or orphan references are kept; the views
+    decide what to drop.
     """
-    newest = latest_version(
-        raw.select(*[c for c in APPOINTMENT_COLUMNS if c in VERSION_COLUMNS.union(columns)]), ["appointment_id"],
-        [F.col("updated_at").desc(), F.col("appointment_status_id").desc()],
-    )
-    return clean_appointments(newest)
+    last = max([APPOINTMENT_TIES.index(c) for c in columns if c in APPOINTMENT_TIES], default=0)
+    read = ["appointment_id", "appointment_status_id", "updated_at", *APPOINTMENT_TIES[:last + 1]]
+    return newest_appointments(clean_appointments(raw.select(*read)))
 
 
-def current_billing_lines(raw: DataFrame) -> DataFrame:
+def newest_lines(lines: DataFrame) -> DataFrame:
     """One row per billing_line_id: latest updated_at, then larger amount."""
-    newest = latest_version(
-        raw.select(*BILLING_COLUMNS), ["billing_line_id"],
-        [F.col("updated_at").desc(), F.col("line_amount").desc()],
-    )
-    return newest.withColumn("billing_month", month_start("billing_date"))
+    return latest_version(lines, ["billing_line_id"], [F.desc("updated_at"), F.desc("line_amount")], BILLING_TIES)
+
+
+def billing_lines(raw: DataFrame) -> DataFrame:
+    """Billing lines with the month partition key."""
+    return raw.select(*BILLING_COLUMNS, month_start("billing_date").alias("billing_month"))
+
+
+def current_billing_lines(raw: DataFrame) -> DataFrame:
+    """The newest version of every billing line."""
+    return newest_lines(billing_lines(raw))
 
 
 def code_table(df: DataFrame) -> DataFrame:

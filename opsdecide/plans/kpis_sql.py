@@ -7,18 +7,7 @@ results with the Spark jobs.
 
 # Current appointment and billing-line versions, cleaned as the mart cleans them.
 CURRENT_CTES = """
-appt_ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY appointment_id
-    ORDER BY updated_at DESC, appointment_status_id DESC, patient_id DESC NULLS LAST,
-             provider_id DESC NULLS LAST, specialty_id DESC NULLS LAST, coverage_id DESC NULLS LAST,
-             appointment_status_id DESC NULLS LAST, booking_channel_id DESC NULLS LAST,
-             appointment_date DESC NULLS LAST, appointment_start DESC NULLS LAST, booking_date DESC NULLS LAST,
-             booking_ts DESC NULLS LAST, cancellation_ts DESC NULLS LAST, cancellation_reason_id DESC NULLS LAST,
-             reminder_sent DESC NULLS LAST, extra_reminder DESC NULLS LAST, updated_at DESC NULLS LAST) AS rn
-  FROM fact_appointment
-),
-appts AS (
+appt_clean AS (
   SELECT appointment_id, patient_id, provider_id, specialty_id, coverage_id, appointment_status_id,
          booking_channel_id, appointment_date, appointment_start, booking_date, booking_ts,
          try_strptime(replace(trim(cancellation_ts), 'T', ' '), '%Y-%m-%d %H:%M:%S') AS cancellation_ts,
@@ -26,14 +15,22 @@ appts AS (
               THEN CAST(trim(cancellation_reason_id) AS INTEGER) END AS cancellation_reason_id,
          reminder_sent, extra_reminder, updated_at,
          date_trunc('month', appointment_date)::DATE AS appointment_month
-  FROM appt_ranked WHERE rn = 1
+  FROM fact_appointment
+),
+appts AS (
+  SELECT * FROM appt_clean QUALIFY row_number() OVER (
+    PARTITION BY appointment_id
+    ORDER BY updated_at DESC, appointment_status_id DESC, appointment_date DESC NULLS LAST,
+             specialty_id DESC NULLS LAST, booking_channel_id DESC NULLS LAST, patient_id DESC NULLS LAST,
+             provider_id DESC NULLS LAST, coverage_id DESC NULLS LAST, appointment_start DESC NULLS LAST,
+             booking_date DESC NULLS LAST, extra_reminder DESC NULLS LAST, reminder_sent DESC NULLS LAST,
+             cancellation_reason_id DESC NULLS LAST, cancellation_ts DESC NULLS LAST, booking_ts DESC NULLS LAST) = 1
 ),
 line_ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY billing_line_id
     ORDER BY updated_at DESC, line_amount DESC, appointment_id DESC NULLS LAST, billing_date DESC NULLS LAST,
-             line_amount DESC NULLS LAST, billing_status_id DESC NULLS LAST, currency DESC NULLS LAST,
-             updated_at DESC NULLS LAST) AS rn
+             billing_status_id DESC NULLS LAST, currency DESC NULLS LAST) AS rn
   FROM fact_billing_line
 ),
 lines AS (

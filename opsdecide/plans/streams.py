@@ -8,7 +8,6 @@ folder under the session's checkpoint directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from opsdecide.session import shared_dir
 from opsdecide.sources.raw import table_path
@@ -17,15 +16,13 @@ from opsdecide.streaming import incremental
 
 def appointment_stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily appointment KPIs maintained from the appointment feed, corrections applied."""
-    out = shared_dir(spark, "stream-kpis")
-    path = incremental.run_daily_kpis_stream(spark, table_path(data_dir, "fact_appointment"), out)
-    return spark.read.parquet(path).drop("appointment_month")
+    tables = incremental.run_daily_kpis_stream(spark, table_path(data_dir, "fact_appointment"),
+                                               shared_dir(spark, "stream-kpis"))
+    return tables.rows("daily_kpis").drop("appointment_month")
 
 
 def billing_gap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attended appointments still without a billing line, maintained from both feeds."""
-    out = shared_dir(spark, "stream-gap")
-    path = incremental.run_billing_gap_stream(spark, table_path(data_dir, "fact_appointment"),
-                                              table_path(data_dir, "fact_billing_line"), out)
-    return (spark.read.parquet(path).filter(F.col("flagged"))
-            .select("appointment_id", "appointment_date", "provider_id", "specialty_id"))
+    tables = incremental.run_billing_gap_stream(spark, table_path(data_dir, "fact_appointment"),
+                                                table_path(data_dir, "fact_billing_line"), shared_dir(spark, "stream-gap"))
+    return tables.rows("billing_gap").drop("appointment_month")

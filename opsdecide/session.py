@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -40,8 +41,18 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return spark
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in shared storage where a job always leaves what it makes of the tables in ``data_dir``."""
+    return os.path.join(_storage(spark), f"{job}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}")
+
+
 def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+    """A fresh folder under the cluster's shared checkpoint directory."""
+    return os.path.join(_storage(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def _storage(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint directory.
 
     Jobs that must cut lineage or keep state write below
     ``spark.checkpoint.dir``, which a cluster points at shared storage.  The
@@ -54,7 +65,7 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
         base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="opsdecide-"))
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return base
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:

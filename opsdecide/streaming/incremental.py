@@ -2,65 +2,35 @@
 
 The feeds are the raw extract folders read as file streams.  Corrections
 arrive as later versions of a key, possibly weeks later, so each micro-batch
-is merged into a published state table that keeps the newest version per key
-(``sources.publish.merge_latest``), and the derived view is recomputed only
-for the months the batch touched.  Both steps are idempotent: a micro-batch
-replayed after a failure leaves the same tables, and the stream's checkpoint
-records which input files are done, so a restart neither loses nor repeats
-rows.
+is merged into a table of current versions (``sources.publish.merge_latest``),
+and the derived view is computed anew only for the months the batch touched.
+
+All tables of a job change at once (``sources.versions``), and merging a batch
+twice changes nothing.  So a micro-batch stopped anywhere is simply run again;
+the stream's checkpoint records which input files are done.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsdecide.functions.columns import ATTENDED
 from opsdecide.operators import kpi, mart
-from opsdecide.sources import publish
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition: str) -> None:
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
-
-
-def merge_appointments(spark: SparkSession, batch: DataFrame, state: str) -> DataFrame:
-    """Merge raw appointment rows into the current-version state table; returns the touched months."""
-    cleaned = mart.clean_appointments(batch)
-    if not _exists(spark, state):
-        mart.latest_version(cleaned, ["appointment_id"], publish.appointment_order()).write.mode(
-            "overwrite").partitionBy("appointment_month").parquet(state)
-        return cleaned.select("appointment_month").distinct()
-    before = spark.read.parquet(state).join(cleaned.select("appointment_id").distinct(), "appointment_id",
-                                            "left_semi").select("appointment_month")
-    touched = cleaned.select("appointment_month").union(before).distinct()
-    touched = spark.createDataFrame(touched.collect(), touched.schema)
-    publish.merge_latest(spark, state, cleaned, "appointment_id", "appointment_month", publish.appointment_order)
-    return touched
-
-
-def _file_stream(spark: SparkSession, path: str, files_per_trigger: int) -> DataFrame:
+from opsdecide.sources.publish import merge_latest
+from opsdecide.sources.versions import TableSet
+
+APPOINTMENTS, BILLED = "current_appointments", "billed_appointments"
+FILES_PER_BATCH = 1000
+
+
+def _file_stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """A Parquet feed as a stream: a folder of files, or a single file watched in its folder."""
     batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", files_per_batch)
     files = batch.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/")):
         folder, name = os.path.split(path.rstrip("/"))
@@ -68,100 +38,69 @@ def _file_stream(spark: SparkSession, path: str, files_per_trigger: int) -> Data
     return reader.parquet(path)
 
 
-def run_daily_kpis_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1) -> str:
-    """Process every file now in ``source`` and keep ``out_dir/daily_kpis`` current.
+def _run(feed: DataFrame, apply: Callable[[DataFrame], None], out_dir: str, name: str) -> None:
+    """Apply ``apply`` to every micro-batch of the files now in ``feed`` that earlier runs have not done."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            apply(batch)
+        finally:
+            batch.unpersist()
+
+    (feed.writeStream.foreachBatch(each).option("checkpointLocation", os.path.join(out_dir, "_checkpoint", name))
+     .trigger(availableNow=True).start().awaitTermination())
+
 
-    State (current appointments) and the KPI table live in ``out_dir``; the
-    stream's checkpoint in ``out_dir/_checkpoint``.  Returns the KPI path.
-    """
-    state = os.path.join(out_dir, "current_appointments")
-    kpis = os.path.join(out_dir, "daily_kpis")
+def run_daily_kpis_stream(spark: SparkSession, source: str, out_dir: str,
+                          files_per_batch: int = FILES_PER_BATCH) -> TableSet:
+    """Process every new file in ``source`` and keep the table ``daily_kpis`` in ``out_dir`` current."""
+    tables = TableSet(spark, out_dir)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        touched = merge_appointments(spark, batch, state)
-        current = spark.read.parquet(state).join(F.broadcast(touched), "appointment_month", "left_semi")
-        daily = kpi.daily_kpis(current).withColumn("appointment_month", F.trunc("appointment_date", "month"))
-        _overwrite_partitions(spark, daily, kpis, "appointment_month")
+    def apply(batch: DataFrame) -> None:
+        new, months = merge_latest(tables, APPOINTMENTS, mart.clean_appointments(batch), "appointment_id",
+                                   "appointment_month", mart.newest_appointments)
+        daily = kpi.daily_kpis(tables.rows(APPOINTMENTS, new)).withColumn(
+            "appointment_month", F.trunc("appointment_date", "month"))
+        kpis = tables.write("daily_kpis", daily, "appointment_month")
+        tables.commit(**{APPOINTMENTS: tables.replace(APPOINTMENTS, new, months),
+                         "daily_kpis": tables.replace("daily_kpis", kpis, months)})
 
-    query = (_file_stream(spark, source, files_per_trigger).writeStream.foreachBatch(apply)
-             .option("checkpointLocation", os.path.join(out_dir, "_checkpoint", "daily_kpis"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return kpis
+    _run(_file_stream(spark, source, files_per_batch), apply, out_dir, "daily_kpis")
+    return tables
 
 
 def run_billing_gap_stream(spark: SparkSession, appointments: str, lines: str, out_dir: str,
-                           files_per_trigger: int = 1) -> str:
-    """Keep ``out_dir/billing_gap``: every current appointment of the touched months, with
-    ``flagged`` true for an attended appointment without any billing line.
+                           files_per_batch: int = FILES_PER_BATCH) -> TableSet:
+    """Keep the table ``billing_gap`` in ``out_dir`` current: attended appointments without any billing line.
 
     Appointments and billing lines arrive as two streams, merged into one
-    feed tagged by kind.  Billed appointment ids are kept as a state table
-    bucketed by a hash of the id; a flag clears as soon as a line arrives.
+    feed.  The ids of billed appointments are kept by month of billing; an
+    appointment leaves the gap as soon as a line arrives, and a line that
+    comes before its appointment is remembered.
     """
-    state = os.path.join(out_dir, "current_appointments")
-    billed = os.path.join(out_dir, "billed_ids")
-    gap = os.path.join(out_dir, "billing_gap")
-    appt_cols = mart.APPOINTMENT_COLUMNS
-    a = _file_stream(spark, appointments, files_per_trigger).select(
-        F.lit("appointment").alias("kind"), F.to_json(F.struct(*appt_cols)).alias("payload"),
-        F.col("appointment_id"))
-    b = _file_stream(spark, lines, files_per_trigger).select(
-        F.lit("line").alias("kind"), F.lit(None).cast("string").alias("payload"), F.col("appointment_id"))
-    appt_schema = spark.read.parquet(appointments).select(*appt_cols).schema
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            new_appts = (batch.filter(F.col("kind") == "appointment")
-                         .select(F.from_json("payload", appt_schema).alias("r")).select("r.*"))
-            new_ids = (batch.filter((F.col("kind") == "line") & F.col("appointment_id").isNotNull())
-                       .select("appointment_id").distinct()
-                       .withColumn("bucket", F.pmod(F.xxhash64("appointment_id"), F.lit(64))))
-            months = spark.createDataFrame([], "appointment_month date")
-            if not new_appts.isEmpty():
-                months = merge_appointments(spark, new_appts, state)
-            if not new_ids.isEmpty():
-                if _exists(spark, billed):
-                    old = spark.read.parquet(billed).join(F.broadcast(new_ids.select("bucket").distinct()),
-                                                          "bucket", "left_semi")
-                    ids = old.unionByName(new_ids).distinct()
-                else:
-                    ids = new_ids
-                staged = os.path.join(out_dir, "_staging", f"billed-{batch_id}-{uuid.uuid4().hex[:12]}")
-                ids.write.mode("overwrite").parquet(staged)
-                _overwrite_partitions(spark, spark.read.parquet(staged), billed, "bucket")
-                if _exists(spark, state):
-                    cleared = (spark.read.parquet(state).join(new_ids, "appointment_id", "left_semi")
-                               .select("appointment_month"))
-                    months = months.union(cleared).distinct()
-            months = spark.createDataFrame(months.distinct().collect(), "appointment_month date")
-            if months.isEmpty() or not _exists(spark, state):
-                return
-            current = spark.read.parquet(state).join(F.broadcast(months), "appointment_month", "left_semi")
-            if _exists(spark, billed):
-                ids = spark.read.parquet(billed).select("appointment_id", F.lit(True).alias("_billed"))
-                current = current.join(ids, "appointment_id", "left")
-            else:
-                current = current.withColumn("_billed", F.lit(None).cast("boolean"))
-            flagged = (F.col("appointment_status_id") == ATTENDED) & F.col("_billed").isNull()
-            rows = current.select("appointment_id", "appointment_date", "provider_id", "specialty_id",
-                                  flagged.alias("flagged"), "appointment_month")
-            # One unflagged marker row per touched month, so that a month whose
-            # appointments all moved away is still rewritten.
-            markers = months.select(F.lit(None).cast("string").alias("appointment_id"),
-                                    F.lit(None).cast("date").alias("appointment_date"),
-                                    F.lit(None).cast("bigint").alias("provider_id"),
-                                    F.lit(None).cast("int").alias("specialty_id"),
-                                    F.lit(False).alias("flagged"), "appointment_month")
-            _overwrite_partitions(spark, rows.unionByName(markers), gap, "appointment_month")
-        finally:
-            batch.unpersist()
-
-    query = (a.unionByName(b).writeStream.foreachBatch(apply)
-             .option("checkpointLocation", os.path.join(out_dir, "_checkpoint", "billing_gap"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return gap
+    tables = TableSet(spark, out_dir)
+    raw = _file_stream(spark, appointments, files_per_batch).select(F.struct(*mart.APPOINTMENT_COLUMNS).alias("visit"))
+    month = F.trunc("billing_date", "month").alias("billing_month")
+    billed = _file_stream(spark, lines, files_per_batch).select(F.struct("appointment_id", month).alias("billed"))
+
+    def apply(batch: DataFrame) -> None:
+        visits = mart.clean_appointments(batch.where("visit is not null").select("visit.*"))
+        ids = batch.where("billed.appointment_id is not null").select("billed.*")
+        new, months = merge_latest(tables, APPOINTMENTS, visits, "appointment_id", "appointment_month",
+                                   mart.newest_appointments)
+        current = tables.replace(APPOINTMENTS, new, months)
+        new_ids, billing_months = merge_latest(
+            tables, BILLED, ids, "appointment_id", "billing_month",
+            lambda rows: mart.latest_version(rows, ["appointment_id"], [F.desc("billing_month")]))
+        every_id = tables.replace(BILLED, new_ids, billing_months)
+
+        cleared = tables.rows(APPOINTMENTS, current).join(ids.select("appointment_id").distinct(), "appointment_id", "left_semi")
+        months |= tables.places(APPOINTMENTS, current, "appointment_month", cleared)
+        gap = (tables.rows(APPOINTMENTS, current.at(months)).where(F.col("appointment_status_id") == ATTENDED)
+               .join(tables.rows(BILLED, every_id), "appointment_id", "left_anti")
+               .select("appointment_id", "appointment_date", "provider_id", "specialty_id", "appointment_month"))
+        flags = tables.write("billing_gap", gap, "appointment_month")
+        tables.commit(**{APPOINTMENTS: current, BILLED: every_id, "billing_gap": tables.replace("billing_gap", flags, months)})
+
+    _run(raw.unionByName(billed, allowMissingColumns=True), apply, out_dir, "billing_gap")
+    return tables

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from opsdecide.functions.ranking import running_totals
 from opsdecide.operators import forecast, profile, text
 from opsdecide.operators.evaluation import latest_scores
-from opsdecide.session import shared_dir
-from opsdecide.sources import publish
 from opsdecide.sources.delimited import read_delimited
 
 
@@ -21,17 +19,6 @@ def test_accent_far_down_a_latin1_file(spark, tmp_path):
     assert read_delimited(spark, str(path)).where("id = 2").first()["name"] == "José"
 
 
-def test_merge_empties_a_month(spark):
-    columns = "k string, updated_at timestamp, month date"
-    old = [("a", dt.datetime(2025, 1, 1), dt.date(2025, 1, 1)), ("b", dt.datetime(2025, 1, 1), dt.date(2025, 3, 1))]
-    path = shared_dir(spark, "merge-test")
-    spark.createDataFrame(old, columns).write.partitionBy("month").parquet(path)
-    batch = spark.createDataFrame([("a", dt.datetime(2025, 1, 2), dt.date(2025, 2, 1))], columns)
-    for _ in range(2):
-        merged = publish.merge_latest(spark, path, batch, "k", "month", lambda: [F.col("updated_at").desc()])
-        assert sorted((r.k, r.month.month) for r in merged.collect()) == [("a", 2), ("b", 3)]
-
-
 def test_no_fold_for_a_short_series(spark):
     days = spark.createDataFrame([(1, dt.date(2025, 1, 1) + dt.timedelta(i), float(i % 7)) for i in range(30)],
                                  "s int, ds date, y double")

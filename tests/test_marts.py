@@ -41,17 +41,17 @@ def test_upsert_in_any_split_and_order_equals_full_build(spark, odd, cut):
                                      publish.BILLING: mart.current_billing_lines(lines.filter(first))}, out)
         merged = publish.upsert_mart(spark, out, raw.filter(second), lines.filter(second))
         cols = mart.APPOINTMENT_COLUMNS + ["appointment_month"]
-        assert_same(spark_rows(merged[publish.APPOINTMENTS].select(*cols)), spark_rows(full.select(*cols)))
-        assert_same(spark_rows(merged[publish.BILLING].drop("billing_month")),
+        assert_same(spark_rows(merged.rows(publish.APPOINTMENTS).select(*cols)), spark_rows(full.select(*cols)))
+        assert_same(spark_rows(merged.rows(publish.BILLING).drop("billing_month")),
                     spark_rows(mart.current_billing_lines(lines).drop("billing_month")))
         again = publish.upsert_mart(spark, out, raw.filter(second), lines.filter(second))
-        assert_same(spark_rows(again[publish.APPOINTMENTS].select(*cols)), spark_rows(full.select(*cols)))
+        assert_same(spark_rows(again.rows(publish.APPOINTMENTS).select(*cols)), spark_rows(full.select(*cols)))
 
 
 def test_build_registers_views_and_fails_on_missing_table(spark, sf0001):
     out = _fresh()
-    paths = marts.build_mart(spark, sf0001, out)
-    assert set(paths) >= {"fact_appointment", "fact_billing_line", "dim_patient"}
+    published = marts.build_mart(spark, sf0001, out)
+    assert set(published.tables) >= {"fact_appointment", "fact_billing_line", "dim_patient"}
     assert os.path.isdir(os.path.join(out, "fact_appointment"))
     for view in ["vw_appointment_base", "vw_daily_kpis", "vw_kpis_by_specialty", "vw_kpis_by_provider",
                  "vw_revenue_bridge"]:
@@ -63,10 +63,9 @@ def test_build_registers_views_and_fails_on_missing_table(spark, sf0001):
 def test_extracts_read_back_equal_to_views(spark, sf0001):
     views = marts.extracts(spark, sf0001)
     out = _fresh()
-    written = publish.write_extracts(views, out)
-    for name, path in written:
-        back = publish.read_extract(spark, path, views[name].schema)
-        assert_same(spark_rows(back), spark_rows(views[name]))
+    written = publish.write_extracts(spark, views, out)
+    for name, view in views.items():
+        assert_same(spark_rows(written.rows(name)), spark_rows(view))
 
 
 def test_read_delimited_sniffs_separator_and_encoding(spark):

@@ -6,10 +6,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from opsdecide.operators import kpi, mart
 from opsdecide.plans import streams, streams_sql
+from opsdecide.sources.versions import TableSet
 from opsdecide.streaming import incremental
 from tests.compare import assert_same, duck_rows, spark_rows
 from tests.conftest import duck_views
@@ -35,15 +37,34 @@ def test_restart_with_late_corrections_counts_each_appointment_once(spark, odd):
     raw.filter(~cut).coalesce(1).write.mode("append").parquet(feed)
     lines.filter(F.col("billing_date") >= "2024-01-01").coalesce(1).write.mode("append").parquet(line_feed)
     # A second start resumes from the checkpoint and sees only the new files.
-    kpis = incremental.run_daily_kpis_stream(spark, feed, out)
-    gap = incremental.run_billing_gap_stream(spark, feed, line_feed, out + "-gap")
+    kpis = incremental.run_daily_kpis_stream(spark, feed, out, files_per_batch=1)
+    gap = incremental.run_billing_gap_stream(spark, feed, line_feed, out + "-gap", files_per_batch=1)
     expected = kpi.daily_kpis(mart.current_appointments(raw))
-    assert_same(spark_rows(spark.read.parquet(kpis).drop("appointment_month")), spark_rows(expected))
+    assert_same(spark_rows(kpis.rows("daily_kpis").drop("appointment_month")), spark_rows(expected))
     billed = lines.select("appointment_id").distinct()
     gap_expected = (mart.current_appointments(raw).filter("appointment_status_id = 1")
                     .join(billed, "appointment_id", "left_anti")
                     .select("appointment_id", "appointment_date", "provider_id", "specialty_id"))
-    got = spark.read.parquet(gap).filter("flagged").select("appointment_id", "appointment_date", "provider_id",
-                                                           "specialty_id")
-    assert_same(spark_rows(got), spark_rows(gap_expected))
+    assert_same(spark_rows(gap.rows("billing_gap").drop("appointment_month")), spark_rows(gap_expected))
     assert os.path.isdir(os.path.join(out, "_checkpoint", "daily_kpis"))
+
+
+def test_a_batch_stopped_half_way_is_run_again(spark, odd, monkeypatch):
+    raw = spark.read.parquet(f"{odd}/fact_appointment.parquet")
+    feed, out = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("feed-", "stream-out-"))
+    cut = F.col("updated_at") < F.lit("2024-01-01").cast("timestamp_ntz")
+    raw.filter(cut).coalesce(1).write.mode("append").parquet(feed)
+    before = incremental.run_daily_kpis_stream(spark, feed, out).rows("daily_kpis").collect()
+    raw.filter(~cut).coalesce(1).write.mode("append").parquet(feed)
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TableSet, "commit", stop)
+        with pytest.raises(StreamingQueryException):
+            incremental.run_daily_kpis_stream(spark, feed, out)
+    assert sorted(TableSet(spark, out).rows("daily_kpis").collect()) == sorted(before)
+    kpis = incremental.run_daily_kpis_stream(spark, feed, out)
+    assert_same(spark_rows(kpis.rows("daily_kpis").drop("appointment_month")),
+                spark_rows(kpi.daily_kpis(mart.current_appointments(raw))))
