@@ -94,17 +94,25 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, qs: Sequenc
                     **kw) -> DataFrame:
     """Quantiles with linear interpolation between order statistics (NULLs ignored).
 
-    Returns (group..., q, quantile).  Position h = (n - 1)·q on the ascending
-    values; the quantile is v[floor h] + (h - floor h)·(v[ceil h] - v[floor h]).
-    Equal values are counted before they are ranked, so a value that fills
-    a third of a column is one row.
+    Returns (group..., q, quantile).  Equal values are counted before they are
+    ranked, so a value that fills a third of a column is one row.
+    """
+    counts = df.groupBy(*group, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    return counted_quantiles(counts, group, "_v", "_c", qs, **kw)
+
+
+def counted_quantiles(counts: DataFrame, group: Sequence[str], value: str, count: str, qs: Sequence[float],
+                      **kw) -> DataFrame:
+    """``exact_quantiles`` of a column whose values come once each, with their number of rows.
+
+    Position h = (n - 1)·q on the ascending values; the quantile is
+    v[floor h] + (h - floor h)·(v[ceil h] - v[floor h]).
     """
     group = list(group)
-    vals = df.select(*group, F.col(value).cast("double").alias("_v")).filter(
+    counts = counts.select(*group, F.col(value).cast("double").alias("_v"), F.col(count).alias("_c")).filter(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_totals(counts, group, [("_v", True)], ["_c"], **kw)
-    sizes = ranked.groupBy(*group).agg(F.sum("_c").alias("_n"))
+    sizes = counts.groupBy(*group).agg(F.sum("_c").alias("_n"))
     q_arr = F.array(*[F.lit(float(q)) for q in qs])
     pos = (sizes.select(*group, "_n", F.explode(q_arr).alias("q"))
            .withColumn("_h", (F.col("_n") - 1) * F.col("q")))

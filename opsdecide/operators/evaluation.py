@@ -21,17 +21,13 @@ from opsdecide.operators.mart import latest_version
 
 def latest_scores(scores: DataFrame, models: Sequence[str] | None = None,
                   require: Sequence[str] = ("p_no_show",)) -> DataFrame:
-    """Latest delivered score per (appointment_id, model) among rows with ``require`` present.
+    """Latest delivered score per (appointment_id, model), where it has all of ``require``.
 
-    Re-scored rows replace earlier ones: latest scored_at, then higher p_no_show.
+    Re-scored rows replace earlier ones, also if they lack a value: latest scored_at, then higher p_no_show.
     """
-    s = scores
-    if models:
-        s = s.filter(F.col("model").isin(list(models)))
-    for c in require:
-        s = s.filter(F.col(c).isNotNull())
-    return latest_version(s, ["appointment_id", "model"],
-                          [F.col("scored_at").desc(), F.col("p_no_show").desc()])
+    s = scores.filter(F.col("model").isin(list(models))) if models else scores
+    latest = latest_version(s, ["appointment_id", "model"], [F.col("scored_at").desc(), F.col("p_no_show").desc()])
+    return latest.dropna(subset=list(require)) if require else latest
 
 
 def labelled_scores(scores: DataFrame, appts: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

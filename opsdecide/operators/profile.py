@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opsdecide.functions.ranking import exact_quantiles, top_k
+from opsdecide.functions.ranking import counted_quantiles, top_k
+from opsdecide.session import materialize
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType)
@@ -66,6 +67,13 @@ def long_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return out.filter(F.col("x").isNotNull() & ~F.isnan("x"))
 
 
+def number_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column, x, count) of the numeric columns ``cols``, written once for several uses."""
+    if not cols:
+        return df.sparkSession.createDataFrame([], "column string, x double, count long")
+    return materialize(long_numeric(df, cols).groupBy("column", "x").agg(F.count("*").alias("count")), "number-counts")
+
+
 def value_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """(column, value, count) over all rows; NULL is one value per column."""
     return long_text(df, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
@@ -80,23 +88,21 @@ def null_report(df: DataFrame) -> DataFrame:
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """Per column: nulls, distinct values and, for numeric columns, min/max/mean/median/std."""
-    cols = df.columns
-    nums = numeric_columns(df)
-    counts = column_counts(df, cols)
-    distinct = (value_counts(df, cols).groupBy("column")
-                .agg(F.count("value").alias("distinct")))
-    out = counts.join(distinct, "column", "left")
-    if nums:
-        long = long_numeric(df, nums)
-        stats = long.groupBy("column").agg(
-            F.min("x").alias("min"), F.max("x").alias("max"), F.avg("x").alias("mean"),
-            F.stddev_samp("x").alias("std"))
-        med = exact_quantiles(long, ["column"], "x", [0.5]).select("column", F.col("quantile").alias("median"))
-        out = out.join(stats, "column", "left").join(med, "column", "left")
-    else:
-        for name in ("min", "max", "mean", "std", "median"):
-            out = out.withColumn(name, F.lit(None).cast("double"))
+    """Per column: nulls, distinct values and, for numeric columns, min/max/mean/median/std.
+
+    The numbers are counted by value once, and their statistics come from these counts.
+    """
+    distinct = value_counts(df).groupBy("column").agg(F.count("value").alias("distinct"))
+    out = column_counts(df).join(distinct, "column", "left")
+    numbers, n = number_counts(df, numeric_columns(df)), F.col("count")
+    stats = numbers.groupBy("column").agg(F.min("x").alias("min"), F.max("x").alias("max"), F.sum(n).alias("_n"),
+                                          (F.sum(F.col("x") * n) / F.sum(n)).alias("mean"))
+    spread = numbers.join(F.broadcast(stats.select("column", "mean")), "column").groupBy("column").agg(
+        F.sum(n * (F.col("x") - F.col("mean")) ** 2).alias("_squares"))
+    std = F.when(F.col("_n") > 1, F.sqrt(F.col("_squares") / (F.col("_n") - 1)))
+    median = counted_quantiles(numbers, ["column"], "x", "count", [0.5]).select("column", F.col("quantile").alias("median"))
+    out = (out.join(stats, "column", "left").join(spread, "column", "left").join(median, "column", "left")
+           .withColumn("std", std))
     non_null = F.col("rows") - F.col("nulls")
     return (out.select(
         "column", "position",
@@ -142,18 +148,18 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str] | None = None, top: int = 3,
                  min_n: int = 4) -> DataFrame:
     """Values strictly outside the 1.5·IQR fences, for the columns with most outliers."""
     cols = list(cols or numeric_columns(df))
-    long = long_numeric(df, cols)
-    q = exact_quantiles(long, ["column"], "x", [0.25, 0.75])
+    values = number_counts(df, cols)
+    q = counted_quantiles(values, ["column"], "x", "count", [0.25, 0.75])
     fences = (q.groupBy("column").agg(
         F.max(F.when(F.col("q") == 0.25, F.col("quantile"))).alias("q1"),
         F.max(F.when(F.col("q") == 0.75, F.col("quantile"))).alias("q3"))
         .withColumn("_iqr", F.col("q3") - F.col("q1"))
         .withColumn("lower", F.col("q1") - 1.5 * F.col("_iqr"))
         .withColumn("upper", F.col("q3") + 1.5 * F.col("_iqr")))
-    counted = (long.join(F.broadcast(fences), "column")
+    outside = (F.col("x") < F.col("lower")) | (F.col("x") > F.col("upper"))
+    counted = (values.join(F.broadcast(fences), "column")
                .groupBy("column", "q1", "q3", "lower", "upper", "_iqr")
-               .agg(F.count(F.lit(1)).alias("_n"),
-                    F.count_if((F.col("x") < F.col("lower")) | (F.col("x") > F.col("upper"))).alias("outliers")))
+               .agg(F.sum("count").alias("_n"), F.sum(F.when(outside, F.col("count")).otherwise(0)).alias("outliers")))
     return (counted.filter((F.col("_n") >= min_n) & (F.col("_iqr") > 0) & (F.col("outliers") > 0))
             .select("column", "q1", "q3", "lower", "upper", F.col("outliers").cast("bigint").alias("outliers"),
                     (100.0 * F.col("outliers") / F.col("_n")).alias("outlier_pct"))

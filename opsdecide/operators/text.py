@@ -4,11 +4,11 @@ Chunking is per text and runs where the text lies: a small recursive
 splitter (paragraph, then line, then word, then character boundaries) in an
 Arrow-batched pandas UDF, whose chunks are exploded back into rows.
 
-Retrieval is exact nearest neighbours by Euclidean distance.  Chunks and
-queries are cut into blocks; every (chunk block, query block) cell meets in
-one cogrouped task, which computes the distances in NumPy and keeps only the
-k best chunks per query.  No pair is ever written out, each task holds one
-block of each side, and a final top-k per query merges the cells.
+Retrieval is exact nearest neighbours by Euclidean distance.  Chunks are
+grouped into cells of nearby vectors, and a query meets only the cells that
+can hold one of its k nearest.  A cogrouped task computes the distances of one
+cell, or a part of it, in NumPy and keeps the k best chunks per query; no pair
+is ever written out, and a final top-k per query merges the cells.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opsdecide.functions.ranking import top_k
+from opsdecide.session import materialize
 
 BREAKS = ("\n\n", "\n", " ")  # paragraph, line, word
 
@@ -73,45 +74,125 @@ def hashed_vectors(df: DataFrame, tokens_col: str, dim: int = 512, out: str = "v
     return normed.withColumn(out, vector_to_array("_unit")).drop("_tf", "_unit")
 
 
-def _block_top_k(k: int):
-    def cell(chunks: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+class Cells:
+    """Groups of nearby vectors, each with the least and greatest value of every dimension and the least length."""
+
+    def __init__(self, rows: list):
+        self.ids = np.array([r["cell"] for r in rows])
+        self.sizes = np.array([r["size"] for r in rows])
+        self.low, self.high = (np.array([r[side] for r in rows], "float64") for side in ("low", "high"))
+        self.length = np.array([r["length"] for r in rows])
+
+    def bounds(self, vector: np.ndarray) -> np.ndarray:
+        """A distance that no vector of a cell falls short of, for every cell.
+
+        Two bounds, the better counts: how far the query lies outside the cell's box, and what is left of both lengths
+        after the greatest inner product that the box allows.
+        """
+        outside = np.maximum(np.maximum(self.low - vector, vector - self.high), 0.0)
+        product = np.maximum(vector, 0.0) @ self.high.T + np.minimum(vector, 0.0) @ self.low.T
+        apart = vector @ vector + self.length**2 - 2 * product
+        return np.sqrt(np.maximum((outside**2).sum(axis=1), apart)) * (1 - 1e-9) - 1e-9
+
+    def first(self, vector: np.ndarray, k: int) -> np.ndarray:
+        """The most promising cells that hold ``k`` vectors together."""
+        order = np.argsort(self.bounds(vector), kind="stable")
+        return order[:1 + np.searchsorted(np.cumsum(self.sizes[order]), k)]
+
+
+def _stacked(vectors: pd.Series) -> np.ndarray:
+    return np.vstack(vectors.to_numpy()).astype("float64")
+
+
+def _place(chunks: DataFrame, cells: int) -> DataFrame:
+    """Put every chunk into the cell of the nearest of ``cells`` chunks, which their hashed ids choose."""
+    centres = np.array([r[0] for r in chunks.orderBy(F.xxhash64("chunk_id"), "chunk_id").limit(cells).select("vector").collect()])
+
+    def nearest(batches):
+        for batch in batches:
+            v = _stacked(batch["vector"])
+            yield batch.assign(cell=((centres**2).sum(axis=1) - 2 * v @ centres.T).argmin(axis=1))
+
+    return chunks.mapInPandas(nearest, "chunk_id string, vector array<double>, cell int")
+
+
+def _boxes(placed: DataFrame) -> list:
+    """Size, least and greatest values and least length per cell, each task reducing its rows before they travel."""
+    def box(batches):
+        for batch in batches:
+            for cell, rows in batch.groupby("cell"):
+                v = _stacked(rows["vector"])
+                yield pd.DataFrame({"cell": [cell], "size": [len(v)], "low": [v.min(axis=0)], "high": [v.max(axis=0)],
+                                    "length": [np.sqrt((v**2).sum(axis=1).min())]})
+
+    parts = placed.mapInPandas(box, "cell int, size long, low array<double>, high array<double>, length double")
+    dims = parts.select("cell", "size", "length", F.posexplode(F.arrays_zip("low", "high")).alias("at", "range"))
+    per_dim = dims.groupBy("cell", "at").agg(F.sum("size").alias("size"), F.min("length").alias("length"),
+                                             F.min("range.low").alias("low"), F.max("range.high").alias("high"))
+    return per_dim.groupBy("cell").agg(
+        F.first("size").alias("size"), F.min("length").alias("length"),
+        *[F.array_sort(F.collect_list(F.struct("at", side))).getField(side).alias(side)
+          for side in ("low", "high")]).collect()
+
+
+def _search(visits: DataFrame, placed: DataFrame, k: int, parts: Column) -> DataFrame:
+    """The ``k`` nearest chunks of every visited cell, whose chunks are dealt into ``parts``."""
+    def compare(chunks: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if chunks.empty or queries.empty:
-            return pd.DataFrame({"query_id": pd.Series(dtype="object"), "chunk_id": pd.Series(dtype="object"),
-                                 "distance": pd.Series(dtype="float64")})
+            return pd.DataFrame({"query_id": [], "chunk_id": [], "distance": []}).astype(
+                {"query_id": str, "chunk_id": str, "distance": float})
         chunks = chunks.sort_values("chunk_id")  # a stable sort by distance then keeps the smaller ids
-        c = np.vstack(chunks["vector"].to_numpy()).astype("float64")
-        q = np.vstack(queries["vector"].to_numpy()).astype("float64")
-        d2 = (q * q).sum(1)[:, None] + (c * c).sum(1)[None, :] - 2.0 * q @ c.T
-        d = np.sqrt(np.maximum(d2, 0.0))
-        kk = min(k, d.shape[1])
-        idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
-        rows = np.repeat(np.arange(d.shape[0]), kk)
-        cols = idx.reshape(-1)
+        c, q = _stacked(chunks["vector"]), _stacked(queries["vector"])
+        squares = (q * q).sum(1)[:, None] + (c * c).sum(1)[None, :] - 2.0 * q @ c.T
+        d = np.sqrt(np.maximum(squares, 0.0)).round(12)
+        nearest = np.argsort(d, axis=1, kind="stable")[:, :k]
+        rows = np.repeat(np.arange(len(q)), nearest.shape[1])
         return pd.DataFrame({"query_id": queries["query_id"].to_numpy()[rows],
-                             "chunk_id": chunks["chunk_id"].to_numpy()[cols],
-                             "distance": d[rows, cols]})
-    return cell
+                             "chunk_id": chunks["chunk_id"].to_numpy()[nearest.reshape(-1)],
+                             "distance": d[rows, nearest.reshape(-1)]})
 
+    c = placed.withColumn("part", F.pmod(F.xxhash64("chunk_id"), parts).cast("int"))
+    q = visits.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return c.groupBy("cell", "part").cogroup(q.groupBy("cell", "part")).applyInPandas(
+        compare, "query_id string, chunk_id string, distance double")
 
-def nearest_chunks(queries: DataFrame, chunks: DataFrame, k: int = 5, block_rows: int = 2_000) -> DataFrame:
+
+def nearest_chunks(queries: DataFrame, chunks: DataFrame, k: int = 5, block_rows: int = 2_000, cells: int = 256) -> DataFrame:
     """Exact k nearest chunks per query by Euclidean distance: (query_id, rank, chunk_id, distance).
 
     ``queries`` has (query_id, vector); ``chunks`` has (chunk_id, vector).
     Ties in distance go to the smaller chunk id.
+
+    Chunks are grouped into at most ``cells`` cells of nearby vectors.  A query first looks into the cells that promise
+    most; then only into those that may hold a chunk at least as near as the k-th found.  Cells are few, so their
+    bounds fit on every machine; ``block_rows`` is about how many chunks of a large one a task compares.
     """
-    n_chunks = chunks.count()
-    n_queries = queries.count()
-    cb = max(1, math.ceil(n_chunks / block_rows))
-    qb = max(1, math.ceil(n_queries / block_rows))
-    c = (chunks.select("chunk_id", "vector")
-         .withColumn("cb", F.pmod(F.xxhash64("chunk_id"), F.lit(cb)))
-         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
-    q = (queries.select("query_id", "vector")
-         .withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(qb)))
-         .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)))))
-    cand = (c.groupBy("cb", "qb").cogroup(q.groupBy("cb", "qb"))
-            .applyInPandas(_block_top_k(k), "query_id string, chunk_id string, distance double"))
-    return top_k(cand, ["query_id"], [F.asc("distance"), F.asc("chunk_id")], k).select(
+    placed = materialize(_place(chunks.select("chunk_id", "vector"), cells), "placed-chunks")
+    found = Cells(_boxes(placed))
+    if not len(found.ids):
+        return queries.sparkSession.createDataFrame([], "query_id string, rank int, chunk_id string, distance double")
+    parts = F.create_map(*[F.lit(int(x)) for cell, size in zip(found.ids, found.sizes)
+                           for x in (cell, math.ceil(size / block_rows))])[F.col("cell")]
+    queries = materialize(queries.select("query_id", "vector"), "chunk-queries")
+
+    def visits(batches):
+        for batch in batches:
+            rows = []
+            for query_id, vector, *reach in batch.itertuples(index=False):
+                vector = np.asarray(vector, "float64")
+                chosen = found.first(vector, k)
+                if reach:
+                    near = np.flatnonzero(~(found.bounds(vector) > reach[0]))   # all, if fewer than k are known
+                    chosen = np.setdiff1d(near, chosen)
+                rows += [(query_id, vector, cell) for cell in found.ids[chosen]]
+            yield pd.DataFrame(rows, columns=["query_id", "vector", "cell"])
+
+    schema = "query_id string, vector array<double>, cell int"
+    first = materialize(_search(queries.mapInPandas(visits, schema), placed, k, parts), "first-chunks")
+    reach = top_k(first, ["query_id"], [F.asc("distance"), F.asc("chunk_id")], k).groupBy("query_id").agg(
+        F.max(F.when(F.col("rank") == k, F.col("distance"))).alias("reach"))
+    rest = _search(queries.join(reach, "query_id").mapInPandas(visits, schema), placed, k, parts)
+    return top_k(first.union(rest), ["query_id"], [F.asc("distance"), F.asc("chunk_id")], k).select(
         "query_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "distance")
 
 

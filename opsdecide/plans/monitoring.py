@@ -35,8 +35,9 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def _windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = MartInputs(spark, data_dir).eligible_with("appointment_start", "booking_date", "booking_channel_id", "specialty_id")
     calendar = ft.calendar_columns()
-    rows = rows.select("appointment_id", "appointment_date", "label", *CATEGORICAL, *[calendar[c].alias(c) for c in NUMERIC])
-    return materialize(monitor.assign_windows(materialize(rows, "drift-rows"), "appointment_date", 3), "drift-windows")
+    rows = rows.select("appointment_date", "label", *CATEGORICAL, *[calendar[c].alias(c) for c in NUMERIC])
+    values = materialize(monitor.daily_values(rows, [*NUMERIC, "label"], CATEGORICAL), "daily-values")
+    return materialize(monitor.windowed_values(values), "windowed-values")
 
 
 def time_windows(spark: SparkSession, data_dir: str) -> DataFrame:

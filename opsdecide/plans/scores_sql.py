@@ -2,7 +2,7 @@
 
 from opsdecide.plans.kpis_sql import CURRENT_CTES
 
-# Latest delivered score per (appointment, model) among rows with a score,
+# Latest delivered score per (appointment, model) where it has a probability,
 # and the scored attended / no-show appointments with their outcome.
 SCORE_CTES = CURRENT_CTES + """,
 scores_latest AS (
@@ -11,8 +11,8 @@ scores_latest AS (
       PARTITION BY appointment_id, model
       ORDER BY scored_at DESC, p_no_show DESC, p_no_show DESC NULLS LAST, p_treated DESC NULLS LAST,
                true_benefit DESC NULLS LAST, scored_at DESC NULLS LAST) AS rn
-    FROM appointment_scores WHERE p_no_show IS NOT NULL)
-  WHERE rn = 1
+    FROM appointment_scores)
+  WHERE rn = 1 AND p_no_show IS NOT NULL
 ),
 scored AS (
   SELECT s.appointment_id, s.model, s.p_no_show AS p,
@@ -27,8 +27,8 @@ uplift_latest AS (
       PARTITION BY appointment_id, model
       ORDER BY scored_at DESC, p_no_show DESC, p_no_show DESC NULLS LAST, p_treated DESC NULLS LAST,
                true_benefit DESC NULLS LAST, scored_at DESC NULLS LAST) AS rn
-    FROM appointment_scores WHERE p_no_show IS NOT NULL AND p_treated IS NOT NULL)
-  WHERE rn = 1
+    FROM appointment_scores)
+  WHERE rn = 1 AND p_no_show IS NOT NULL AND p_treated IS NOT NULL
 ),
 urows AS (SELECT appointment_id, model, p_no_show - p_treated AS uplift, true_benefit AS b FROM uplift_latest),
 frame AS (

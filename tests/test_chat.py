@@ -165,6 +165,34 @@ def test_nearest_chunks_equals_brute_force(spark):
         assert [got[(f"q{i:02d}", r)] for r in range(1, 6)] == [f"c{j:03d}" for j in best]
 
 
+def test_bounds_of_cells_skip_far_ones_and_miss_nothing(spark):
+    rng = np.random.default_rng(4)
+    places = rng.normal(size=(6, 12)) * 8
+    cv = places[rng.integers(0, 6, 500)] + rng.normal(size=(500, 12))
+    cv[100:140] = cv[7]
+    chunks = spark.createDataFrame([(f"c{i:03d}", v.tolist()) for i, v in enumerate(cv)], "chunk_id string, vector array<double>")
+    placed = tx._place(chunks, 20)
+    cells = tx.Cells(tx._boxes(placed))
+    members = {r.chunk_id: r.cell for r in placed.collect()}
+    assert cells.sizes.sum() == 500
+    queries = places[rng.integers(0, 6, 30)] + rng.normal(size=(30, 12))
+    looked_at = 0
+    for q in queries:
+        bound = dict(zip(cells.ids, cells.bounds(q)))
+        distance = np.sqrt(((cv - q) ** 2).sum(1))
+        assert all(bound[members[f"c{i:03d}"]] <= d for i, d in enumerate(distance))
+        assert cells.sizes[np.isin(cells.ids, cells.ids[cells.first(q, 50)])].sum() >= 50
+        looked_at += cells.sizes[cells.bounds(q) <= np.sort(distance)[4]].sum()
+    assert looked_at < 0.4 * 30 * 500
+    table = spark.createDataFrame([(f"q{i:02d}", q.tolist()) for i, q in enumerate(queries)], "query_id string, vector array<double>")
+    found = {(r.query_id, r.rank): r.chunk_id for r in tx.nearest_chunks(table, chunks, 45, block_rows=30, cells=20).collect()}
+    for i, q in enumerate(queries):
+        order = sorted((round(d, 9), f"c{j:03d}") for j, d in enumerate(np.sqrt(((cv - q) ** 2).sum(1))))
+        assert [found[f"q{i:02d}", r] for r in range(1, 46)] == [c for _, c in order[:45]]
+    few = tx.nearest_chunks(table.limit(1), chunks.limit(3), 5)
+    assert few.count() == 3 and tx.nearest_chunks(table, chunks.limit(0), 5).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", ["audit_sql_text", "recent_runs"])
 def test_matches_reference_sql(spark, request, folder, name):

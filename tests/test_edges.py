@@ -55,9 +55,34 @@ def test_latest_score_may_lack_a_probability(spark):
     assert latest_scores(scores, ["forest"], require=()).count() == 1
 
 
-def test_insights_name_no_outliers_of_ids(spark):
+def test_insights_tell_measures_from_keys_and_skip_blanks(spark):
     from opsdecide.operators.findings import auto_insights
 
-    rows = [(1_000_000 if i == 0 else i % 7, i % 5 + (100 if i == 1 else 0), "ab"[i % 2]) for i in range(60)]
-    found = auto_insights(spark.createDataFrame(rows, "patient_id long, amount long, kind string")).collect()
-    assert [r["subject"] for r in found if r["kind"] == "outliers"] == ["amount"]
+    rows = [(1_000_000 if i == 0 else i % 7, i % 5 + (100 if i == 1 else 0), " " if i % 3 else "ab"[i % 2]) for i in range(60)]
+    found = auto_insights(spark.createDataFrame(rows, "patient_id long, paid long, kind string")).collect()
+    assert [r["subject"] for r in found if r["kind"] == "outliers"] == ["paid"]
+    assert [r["detail"] for r in found if r["kind"] == "dominant_value"] == ["a"]
+
+
+def test_a_newer_incomplete_score_hides_the_older_one(spark):
+    scores = spark.createDataFrame(
+        [("a", "forest", 0.5, dt.datetime(2025, 1, 1)), ("a", "forest", None, dt.datetime(2025, 1, 2)),
+         ("b", "forest", 0.5, dt.datetime(2025, 1, 1)), ("b", "forest", 0.7, dt.datetime(2025, 1, 1))],
+        "appointment_id string, model string, p_no_show double, scored_at timestamp")
+    assert [(r.appointment_id, r.p_no_show) for r in latest_scores(scores).collect()] == [("b", 0.7)]
+
+
+def test_drift_of_made_up_days(spark):
+    """Three windows of ten days each, with a shift in the last one and a level that disappears."""
+    from opsdecide.operators import monitor
+    rows = [(dt.date(2025, 1, 1) + dt.timedelta(d), float(v + 5 * (d >= 20)), None if v == 9 else "ab"[d < 20 and v % 2], int(v < d // 10))
+            for d in range(30) for v in range(10)]
+    days = spark.createDataFrame(rows, "appointment_date date, x double, k string, label int")
+    values = monitor.windowed_values(monitor.daily_values(days, ["x", "label"], ["k"]))
+    assert sorted(tuple(r) for r in monitor.window_summary(values).select("window", "rows", "prevalence").collect()) == [
+        (0, 100, 0.0), (1, 100, 0.1), (2, 100, 0.2)]
+    report = {(r.window, r.feature): r for r in monitor.numeric_drift(values, ["x"]).collect()}
+    assert report[1, "x"].psi == pytest.approx(0, abs=1e-9) and report[1, "x"].out_of_range == 0
+    assert report[2, "x"].alert and report[2, "x"].mean_shift == pytest.approx(5) and report[2, "x"].out_of_range == 50
+    kinds = {r.window: (r.tv, r.levels, r.alert) for r in monitor.categorical_drift(values, ["k"]).collect()}
+    assert kinds == {1: (0.0, 2, False), 2: (pytest.approx(0.4), 2, True)}
