@@ -16,6 +16,8 @@ SINGLE_BELOW = 64   # smaller sets index every shingle as a group of its own
 FAN = 8           # children of a tree node
 TILE = 2000       # documents in one tree, and of one cell that are compared in one task
 BOX_SHINGLES = 4_000_000   # shingles of a tile whose pairs are compared in one task, 32 MB
+TREE_WORDS = 512           # longest bitmap that travels to the trees, 4 KB; longer ones are folded
+CELL_TILES = 16            # tiles of related cells in one tree
 BROADCAST_PAIRS = 200_000  # at most two rows of about 100 bytes a pair
 
 
@@ -51,10 +53,11 @@ def _index_entry(shingles: np.ndarray, percent: int):
         keys.append(_cells(shingles, 2 * band, _most_different(size, partner, percent), percent))
     elif partner >= 2 * band:
         keys = [_cells(shingles, band, _most_different(size, partner, percent), percent)]
-    # counts of unrelated sets only differ enough if the number of groups grows with the sets
-    width = max(GROUPS, band // 8)
-    counts = np.bincount((mix(shingles, 7) % np.uint64(width)).astype(np.int64), minlength=width)
-    return np.unique(np.concatenate(keys)).view(np.int64), counts.astype(np.int32)
+    # Four bits a shingle or more: few shingles of unlike sets fall on the same ones.
+    width = max(64, 1 << (4 * size - 1).bit_length())
+    places = (mix(shingles, 7) % np.uint64(width)).astype(np.int64)
+    bits = np.packbits(np.bincount(places, minlength=width) > 0, bitorder="little").view(np.int64)
+    return np.unique(np.concatenate(keys)).view(np.int64), np.bincount(places % GROUPS, minlength=GROUPS), bits
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -74,28 +77,56 @@ def _lists(arrays, dtype):
 
 
 def index_documents(rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: number of shingles, name of its set, count vector, its point in the tree, and cell keys."""
+    """Per document: number of shingles, name of its set, its point in the tree, its bitmap, and cell keys."""
 
-    def entries(batches):
+    def indexed(batches):
         for batch in batches:
-            sizes, nodes, keys, counts, points = [], [], [], [], []
+            sizes, nodes, entries = [], [], []
             for shingles in _sets(batch.column("text"), size):
                 sizes.append(len(shingles))
                 nodes.append(_node(shingles) if len(shingles) else None)
-                key, count = _index_entry(shingles, percent) if len(shingles) else (np.empty(0, np.int64),
-                                                                                    np.empty(0, np.int32))
-                keys.append(key)
-                counts.append(count)
-                points.append(count.reshape(-1, GROUPS).sum(axis=0, dtype=np.int32)[:len(count)])
+                entries.append(_index_entry(shingles, percent) if len(shingles) else [np.empty(0, np.int64)] * 3)
+            keys, points, bits = zip(*entries) if entries else ([], [], [])
             yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-                                   pa.array(nodes, pa.int64()), _lists(counts, np.int32).cast(pa.list_(pa.int32())),
-                                   _lists(points, np.int32).cast(pa.list_(pa.int32())),
+                                   pa.array(nodes, pa.int64()), _lists(points, np.int64).cast(pa.list_(pa.int32())),
+                                   _lists(bits, np.int64).cast(pa.list_(pa.int64())),
                                    _lists(keys, np.int64).cast(pa.list_(pa.int64()))],
-                                  ["doc_id", "text_key", "n_shingles", "node", "counts", "point", "cells"])
+                                  ["doc_id", "text_key", "n_shingles", "node", "point", "bits", "cells"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(entries, f"doc_id {kind}, text_key long, n_shingles long, node long, counts array<int>,"
-                                    " point array<int>, cells array<long>")
+    return rows.mapInArrow(indexed, f"doc_id {kind}, text_key long, n_shingles long, node long, point array<int>,"
+                                    " bits array<long>, cells array<long>")
+
+
+class Bitmaps:
+    """Bitmaps of sets of shingles, of a power of two of 64-bit words each.
+
+    A bit that only one of two sets has comes from a shingle that only this set has.  So the bits that differ are a
+    lower bound of the shingles that do, and linked sets never have too many.
+    """
+
+    def __init__(self, lists: pa.Array):
+        self.starts, self.values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
+        self.lengths = np.diff(self.starts)
+
+    def _folded(self, rows: np.ndarray, length: int) -> np.ndarray:
+        """Bitmaps of these rows, halves of longer ones laid over each other."""
+        out = np.empty((len(rows), length), np.uint64)
+        for own in np.unique(self.lengths[rows]):
+            at = np.flatnonzero(self.lengths[rows] == own)
+            words = self.values[self.starts[rows[at], None] + np.arange(own)]
+            out[at] = np.bitwise_or.reduce(words.reshape(len(at), -1, length), axis=1)
+        return out
+
+    def apart(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Least number of shingles in which the sets of rows ``i`` and ``j`` differ."""
+        out, lengths = np.empty(len(i), np.int64), np.minimum(self.lengths[i], self.lengths[j])
+        for length in np.unique(lengths):
+            same = np.flatnonzero(lengths == length)
+            for at in np.array_split(same, 1 + len(same) * length // (1 << 20)):
+                differ = self._folded(i[at], length) ^ self._folded(j[at], length)
+                out[at] = np.bitwise_count(differ).sum(axis=1)
+        return out
 
 
 def tree_join(counts: np.ndarray, cells: np.ndarray, labels: np.ndarray, percent: int):
@@ -137,55 +168,72 @@ def tree_join(counts: np.ndarray, cells: np.ndarray, labels: np.ndarray, percent
 
 
 def _open_cells(labelled: DataFrame) -> DataFrame:
-    """``cell, size`` of the cells that hold several labels.  Of cells with the same nodes, one is enough."""
+    """``cell, size, lead`` of the cells that hold several labels.  Of cells with the same nodes, one is enough.
+
+    The lead is the least hash of the nodes, which cells with mostly the same nodes mostly share.
+    """
     members = [F.bit_xor(F.xxhash64("node", F.lit(salt))).alias(f"members_{salt}") for salt in (1, 2)]
-    mixed = labelled.groupBy("cell").agg(F.count("*").alias("size"), F.min("label").alias("l"), F.max("label").alias("h"), *members)
-    return mixed.where("l <> h").groupBy("size", "members_1", "members_2").agg(F.min("cell").alias("cell")).select("cell", "size")
+    mixed = labelled.groupBy("cell").agg(F.count("*").alias("size"), F.min("label").alias("l"), F.max("label").alias("h"),
+                                         F.min(F.xxhash64("node")).alias("lead"), *members)
+    return (mixed.where("l <> h").groupBy("size", "lead", "members_1", "members_2").agg(F.min("cell").alias("cell"))
+            .select("cell", "size", "lead"))
 
 
 def _candidates(labelled: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs from the trees of the cells that hold several labels.
 
-    Cells are put together into trees of about ``TILE`` nodes; larger ones are dealt out as pairs of tiles.
+    Cells with the same lead go into the same tree, or a few, so that a pair that stands in many cells leaves the task
+    once.  Small ones are put together into trees of about ``TILE`` nodes; a larger cell is dealt out as pairs of tiles.
     """
     cells = materialize(_open_cells(labelled), "open-cells")
     trees = F.lit(1 + (cells.agg(F.sum("size")).first()[0] or 0) // TILE)
     alone = F.col("size") > TILE
+    loads = cells.where(~alone).groupBy("lead").agg(F.sum("size").alias("load"))
+    part = F.pmod(F.xxhash64("cell"), F.ceil(F.col("load") / (CELL_TILES * TILE)))
+    tree = (F.when(alone, F.struct(F.lit(0).alias("kind"), F.col("cell").alias("key")))
+            .when(F.col("load") > TILE, F.struct(F.lit(1).alias("kind"), F.xxhash64("lead", part).alias("key")))
+            .otherwise(F.struct(F.lit(2).alias("kind"), F.pmod("lead", trees).alias("key"))))
+    cells = cells.join(loads, "lead", "left").select("cell", "size", tree.alias("tree"))
     tiles = F.when(alone, F.ceil(F.col("size") / TILE)).otherwise(1)
-    dealt = (labelled.join(cells, "cell").join(nodes.select("node", "point"), "node")
-             .withColumn("tree", F.when(alone, F.col("cell")).otherwise(F.pmod(F.xxhash64("cell"), trees)))
+    bits = F.when(F.size("bits") > TREE_WORDS, F.transform(F.sequence(F.lit(1), F.lit(TREE_WORDS)), lambda at: F.aggregate(
+        F.sequence(at, F.size("bits"), F.lit(TREE_WORDS)), F.lit(0).cast("long"),
+        lambda word, k: word.bitwiseOR(F.element_at("bits", k))))).otherwise(F.col("bits"))
+    dealt = (labelled.join(cells, "cell").join(nodes.select("node", "n_shingles", "point", bits.alias("bits")), "node")
              .withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
-             .select(alone.alias("alone"), "tree", F.least("tile", "other").alias("t"), F.greatest("tile", "other").alias("u"),
-                     "cell", "node", "label", "point"))
+             .select("tree.kind", "tree.key", F.least("tile", "other").alias("t"), F.greatest("tile", "other").alias("u"),
+                     "cell", "node", "label", "n_shingles", "point", "bits"))
 
     def pairs(table):
-        cells, nodes, labels = (table[c].to_numpy() for c in ("cell", "node", "label"))
-        counts = table["point"].combine_chunks().values.to_numpy(zero_copy_only=False).reshape(-1, GROUPS)
-        found = [(nodes[i], nodes[j]) for i, j in tree_join(counts, cells, labels, percent)]
-        a, b = (np.concatenate(x) for x in zip(*found)) if found else (nodes[:0], nodes[:0])
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        cells, nodes, labels, sizes = (table[c].to_numpy() for c in ("cell", "node", "label", "n_shingles"))
+        counts = table["point"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, GROUPS)
+        bitmaps, found = Bitmaps(table["bits"].combine_chunks()), [np.empty((0, 2), np.int64)]
+        for i, j in tree_join(counts, cells, labels, percent):
+            near = (100 + percent) * bitmaps.apart(i, j) <= (100 - percent) * (sizes[i] + sizes[j])
+            found.append(np.sort(np.stack([nodes[i[near]], nodes[j[near]]], axis=1), axis=1))
+        a, b = np.unique(np.concatenate(found), axis=0).T
+        return pa.table({"a": a, "b": b})
 
-    return dealt.groupBy("alone", "tree", "t", "u").applyInArrow(pairs, "a long, b long").distinct()
+    return dealt.groupBy("kind", "key", "t", "u").applyInArrow(pairs, "a long, b long").distinct()
 
 
 def _within_bound(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose count vectors allow for enough overlap: the sum of their minima.
+    """Pairs whose bitmaps differ in no more places than linked sets may.
 
-    Vectors are as long as a power of two; of two, the longer is folded in half, which is the grouping of the other.
+    Bitmaps are as long as a power of two; of two, the longer is folded in half.
     """
-    a = nodes.select(F.col("node").alias("a"), F.col("counts").alias("ca"), F.col("n_shingles").alias("na"))
-    b = nodes.select(F.col("node").alias("b"), F.col("counts").alias("cb"), F.col("n_shingles").alias("nb"))
+    a = nodes.select(F.col("node").alias("a"), F.col("bits").alias("ba"), F.col("n_shingles").alias("na"))
+    b = nodes.select(F.col("node").alias("b"), F.col("bits").alias("bb"), F.col("n_shingles").alias("nb"))
 
-    def folded(counts, other):
+    def folded(bits, other):
         half = F.size(other)
-        return F.when(F.size(counts) > half, F.zip_with(F.slice(counts, F.lit(1), half), F.slice(counts, half + 1, half),
-                                                        lambda x, y: x + y)).otherwise(counts)
+        return F.when(F.size(bits) > half, F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half),
+                                                      lambda x, y: x.bitwiseOR(y))).otherwise(bits)
 
-    minima = F.zip_with(folded(F.col("ca"), F.col("cb")), folded(F.col("cb"), F.col("ca")), lambda x, y: F.least(x, y))
-    overlap = F.aggregate(minima, F.lit(0), lambda n, c: n + c)
+    differ = F.zip_with(folded(F.col("ba"), F.col("bb")), folded(F.col("bb"), F.col("ba")), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differ, F.lit(0), lambda n, c: n + c)
     return (pairs.join(a, "a").join(b, "b").where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-            .where((100 + percent) * overlap >= percent * (F.col("na") + F.col("nb"))).select("a", "b"))
+            .where((100 + percent) * apart <= (100 - percent) * (F.col("na") + F.col("nb"))).select("a", "b"))
 
 
 def _boxes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -217,7 +265,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, size: int, perc
     wanted = materialize(_boxes(pairs, nodes).select(
         F.col("first.doc_id").alias("wanted_id"), F.col("first.text_key").alias("wanted_key"),
         F.xxhash64("low", "high").alias("box"), "node", "partners"), "wanted")
-    wanted = F.broadcast(wanted) if pairs.count() <= BROADCAST_PAIRS else wanted
+    wanted = F.broadcast(wanted) if pairs.count() <= BROADCAST_PAIRS else wanted   # else all texts are shuffled
     texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id"))
                       & (F.col("text_key") == F.col("wanted_key"))).select("box", "node", "partners", "text")
 
@@ -258,7 +306,8 @@ def ngram_jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     Equal sets are one node.  Hashing shingles into groups turns each set into a point of group counts;
     sets that agree in one group's content fall into the same cell.  First every node of a cell is compared
     with the cell's two end nodes, which joins large groups of copies without listing their pairs.  Cells
-    that still hold several components are searched with an R-tree of the points, and its pairs are verified.
+    that still hold several components are searched with an R-tree of the points, whose pairs are sifted by bitmaps
+    of the sets before they leave the task, and then verified.
 
     NULL, empty and blank texts have 0 shingles and link with nothing.  Repeated ids get a row each and may
     name different groups.  Other columns are ignored; an empty table gives no rows.
@@ -277,7 +326,7 @@ def ngram_jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_c
                                            F.col("high").bitwiseXOR(flip).alias("high")))
     cells = materialize(keyed.drop("flipped").join(shared, "cell").distinct(), "shingle-cells")
     nodes = materialize(index.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("counts").alias("counts"), F.first("point").alias("point"),
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("bits").alias("bits"), F.first("point").alias("point"),
         F.first("n_shingles").alias("n_shingles")), "shingle-nodes")
 
     ends = cells.select("node", F.explode(F.array("low", "high")).alias("end")).where("node <> end")
@@ -287,7 +336,7 @@ def ngram_jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_c
 
     labelled = cells.join(parts, "node", "left").select("cell", "node", F.coalesce("component", "node").alias("label"))
     late = _candidates(labelled, nodes, percent).join(pairs, ["a", "b"], "left_anti")
-    late = _linked(_within_bound(late, nodes, percent), nodes, rows, size, percent)
+    late = _linked(late, nodes, rows, size, percent)
     parts = connected_components(links.union(late)) if not late.isEmpty() else parts
 
     nodes = nodes.join(parts, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
