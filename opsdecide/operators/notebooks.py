@@ -30,8 +30,8 @@ def _text(v: Column) -> Column:
 def notebook_cells(files: DataFrame) -> DataFrame:
     """One row per cell: type, source , output text, plot, error, count.
 
-    Files that do not parse as a notebook give one row with ``error`` set
-    and no cell.
+    Notebooks without cells and files that are no notebooks give one row
+    without a cell; the latter have ``error`` set.
     """
     nb = files.select("path", F.try_parse_json("text").alias("nb"))
     cells = F.try_variant_get("nb", "$.cells", "array<variant>")
@@ -41,7 +41,7 @@ def notebook_cells(files: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("output_text"),
         F.lit(None).cast("boolean").alias("has_plot"), F.lit(None).cast("boolean").alias("has_error"),
         F.lit(None).cast("bigint").alias("execution_count"), F.lit("not a notebook").alias("error"))
-    rows = ok.filter(F.col("_cells").isNotNull()).select("path", F.posexplode("_cells").alias("cell_index", "c"))
+    rows = ok.filter(F.col("_cells").isNotNull()).select("path", F.posexplode_outer("_cells").alias("cell_index", "c"))
     ctype = F.try_variant_get("c", "$.cell_type", "string")
     outputs = F.coalesce(F.try_variant_get("c", "$.outputs", "array<variant>"), F.array().cast("array<variant>"))
     out_text = F.array_join(F.transform(outputs, lambda o: F.coalesce(
@@ -68,13 +68,14 @@ def notebook_audit(cells: DataFrame) -> DataFrame:
     md = F.col("cell_type") == "markdown"
     code = F.col("cell_type") == "code"
     per = ok.groupBy("path").agg(
-        F.count(F.lit(1)).alias("cells"),
+        F.count("cell_index").alias("cells"),
         F.count_if(code).alias("code_cells"),
         F.count_if(md).alias("markdown_cells"),
         F.count_if(code & (F.coalesce(F.col("n_outputs"), F.lit(0)) == 0)).alias("code_without_output"),
         F.count_if(F.col("has_error")).alias("error_cells"),
         F.count_if(F.col("has_plot")).alias("plot_cells"),
-        F.sort_array(F.collect_list(F.struct("cell_index", "cell_type", "source"))).alias("_cells"))
+        F.sort_array(F.collect_list(F.when(F.col("cell_index").isNotNull(), F.struct("cell_index", "cell_type", "source"))))
+        .alias("_cells"))
     md_text = F.array_join(F.transform(F.filter("_cells", lambda c: c["cell_type"] == "markdown"),
                                        lambda c: c["source"]), "\n")
     headings = F.regexp_extract_all(md_text, F.lit(r"(?m)^#{1,3}\s+(.+)$"), 1)

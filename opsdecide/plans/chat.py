@@ -13,10 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsdecide.operators import answers
+from opsdecide.operators import answers, notebooks
 from opsdecide.operators import text as tx
 from opsdecide.session import shared_dir
-from opsdecide.sources.raw import Tables
+from opsdecide.sources.raw import Tables, read_table
+
+
+# Names under which gold values are delivered.
+GOLD_METRICS = {"sql_validity": "validity", "sql_accuracy": "accuracy", "semantic_similarity": "similarity"}
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,26 +111,26 @@ def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_check(spark: SparkSession, data_dir: str, tol: float = 0.2) -> DataFrame:
-    """Per later run and metric: checks within ``tol`` of the gold values, and the pass rate.
-
-    The gold values are built from the table itself: the earliest run is
-    the baseline, and a question's gold value for a metric is that run's
-    mean for the same question text.  Every later sample asking a question
-    the baseline answered is checked on each metric the baseline scored.
-    """
+    """Per run and metric: checks against the gold values of its samples, those within ``tol``, and the pass rate."""
     s = _samples(spark, data_dir)
-    scored = answers.score_samples(s).join(s.select("sample_id", "run_id", "query", "run_ts"),
-                                           ["sample_id", "run_id"])
-    first = scored.agg(F.min_by("run_id", F.struct("run_ts", "run_id")).alias("_gold_run"))
-    marked = scored.crossJoin(first).withColumn("_is_gold", F.col("run_id") == F.col("_gold_run"))
-    long = answers.long_metrics(marked, ["run_id", "sample_id", "query", "_is_gold"])
-    gold = (long.filter("_is_gold").groupBy("query", "metric").agg(F.avg("value").alias("value")))
-    checks = answers.gold_check(long.filter(~F.col("_is_gold")), gold, ["query"], tol)
+    scored = answers.score_samples(s).join(s.select("sample_id", "run_id"), ["sample_id", "run_id"])
+    gold = read_table(spark, data_dir, "eval_gold").select(
+        "sample_id", F.col("metric").alias("gold_metric"), F.col("expected_value").alias("value"))
+    names = F.create_map(*[F.lit(x) for pair in GOLD_METRICS.items() for x in pair])
+    gold = gold.withColumn("metric", F.coalesce(names[F.col("gold_metric")], "gold_metric")).drop("gold_metric")
+    actual = answers.long_metrics(scored, ["run_id", "sample_id"])
+    checks = answers.gold_check(actual, gold, ["sample_id"], tol)
     return (checks.groupBy("run_id", "metric")
             .agg(F.count(F.lit(1)).alias("checks"), F.count_if("passed").alias("passed"))
             .withColumn("pass_rate", F.col("passed") / F.col("checks")))
 
 
+def notebook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored analysis notebook, audited; texts that are no notebooks are reported as such."""
+    books = read_table(spark, data_dir, "notebooks").select("path", F.col("content").alias("text"))
+    return notebooks.notebook_audit(notebooks.notebook_cells(books))
+
+
 def chat_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged chats as evaluation samples, one per question."""
     return answers.chat_to_samples(Tables(spark, data_dir).read("conversations"))

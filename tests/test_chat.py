@@ -215,9 +215,29 @@ def test_gold_check_counts_missing_metrics_as_failures(spark):
     assert got == {("s1", "similarity"): True, ("s1", "validity"): False, ("s2", "similarity"): False}
 
 
-def test_gold_check_job_reports_rates(spark, sf001):
-    rows = chat.gold_check(spark, sf001).collect()
-    assert rows and all(0.0 <= r.pass_rate <= 1.0 and r.checks > 0 for r in rows)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_gold_check_of_delivered_values(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    names = {"validity": "sql_validity", "accuracy": "sql_accuracy", "similarity": "semantic_similarity"}
+    found = {(r.run_id, r.sample_id): r for r in chat.answer_evaluation(spark, path).where("sample_id is not null").collect()}
+    gold, expected = spark.read.parquet(f"{path}/eval_gold.parquet").collect(), {}
+    for (run, sample), scores in found.items():
+        for g in gold:
+            if g.sample_id == sample and g.expected_value is not None:
+                name = {v: k for k, v in names.items()}.get(g.metric, g.metric)
+                value = scores.asDict().get(name)
+                checks = expected.setdefault((run, name), [])
+                checks.append(value is not None and abs(value - g.expected_value) <= 0.2)
+    rows = {(r.run_id, r.metric): (r.checks, r.passed) for r in chat.gold_check(spark, path).collect()}
+    assert rows == {key: (len(checks), sum(checks)) for key, checks in expected.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_every_stored_notebook_is_audited(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    stored = spark.read.parquet(f"{path}/notebooks.parquet")
+    audit = chat.notebook_audit(spark, path).collect()
+    assert {r.path for r in audit} == {r.path for r in stored.collect()}
 
 
 LINES = [' {"answer":"a","sql":null} \n', '{"answer":1,"sql":""}', '{}', '{"answer":{"x":1},"more":[1]}',
