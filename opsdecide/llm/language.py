@@ -113,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, longest: int = 4,
             names, shares = [], []
             for text in batch.column(1):
                 words = find((text.as_py() or "").lower()) if model.languages else ()
-                if not words:
+                if not any(char.isalpha() for word in words for char in word):   # signs such as ² are no letters
                     names.append("und")
                     shares.append(0.0)
                     continue

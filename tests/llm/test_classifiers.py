@@ -22,11 +22,11 @@ def test_held_out_languages(spark, sf001):
 def test_languages_of_odd_rows(spark):
     texts = ["the cat and the dog", "der Hund und die Katze"] * 4
     model = language.fit_languages(documents(spark, texts, langs=["en", "de"] * 4))
-    docs = with_repeats(documents(spark, ODD_TEXTS + ["the dogs", "die Hunde", "123 !"]))
+    docs = with_repeats(documents(spark, ODD_TEXTS + ["the dogs", "die Hunde", "123 !", "² ½"]))
     rows = language.identify_languages(docs, model).collect()
     found = {r.doc_id: (r.lang_pred, r.score) for r in rows}
     assert len(rows) == docs.count() and all(0 <= r.score <= 1 for r in rows)
-    assert [found[i][0] for i in (0, 1, 2, 12, 13, 14)] == ["und", "und", "und", "en", "de", "und"]
+    assert [found[i][0] for i in (0, 1, 2, 12, 13, 14, 15)] == ["und", "und", "und", "en", "de", "und", "und"]
     empty = language.fit_languages(docs.limit(0))
     assert {r.lang_pred for r in language.identify_languages(docs, empty).collect()} == {"und"}
 
