@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Splits a text into pieces that are encoded one by one; belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 CACHED_PIECES = 200_000
 CACHED_CHARS = 64
 
