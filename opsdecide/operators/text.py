@@ -27,6 +27,7 @@ from opsdecide.functions.ranking import top_k
 from opsdecide.session import materialize
 
 BREAKS = ("\n\n", "\n", " ")  # paragraph, line, word
+QUERY_ROWS = 1_000  # queries whose distances are in memory at once
 
 
 def split_text(text: str, size: int = 900, overlap: int = 120) -> list[str]:
@@ -135,25 +136,44 @@ def _boxes(placed: DataFrame) -> list:
           for side in ("low", "high")]).collect()
 
 
-def _search(visits: DataFrame, placed: DataFrame, k: int, parts: Column) -> DataFrame:
-    """The ``k`` nearest chunks of every visited cell, whose chunks are dealt into ``parts``."""
+def _nearest_of(queries: np.ndarray, chunks: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and distances of the ``k`` nearest chunks per query, the first of equally near ones."""
+    squares = (queries * queries).sum(1)[:, None] + (chunks * chunks).sum(1)[None, :] - 2.0 * queries @ chunks.T
+    d = np.sqrt(np.maximum(squares, 0.0)).round(12)
+    nearest = np.argsort(d, axis=1, kind="stable")[:, :k]
+    return nearest, np.take_along_axis(d, nearest, 1)
+
+
+def _deal(visits: DataFrame, placed: DataFrame, parts: Column, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Chunks and queries with the ``part`` of the cell's chunks and the ``turn`` of its queries that meet in a task."""
+    turns = visits.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("turns"))
+    c = (placed.join(F.broadcast(turns), "cell").withColumn("part", F.pmod(F.xxhash64("chunk_id"), parts).cast("int"))
+         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1))).drop("turns"))
+    q = (visits.join(F.broadcast(turns), "cell").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+         .withColumn("turn", F.pmod(F.xxhash64("query_id"), "turns").cast("int")).drop("turns"))
+    return c, q
+
+
+def _search(visits: DataFrame, placed: DataFrame, k: int, parts: Column, block_rows: int) -> DataFrame:
+    """The ``k`` nearest chunks of every visited cell, whose chunks are dealt into ``parts``.
+
+    The queries that visit a cell are dealt out too, so that a task holds about ``block_rows`` of either.
+    """
     def compare(chunks: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if chunks.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "chunk_id": [], "distance": []}).astype(
                 {"query_id": str, "chunk_id": str, "distance": float})
         chunks = chunks.sort_values("chunk_id")  # a stable sort by distance then keeps the smaller ids
         c, q = _stacked(chunks["vector"]), _stacked(queries["vector"])
-        squares = (q * q).sum(1)[:, None] + (c * c).sum(1)[None, :] - 2.0 * q @ c.T
-        d = np.sqrt(np.maximum(squares, 0.0)).round(12)
-        nearest = np.argsort(d, axis=1, kind="stable")[:, :k]
-        rows = np.repeat(np.arange(len(q)), nearest.shape[1])
-        return pd.DataFrame({"query_id": queries["query_id"].to_numpy()[rows],
+        found = [_nearest_of(q[i:i + QUERY_ROWS], c, k) for i in range(0, len(q), QUERY_ROWS)]
+        nearest, d = (np.concatenate(x) for x in zip(*found))
+        return pd.DataFrame({"query_id": np.repeat(queries["query_id"].to_numpy(), nearest.shape[1]),
                              "chunk_id": chunks["chunk_id"].to_numpy()[nearest.reshape(-1)],
-                             "distance": d[rows, nearest.reshape(-1)]})
+                             "distance": d.reshape(-1)})
 
-    c = placed.withColumn("part", F.pmod(F.xxhash64("chunk_id"), parts).cast("int"))
-    q = visits.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return c.groupBy("cell", "part").cogroup(q.groupBy("cell", "part")).applyInPandas(
+    keys = ["cell", "part", "turn"]
+    c, q = _deal(visits, placed, parts, block_rows)
+    return c.groupBy(*keys).cogroup(q.groupBy(*keys)).applyInPandas(
         compare, "query_id string, chunk_id string, distance double")
 
 
@@ -165,7 +185,7 @@ def nearest_chunks(queries: DataFrame, chunks: DataFrame, k: int = 5, block_rows
 
     Chunks are grouped into at most ``cells`` cells of nearby vectors.  A query first looks into the cells that promise
     most; then only into those that may hold a chunk at least as near as the k-th found.  Cells are few, so their
-    bounds fit on every machine; ``block_rows`` is about how many chunks of a large one a task compares.
+    bounds fit on every machine; ``block_rows`` is about how many chunks of a large one, and how many queries, a task compares.
     """
     placed = materialize(_place(chunks.select("chunk_id", "vector"), cells), "placed-chunks")
     found = Cells(_boxes(placed))
@@ -188,10 +208,10 @@ def nearest_chunks(queries: DataFrame, chunks: DataFrame, k: int = 5, block_rows
             yield pd.DataFrame(rows, columns=["query_id", "vector", "cell"])
 
     schema = "query_id string, vector array<double>, cell int"
-    first = materialize(_search(queries.mapInPandas(visits, schema), placed, k, parts), "first-chunks")
+    first = materialize(_search(queries.mapInPandas(visits, schema), placed, k, parts, block_rows), "first-chunks")
     reach = top_k(first, ["query_id"], [F.asc("distance"), F.asc("chunk_id")], k).groupBy("query_id").agg(
         F.max(F.when(F.col("rank") == k, F.col("distance"))).alias("reach"))
-    rest = _search(queries.join(reach, "query_id").mapInPandas(visits, schema), placed, k, parts)
+    rest = _search(queries.join(reach, "query_id").mapInPandas(visits, schema), placed, k, parts, block_rows)
     return top_k(first.union(rest), ["query_id"], [F.asc("distance"), F.asc("chunk_id")], k).select(
         "query_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "distance")
 

@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from opsdecide.operators import answers
 from opsdecide.operators import text as tx
@@ -267,3 +268,13 @@ def test_recent_interactions(spark, request, folder):
                                                                    entry.get("answer"), entry.get("sql"))))
     kept.sort(reverse=True)
     assert [tuple(r) for r in chat.recent_interactions(spark, path).collect()] == [row for _, row in kept[:50]]
+
+
+def test_queries_of_a_popular_cell_are_dealt_to_several_tasks(spark):
+    visits = spark.range(3000).selectExpr("cast(id as string) query_id", "array(1D) vector", "if(id < 2900, 0, 1) cell")
+    placed = spark.range(40).selectExpr("cast(id as string) chunk_id", "array(1D) vector", "cast(id % 2 as int) cell")
+    chunks, queries = tx._deal(visits, placed, F.lit(2), 100)
+    keys = ["cell", "part", "turn"]
+    assert queries.groupBy(*keys).count().agg(F.max("count")).first()[0] < 200
+    met = queries.join(chunks, keys).groupBy("query_id", "chunk_id").count()
+    assert met.count() == 3000 * 20 and met.filter("count > 1").count() == 0
