@@ -76,3 +76,9 @@ def test_read_delimited_sniffs_separator_and_encoding(spark):
     df = read_delimited(spark, path)
     assert df.columns == ["nombre", "edad", "ciudad"]
     assert sorted(tuple(r) for r in df.collect()) == [("Ana", None, "Rosario"), ("José", 34, "Córdoba")]
+
+
+def test_extracts_share_one_copy_of_the_current_versions(spark, sf0001):
+    made = marts.extracts(spark, sf0001)
+    for name in ("appointment_base", "daily_kpis", "revenue_bridge", "billing_lines"):
+        assert not any("fact_" in f for f in made[name].inputFiles())
