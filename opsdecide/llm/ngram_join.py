@@ -53,8 +53,8 @@ def _index_entry(shingles: np.ndarray, percent: int):
         keys.append(_cells(shingles, 2 * band, _most_different(size, partner, percent), percent))
     elif partner >= 2 * band:
         keys = [_cells(shingles, band, _most_different(size, partner, percent), percent)]
-    # Four bits a shingle or more: few shingles of unlike sets fall on the same ones.
-    width = max(64, 1 << (4 * size - 1).bit_length())
+    # Eight bits a shingle or more: few shingles of unlike sets fall on the same ones.
+    width = max(64, 1 << (8 * size - 1).bit_length())
     places = (mix(shingles, 7) % np.uint64(width)).astype(np.int64)
     bits = np.packbits(np.bincount(places, minlength=width) > 0, bitorder="little").view(np.int64)
     return np.unique(np.concatenate(keys)).view(np.int64), np.bincount(places % GROUPS, minlength=GROUPS), bits
