@@ -65,10 +65,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    ranks = jobs.vocabulary()
-    ids = docs.select("doc_id", "source", "lang", "text", bpe.encoder(ranks)("text").alias("ids"))
-    same = bpe.decoder(ranks)("ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select("doc_id", "source", "lang", "ids", F.size("ids").alias("n_tokens"), same.alias("intact"))
+    coded = docs.select("doc_id", "source", "lang", "text", bpe.round_trip(jobs.vocabulary())("text").alias("coded"))
+    same = F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select("doc_id", "source", "lang", "coded.ids", F.size("coded.ids").alias("n_tokens"), same.alias("intact"))
 
 
 STAGES = [

@@ -145,8 +145,7 @@ class PieceIds(dict):
                 self.pop(piece, None)
 
 
-def encoder(ranks: dict[bytes, int], pattern: str = PATTERN):
-    """A column function: text to its token ids.  NULL and empty texts give no ids."""
+def _encode(ranks: dict[bytes, int], pattern: str):
     merges = Merges(ranks)
 
     def encode_slice(texts, split, known):
@@ -157,7 +156,6 @@ def encoder(ranks: dict[bytes, int], pattern: str = PATTERN):
         known.forget_long(pieces)
         return ids
 
-    @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import regex
 
@@ -177,14 +175,49 @@ def encoder(ranks: dict[bytes, int], pattern: str = PATTERN):
     return encode
 
 
-def decoder(ranks: dict[bytes, int]):
-    """A column function: token ids to the bytes they stand for.  NULL and no ids give no bytes."""
+def _decode(ranks: dict[bytes, int]):
     tokens = {rank: token for token, rank in ranks.items()}
 
-    @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             yield pa.array([b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist() if ids.is_valid else ()))
                             for ids in lists], pa.binary())
 
     return decode
+
+
+def encoder(ranks: dict[bytes, int], pattern: str = PATTERN):
+    """A column function: text to its token ids.  NULL and empty texts give no ids."""
+    encode = _encode(ranks, pattern)
+
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from encode(batches)
+
+    return ids
+
+
+def decoder(ranks: dict[bytes, int]):
+    """A column function: token ids to the bytes they stand for.  NULL and no ids give no bytes."""
+    decode = _decode(ranks)
+
+    @F.arrow_udf("binary")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from decode(batches)
+
+    return decoded
+
+
+def round_trip(ranks: dict[bytes, int], pattern: str = PATTERN):
+    """A column function: text to its token ids and the bytes that these decode to, ``ids`` and ``decoded``.
+
+    Both steps share one Python process, where an encoder and a decoder side by side take one each.
+    """
+    encode, decode = _encode(ranks, pattern), _decode(ranks)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encode(batches):
+            yield pa.StructArray.from_arrays([ids, *decode([ids])], ["ids", "decoded"])
+
+    return both

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -57,7 +57,7 @@ def _span_hashes(data, start, end):
 def text_slices(column, lower: bool = False):
     """``(first row, Words)`` for consecutive slices of an Arrow string array, NULL read as empty.
 
-    A slice holds whole texts of at most 4 MiB together, or one longer text, which bounds memory.
+    A slice holds whole texts of at most 1 MiB together, or one longer text, which bounds memory.
     """
     import pyarrow as pa
     import pyarrow.compute as pc

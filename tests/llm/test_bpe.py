@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from opsdecide.llm import bpe
 from opsdecide.llm.jobs import encoded_documents, vocabulary
 from opsdecide.sources.raw import read_table
@@ -40,6 +41,15 @@ def test_odd_texts_and_long_pieces(spark, public):
     assert docs.limit(0).count() == 0
 
 
+def test_ids_and_decoded_bytes_take_one_python_step(spark, sf0001):
+    ranks = vocabulary()
+    coded = documents(spark, ODD_TEXTS).select("text", bpe.round_trip(ranks)("text").alias("coded"), bpe.encoder(ranks)("text").alias("ids"))
+    for r in coded.collect():
+        assert r.coded.ids == r.ids and bytes(r.coded.decoded).decode() == (r.text or "")
+    tokens = corpus_pipeline.encode(spark, documents(spark, ODD_TEXTS), sf0001)
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_vocabulary_out_of_order():
     """A lower rank that a merge uncovers goes first, as in a queue of single places."""
     ranks = {bytes([i]): i for i in range(256)} | {b"ab": 300, b"abc": 260, b"ca": 290, b"bab": 310}
