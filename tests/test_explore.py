@@ -113,3 +113,10 @@ def test_quantiles_of_repeated_values(spark, values):
     qs = [0.0, 0.1, 1 / 3, 0.5, 0.9, 1.0]
     out = {(r.g, r.q): r.quantile for r in exact_quantiles(df, ["g"], "v", qs).collect()}
     assert out == pytest.approx({(g, q): float(np.quantile(values, q)) for g in ("a", None) for q in qs})
+
+
+def test_summary_sorts_values_only_for_the_top_value(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("bb", 2), (None, 2)], "name string, n int")
+    summary = findings.column_summary(df)
+    assert [(r.distinct, r.top_count, r.top_value) for r in summary.orderBy("position").collect()] == [(2, 2, "a"), (2, 3, "2")]
+    assert "SortAggregate" not in findings.profile_findings(df)._jdf.queryExecution().executedPlan().toString()
