@@ -39,15 +39,12 @@ def _file_stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFr
 
 
 def _run(feed: DataFrame, apply: Callable[[DataFrame], None], out_dir: str, name: str) -> None:
-    """Apply ``apply`` to every micro-batch of the files now in ``feed`` that earlier runs have not done."""
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch)
-        finally:
-            batch.unpersist()
-
-    (feed.writeStream.foreachBatch(each).option("checkpointLocation", os.path.join(out_dir, "_checkpoint", name))
+    """Apply ``apply`` to every micro-batch of the files now in ``feed`` that earlier runs have not done.
+
+    Each use of a batch reads its files again: held in memory, rows take several times the space of their files.
+    """
+    (feed.writeStream.foreachBatch(lambda batch, _: apply(batch))
+     .option("checkpointLocation", os.path.join(out_dir, "_checkpoint", name))
      .trigger(availableNow=True).start().awaitTermination())
 
 

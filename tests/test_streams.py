@@ -68,3 +68,12 @@ def test_a_batch_stopped_half_way_is_run_again(spark, odd, monkeypatch):
     kpis = incremental.run_daily_kpis_stream(spark, feed, out)
     assert_same(spark_rows(kpis.rows("daily_kpis").drop("appointment_month")),
                 spark_rows(kpi.daily_kpis(mart.current_appointments(raw))))
+
+
+def test_a_batch_is_read_from_its_files_and_not_held_in_memory(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "feed"))
+    feed = spark.readStream.schema("id long").parquet(str(tmp_path / "feed"))
+    seen = []
+    incremental._run(feed, lambda batch: seen.append((batch.count(), batch.count(), batch.storageLevel.useMemory)),
+                     str(tmp_path / "out"), "ids")
+    assert seen == [(3, 3, False)]
